@@ -1,71 +1,72 @@
-"""Cleaners: one raw JSON value (a variant) in, one typed value out.
+"""Cleaners: one raw JSON value in, one typed value out.
 
-Each cleaner returns ``(value, ok)``. ``ok`` is false only where the value must
-reject the whole record (ids, purchase year, amount, the five timestamps);
-text, tax-number and state cleaners never reject. Absent keys arrive as SQL
-NULL and JSON ``null`` as a variant null; both clean to null.
+A raw value is described by three columns computed once per field: the
+variant itself, its kind (``variant_kind``) and its text (``as_text``). Some
+cleaners also need prepared columns (``prepare``), computed in their own
+projection, so that expensive string work is done once per value rather than
+once per branch that mentions it. ``value`` and ``ok`` then only combine those
+columns.
+
+``ok`` is false only where the value must reject the whole record (ids,
+purchase year, amount, the five timestamps); text, tax-number and state
+cleaners never reject. Absent keys arrive as SQL NULL and JSON ``null`` as
+kind ``void``; both clean to null.
 
 Everything is a native Spark expression: no Python runs per row.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tenderlake import schema as S
 from tenderlake.functions import variants as V
 from tenderlake.functions.strings import blank_to_null, strip
 
-_TRUE = F.lit(True)
-_FALSE = F.lit(False)
-
 # A decimal number: optional sign, digits with at most one point, optional
 # exponent. Spark's double cast alone would also take '1d' or hex floats.
-_DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_NAN_OR_INF = r"(?i)^[+-]?(nan|inf|infinity)$"
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
-_ISO_DATETIME = (
+DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NAN_OR_INF = r"(?i)^[+-]?(nan|inf|infinity)$"
+INTEGER_TEXT = r"^[+-]?[0-9]+$"
+ISO_DATETIME = (
     r"^([0-9]{4})-([0-9]{2})-([0-9]{2})"
     r"(?:[Tt ]([0-9]{2}):([0-9]{2})(?::([0-9]{2})(?:\.([0-9]{1,6}))?)?"
     r"([Zz]|[+-][0-9]{2}:[0-9]{2})?)?$"
 )
 # Epoch numbers above this magnitude are milliseconds, not seconds.
-_MILLIS_THRESHOLD = 2e10
+MILLIS_THRESHOLD = 2e10
 # Seconds from the epoch to 0001-01-01 and to 9999-12-31 23:59:59.
 _MIN_EPOCH_SECONDS = -62135596800
 _MAX_EPOCH_SECONDS = 253402300799
-_EPOCH = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
 
-def _absent_or_null(raw: Column) -> Column:
-    return raw.isNull() | F.is_variant_null(raw)
+@dataclass(frozen=True)
+class RawValue:
+    """Columns describing one field's raw value (see module doc)."""
 
+    raw: Column
+    kind: Column
+    text: Column
+    prepared: dict[str, Column] | None = None
 
-def clean_id(raw: Column) -> tuple[Column, Column]:
-    """Record key as text. Absent, null or ``""`` is an error; emptiness is
-    tested before stripping, so a blank id strips to ``""`` and stays valid."""
-    kind = V.variant_kind(raw)
-    text = V.as_text(raw)
-    missing = _absent_or_null(raw) | ((kind == V.STRING) & (text == ""))
-    value = F.when(~missing, F.when(kind == V.STRING, strip(text)).otherwise(text))
-    return value, ~missing
+    def prep(self, name: str) -> Column:
+        return self.prepared[name]
 
 
-def clean_text(raw: Column) -> tuple[Column, Column]:
-    """Free text: stringified, stripped, blank to null. Never rejects."""
-    return blank_to_null(V.as_text(raw)), _TRUE
+def _true() -> Column:
+    return F.lit(True)
 
 
-def clean_tax_id(raw: Column) -> tuple[Column, Column]:
-    """Tax number: only its decimal digits (any script) are kept; nothing left
-    gives null. No length or check-digit test. Never rejects."""
-    digits = F.regexp_replace(V.as_text(raw), r"\P{Nd}", "")
-    return F.nullif(digits, F.lit("")), _TRUE
+def _epoch() -> Column:
+    return F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
 
 
-def clean_state(raw: Column) -> tuple[Column, Column]:
-    """State code: stripped and upper-cased, blank to null, any length kept."""
-    return F.upper(blank_to_null(V.as_text(raw))), _TRUE
+def _absent_or_null(r: RawValue) -> Column:
+    return r.raw.isNull() | (r.kind == V.NULL)
 
 
 def amount_text(text: Column) -> Column:
@@ -73,100 +74,156 @@ def amount_text(text: Column) -> Column:
     ``R$`` and ASCII space removed, and when a comma remains, dots dropped as
     thousands separators and commas turned into decimal points."""
     t = F.replace(F.replace(strip(text), F.lit("R$"), F.lit("")), F.lit(" "), F.lit(""))
-    return F.when(t.contains(","), F.replace(F.replace(t, F.lit("."), F.lit("")), F.lit(","), F.lit("."))
-                  ).otherwise(t)
+    dotted = F.replace(F.replace(t, F.lit("."), F.lit("")), F.lit(","), F.lit("."))
+    return F.when(t.contains(","), dotted).otherwise(t)
+
+
+# A trailing UTC offset (``Z`` or ``±HH:MM``) of ISO text, upper-cased.
+_OFFSET_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+_NUMERIC_OFFSET = r"([+-])([0-9]{2}):([0-9]{2})$"
+
+# Names of the prepared columns each cleaner kind needs.
+PREPARED = {
+    S.AMOUNT: ("number",),
+    S.INTEGER: ("stripped",),
+    S.TIMESTAMP: ("local", "offset", "epoch"),
+}
+
+
+def prepare(kind: str, r: RawValue) -> dict[str, Column]:
+    """The prepared columns a cleaner kind needs, by name (see ``PREPARED``).
+
+    Timestamps get: ``local``, ISO text without its offset, upper-cased (null
+    unless the text has the accepted ISO form); ``offset``, the offset in
+    minutes (0 without one, null when out of range); ``epoch``, a Unix time
+    number from a JSON number or numeric text.
+    """
+    is_text = r.kind == V.STRING
+    if kind == S.AMOUNT:
+        return {"number": F.when(is_text, amount_text(r.text))}
+    if kind == S.INTEGER:
+        return {"stripped": F.when(is_text, strip(r.text))}
+    if kind == S.TIMESTAMP:
+        iso = is_text & r.text.rlike(ISO_DATETIME)
+        sign = F.when(F.regexp_extract(r.text, _NUMERIC_OFFSET, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+        hours = F.regexp_extract(r.text, _NUMERIC_OFFSET, 2)
+        minutes = F.regexp_extract(r.text, _NUMERIC_OFFSET, 3)
+        offset = (
+            F.when(hours == "", F.lit(0))
+            .when((hours.cast("int") <= 23) & (minutes.cast("int") <= 59),
+                  sign * (hours.cast("int") * 60 + minutes.cast("int")))
+        )
+        numeric = strip(r.text)
+        epoch = (
+            F.when(r.kind.isin(*V.NUMBER_KINDS), F.try_variant_get(r.raw, "$", "double"))
+            .when(is_text & ~iso & numeric.rlike(DECIMAL_NUMBER), numeric.try_cast("double"))
+        )
+        return {
+            "local": F.when(iso, F.regexp_replace(F.upper(r.text), _OFFSET_SUFFIX, "")),
+            "offset": F.when(iso, offset),
+            "epoch": epoch,
+        }
+    return {}
+
+
+def _id_missing(r: RawValue) -> Column:
+    return _absent_or_null(r) | ((r.kind == V.STRING) & (r.text == ""))
+
+
+def clean_id(r: RawValue) -> Column:
+    """Record key as text. Absent, null or ``""`` is an error; emptiness is
+    tested before stripping, so a blank id strips to ``""`` and stays valid."""
+    return F.when(~_id_missing(r), F.when(r.kind == V.STRING, strip(r.text)).otherwise(r.text))
+
+
+def clean_text(r: RawValue) -> Column:
+    """Free text: stringified, stripped, blank to null. Never rejects."""
+    return blank_to_null(r.text)
+
 
+def clean_tax_id(r: RawValue) -> Column:
+    """Tax number: only its decimal digits (any script) are kept; nothing left
+    gives null. No length or check-digit test. Never rejects."""
+    return F.nullif(F.regexp_replace(r.text, r"\P{Nd}", ""), F.lit(""))
+
+
+def clean_state(r: RawValue) -> Column:
+    """State code: stripped and upper-cased, blank to null, any length kept."""
+    return F.upper(blank_to_null(r.text))
 
-def clean_amount(raw: Column) -> tuple[Column, Column]:
+
+def clean_amount(r: RawValue) -> Column:
     """Awarded amount as a double from a JSON number, a boolean or money text.
     ``""`` is null; text that is not a decimal number (or nan/inf) rejects."""
-    kind = V.variant_kind(raw)
-    text = V.as_text(raw)
-    t = amount_text(text)
-    text_ok = t.rlike(_DECIMAL_NUMBER) | t.rlike(_NAN_OR_INF)
+    t = r.prep("number")
+    readable = (r.text != "") & (t.rlike(DECIMAL_NUMBER) | t.rlike(NAN_OR_INF))
     value = (
-        F.when(kind.isin(*V.NUMBER_KINDS), F.try_variant_get(raw, "$", "double"))
-        .when(kind == V.BOOLEAN, F.when(raw.cast("boolean"), F.lit(1.0)).otherwise(F.lit(0.0)))
-        .when((kind == V.STRING) & (text != "") & text_ok, t.try_cast("double"))
-    )
-    ok = (
-        F.when(_absent_or_null(raw), _TRUE)
-        .when(kind.isin(*V.NUMBER_KINDS), value.isNotNull())
-        .when(kind == V.BOOLEAN, _TRUE)
-        .when(kind == V.STRING, (text == "") | (text_ok & value.isNotNull()))
-        .otherwise(_FALSE)
+        F.when(r.kind.isin(*V.NUMBER_KINDS), F.try_variant_get(r.raw, "$", "double"))
+        .when(r.kind == V.BOOLEAN, F.when(r.text == "true", F.lit(1.0)).otherwise(F.lit(0.0)))
+        .when((r.kind == V.STRING) & readable, t.try_cast("double"))
     )
-    return value, ok
+    return value
 
 
-def clean_integer(raw: Column) -> tuple[Column, Column]:
+def clean_integer(r: RawValue) -> Column:
     """Whole number: integral JSON numbers, booleans (1/0) and integer text
     with white space around. Fractions, ``""``, other text, lists and objects
     reject. No range test beyond what a 64-bit integer holds."""
-    kind = V.variant_kind(raw)
-    as_dec = F.try_variant_get(raw, "$", "decimal(38,10)")
-    as_dbl = F.try_variant_get(raw, "$", "double")
-    text = strip(V.as_text(raw))
+    as_dec = F.try_variant_get(r.raw, "$", "decimal(38,10)")
+    as_dbl = F.try_variant_get(r.raw, "$", "double")
     value = (
-        F.when(kind == V.INTEGER, F.try_variant_get(raw, "$", "bigint"))
-        .when((kind == V.DECIMAL) & (as_dec == F.floor(as_dec)), as_dec.try_cast("bigint"))
-        .when((kind == V.DOUBLE) & (as_dbl == F.floor(as_dbl)), as_dbl.try_cast("bigint"))
-        .when(kind == V.BOOLEAN, F.when(raw.cast("boolean"), F.lit(1)).otherwise(F.lit(0)).cast("bigint"))
-        .when((kind == V.STRING) & text.rlike(_INTEGER_TEXT), text.try_cast("bigint"))
+        F.when(r.kind == V.INTEGER, F.try_variant_get(r.raw, "$", "bigint"))
+        .when((r.kind == V.DECIMAL) & (as_dec == F.floor(as_dec)), as_dec.try_cast("bigint"))
+        .when((r.kind == V.DOUBLE) & (as_dbl == F.floor(as_dbl)), as_dbl.try_cast("bigint"))
+        .when(r.kind == V.BOOLEAN, F.when(r.text == "true", F.lit(1)).otherwise(F.lit(0)).cast("bigint"))
+        .when((r.kind == V.STRING) & r.prep("stripped").rlike(INTEGER_TEXT), r.prep("stripped").try_cast("bigint"))
     )
-    ok = F.when(_absent_or_null(raw), _TRUE).otherwise(value.isNotNull())
-    return value, ok
+    return value
 
 
-def _epoch_to_timestamp(seconds_or_millis: Column) -> Column:
+def epoch_to_timestamp(x: Column) -> Column:
     """Unix time (seconds, or milliseconds above 2e10 in magnitude) as a UTC
     wall-clock ``timestamp_ntz``; null when outside years 1..9999."""
-    x = seconds_or_millis
-    seconds = F.when(F.abs(x) > _MILLIS_THRESHOLD, x / 1000.0).otherwise(x)
+    seconds = F.when(F.abs(x) > MILLIS_THRESHOLD, x / 1000.0).otherwise(x)
     in_range = seconds.between(_MIN_EPOCH_SECONDS, _MAX_EPOCH_SECONDS)
     micros = F.round(seconds * 1_000_000).cast("bigint")
-    return F.when(in_range, F.timestamp_add("MICROSECOND", micros, _EPOCH))
-
-
-def iso_to_timestamp(text: Column) -> Column:
-    """ISO-8601 text to ``timestamp_ntz``: ``YYYY-MM-DD``, optionally with a
-    ``T`` or space, ``HH:MM[:SS[.ffffff]]`` and a ``Z`` or ``±HH:MM`` offset.
-    An offset converts the value to UTC; without one the wall-clock value is
-    kept. Null when the text does not name a real date and time."""
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, _ISO_DATETIME, i)
-
-    matches = text.rlike(_ISO_DATETIME)
-    has_time = part(4) != ""
-    hour = F.when(has_time, part(4).cast("int")).otherwise(F.lit(0))
-    minute = F.when(has_time, part(5).cast("int")).otherwise(F.lit(0))
-    sec_text = F.when(part(6) != "", part(6)).otherwise(F.lit("00"))
-    frac = F.rpad(part(7), 6, "0")
-    seconds = F.concat(sec_text, F.lit("."), frac).cast("decimal(8,6)")
-    local = F.try_make_timestamp_ntz(
-        part(1).cast("int"), part(2).cast("int"), part(3).cast("int"), hour, minute, seconds
-    )
-    offset = F.upper(part(8))
-    off_sign = F.when(F.substring(offset, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    off_h = F.substring(offset, 2, 2).cast("int")
-    off_m = F.substring(offset, 5, 2).cast("int")
-    off_minutes = F.when((offset == "") | (offset == "Z"), F.lit(0)).otherwise(off_sign * (off_h * 60 + off_m))
-    off_ok = (offset == "") | (offset == "Z") | ((off_h <= 23) & (off_m <= 59))
-    valid = matches & (sec_text.cast("int") <= 59) & off_ok
-    return F.when(valid, F.timestamp_add("MINUTE", -off_minutes, local))
-
-
-def clean_timestamp(raw: Column) -> tuple[Column, Column]:
-    """Date-time from ISO-8601 text, or from Unix time given as a JSON number
-    or numeric text. Anything else present and non-null rejects."""
-    kind = V.variant_kind(raw)
-    text = V.as_text(raw)
-    numeric_text = strip(text)
-    value = (
-        F.when(kind.isin(*V.NUMBER_KINDS), _epoch_to_timestamp(F.try_variant_get(raw, "$", "double")))
-        .when((kind == V.STRING) & text.rlike(_ISO_DATETIME), iso_to_timestamp(text))
-        .when((kind == V.STRING) & numeric_text.rlike(_DECIMAL_NUMBER),
-              _epoch_to_timestamp(numeric_text.try_cast("double")))
+    return F.when(in_range, F.timestamp_add("MICROSECOND", micros, _epoch()))
+
+
+def clean_timestamp(r: RawValue) -> Column:
+    """Date-time from ISO-8601 text (``YYYY-MM-DD``, optionally ``T`` or a
+    space and ``HH:MM[:SS[.ffffff]]``, optionally ``Z`` or ``±HH:MM``; an
+    offset converts to UTC, none keeps the wall-clock value), or from Unix
+    time given as a JSON number or numeric text. The calendar check (no
+    February 30, no hour 24) is Spark's own string-to-timestamp cast."""
+    local = r.prep("local").try_cast("timestamp_ntz")
+    zoned = F.timestamp_add("MINUTE", -r.prep("offset"), local)
+    return (
+        F.when(r.prep("epoch").isNotNull(), epoch_to_timestamp(r.prep("epoch")))
+        .when(r.prep("offset").isNotNull(), zoned)
     )
-    ok = F.when(_absent_or_null(raw), _TRUE).otherwise(value.isNotNull())
-    return value, ok
+
+
+def is_ok(kind: str, r: RawValue, value: Column) -> Column:
+    """Whether a field's raw value is acceptable, given its cleaned ``value``
+    column: present values of the rejecting kinds must clean to non-null
+    (an empty amount text is the one exception: it means no amount)."""
+    if kind == S.ID:
+        return ~_id_missing(r)
+    if kind not in S.REJECTING_KINDS:
+        return _true()
+    readable = value.isNotNull()
+    if kind == S.AMOUNT:
+        readable = readable | ((r.kind == V.STRING) & (r.text == ""))
+    return _absent_or_null(r) | readable
+
+
+CLEANERS = {
+    S.ID: clean_id,
+    S.TEXT: clean_text,
+    S.TAX_ID: clean_tax_id,
+    S.STATE: clean_state,
+    S.AMOUNT: clean_amount,
+    S.INTEGER: clean_integer,
+    S.TIMESTAMP: clean_timestamp,
+}

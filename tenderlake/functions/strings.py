@@ -9,17 +9,25 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space plus the four ASCII separators U+001C..U+001F, which the
-# feed's producers treat as white space too. ``trim`` only removes spaces.
-_WS = r"[\s\x{1c}-\x{1f}]"
-_STRIP_PATTERN = rf"(?U)^{_WS}+|{_WS}+\z"
+# The characters stripped as white space: Unicode White_Space (tab, line
+# feed, vertical tab, form feed, carriage return, space, next line, no-break
+# space, ogham space mark, en quad .. hair space, line and paragraph
+# separators, narrow no-break space, medium mathematical space, ideographic
+# space) plus the four ASCII separators U+001C..U+001F, which the feed's
+# producers also treat as white space. ``trim`` alone only removes spaces.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 # JSON insignificant white space (RFC 8259).
 _JSON_WS = " \t\n\r"
 
 
 def strip(col: Column) -> Column:
-    """Remove Unicode white space at both ends; inner white space is kept."""
-    return F.regexp_replace(col, _STRIP_PATTERN, "")
+    """Remove Unicode white space at both ends; inner white space is kept.
+    Linear in the stripped ends only, however long the text."""
+    return F.btrim(col, F.lit(WHITE_SPACE))
 
 
 def blank_to_null(col: Column) -> Column:

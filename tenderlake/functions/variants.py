@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from tenderlake.functions.strings import json_trim
 
-# Kinds of JSON values, as reported by ``variant_kind``.
-NULL = "null"
+# Kinds of JSON values, as reported by ``variant_kind``: the leading word of
+# the value's type name, lower-cased.
+NULL = "void"
 STRING = "string"
-INTEGER = "integer"
+INTEGER = "bigint"
 DECIMAL = "decimal"
 DOUBLE = "double"
 BOOLEAN = "boolean"
@@ -33,31 +34,41 @@ def enable_duplicate_keys(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def parse(text: Column) -> Column:
+def first_char(text: Column) -> Column:
+    """The first character that is not JSON white space."""
+    return F.substring(F.ltrim(text, F.lit(" \t\n\r")), 1, 1)
+
+
+def last_char(text: Column) -> Column:
+    """The last character that is not JSON white space."""
+    return F.substring(F.rtrim(text, F.lit(" \t\n\r")), -1, 1)
+
+
+def parse(text: Column, first: Column | None = None, last: Column | None = None) -> Column:
     """Parse JSON text to a variant; null when the text is not exactly one JSON
     value.
 
     ``try_parse_json`` stops after the first complete value, so text such as
-    ``{"a": 1} x`` would parse; the check on the last character rejects such
-    trailing content.
+    ``{"a": 1} x`` would parse. A container or string must therefore also end
+    with its closing character, and a bare scalar must be exactly a number or
+    literal. ``first`` and ``last`` may be passed as precomputed columns of
+    ``first_char`` and ``last_char``.
     """
-    v = F.try_parse_json(text)
-    trimmed = json_trim(text)
-    first = F.substring(trimmed, 1, 1)
-    last = F.substring(trimmed, -1, 1)
+    first = first_char(text) if first is None else first
+    last = last_char(text) if last is None else last
     complete = (
         F.when(first == "{", last == "}")
         .when(first == "[", last == "]")
         .when(first == '"', last == '"')
-        .otherwise(trimmed.rlike(_JSON_NUMBER) | trimmed.isin("true", "false", "null"))
+        .otherwise(json_trim(text).rlike(_JSON_NUMBER) | json_trim(text).isin("true", "false", "null"))
     )
-    return F.when(complete, v)
+    return F.when(complete, F.try_parse_json(text))
 
 
-def is_object_text(text: Column, parsed: Column) -> Column:
-    """True when ``text`` parsed to a JSON object. Looking at the first
+def is_object_start(first: Column, parsed: Column) -> Column:
+    """True when the text parsed and starts an object. Looking at the first
     character avoids walking a large record to learn its type."""
-    return parsed.isNotNull() & (F.substring(json_trim(text), 1, 1) == "{")
+    return parsed.isNotNull() & (first == "{")
 
 
 def get(v: Column, path: str) -> Column:
@@ -72,20 +83,12 @@ def first_present(v: Column, paths: tuple[str, ...] | list[str]) -> Column:
 
 
 def variant_kind(v: Column) -> Column:
-    """One of the kind names above, or SQL NULL when ``v`` is absent."""
-    t = F.schema_of_variant(v)
-    return (
-        F.when(v.isNull(), F.lit(None).cast("string"))
-        .when(t == "VOID", F.lit(NULL))
-        .when(t == "STRING", F.lit(STRING))
-        .when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.lit(INTEGER))
-        .when(t.startswith("DECIMAL"), F.lit(DECIMAL))
-        .when(t.isin("DOUBLE", "FLOAT"), F.lit(DOUBLE))
-        .when(t == "BOOLEAN", F.lit(BOOLEAN))
-        .when(t.startswith("OBJECT"), F.lit(OBJECT))
-        .when(t.startswith("ARRAY"), F.lit(ARRAY))
-        .otherwise(F.lit(STRING))
-    )
+    """The kind of a value (one of the names above), or SQL NULL when absent.
+
+    One call to ``schema_of_variant`` per value; callers keep the result as a
+    column instead of repeating it in every branch that tests the kind.
+    """
+    return F.lower(F.regexp_extract(F.schema_of_variant(v), r"^[A-Z]+", 0))
 
 
 def as_text(v: Column) -> Column:

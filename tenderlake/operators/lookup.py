@@ -1,0 +1,25 @@
+"""Small-table lookups with a checked size.
+
+A lookup side is broadcast only after counting it against a bound; beyond the
+bound the join is left to the optimizer (sort-merge or shuffled hash join,
+re-planned by AQE at run time).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Row bound under which a lookup side is broadcast. Lookup rows here are a
+# code and a short name, so this stays well under a megabyte.
+BROADCAST_MAX_ROWS = 10_000
+
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows, reading at most one more."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint when its row count is within the bound."""
+    return F.broadcast(df) if has_at_most(df, max_rows) else df
