@@ -213,6 +213,17 @@ def normalize(df: DataFrame, text_col: str = "raw_json", raw_text: tuple[str, ..
     return out.drop(*[h for h in helpers if h in out.columns])
 
 
+def canonical_by(normalized: DataFrame, keys: tuple[str, ...], keep: tuple[str, ...] = ()) -> DataFrame:
+    """Like ``canonical`` for records identified by several columns."""
+    cols = [*S.FIELD_NAMES, *keys, *[k for k in keep if k not in keys], VALID]
+    return valid_only(dedupe_by_keys(normalized.select(*cols), keys))
+
+
+def dedupe_by_keys(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """One row per combination of ``keys`` (rows sharing them are copies)."""
+    return df.dropDuplicates(list(keys))
+
+
 def canonical(normalized: DataFrame, key: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Valid records only, one per ``key``, as the 25 contract fields followed
     by ``key`` and ``keep``.
