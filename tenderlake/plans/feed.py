@@ -67,6 +67,26 @@ def flagship_state_modality_window(
     return N.canonical(N.normalize(feed), SEQ)
 
 
+# --- scan filters over the landed feed ---------------------------------------------------------
+
+def filter_date_window(spark: SparkSession, data_dir: str, start: str | None = "20240101",
+                       end: str | None = "2024-01-31", run_date: dt.date | None = None) -> DataFrame:
+    """Feed rows published in ``[start, end]``; each missing bound is the day
+    before ``run_date``. Bounds are ``YYYYMMDD`` or ``YYYY-MM-DD``."""
+    feed = read_table(spark, data_dir, FEED_RECORDS)
+    return filters.filter_date_window(feed, "pub_date", start, end, run_date or dt.date.today())
+
+
+def filter_state(spark: SparkSession, data_dir: str, uf: str | None = " al ") -> DataFrame:
+    """Feed rows of one state (argument stripped and upper-cased)."""
+    return filters.filter_state(read_table(spark, data_dir, FEED_RECORDS), "uf", uf)
+
+
+def filter_modality(spark: SparkSession, data_dir: str, code: int | str | None = 6) -> DataFrame:
+    """Feed rows of one procurement method code; zero is a real code."""
+    return filters.filter_modality(read_table(spark, data_dir, FEED_RECORDS), "modality_code", code)
+
+
 # --- normalization and validation ---------------------------------------------------------------
 
 def project_canonical(spark: SparkSession, data_dir: str) -> DataFrame:
