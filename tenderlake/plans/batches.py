@@ -124,3 +124,71 @@ def write_keyed_table(spark: SparkSession, data_dir: str, location: str | None =
     table = KeyedTable(spark, location or new_output_dir(spark, "contracts"), S.STORE_SCHEMA,
                        base=read_store(spark, data_dir))
     return write_load(table, read_batches(spark, data_dir))
+
+
+# --- DuckDB statements of what some jobs return (used by the tests) -------------------------------
+
+_FIELDS = ", ".join(S.VALUE_FIELDS)
+_KEYED = "id IS NOT NULL AND id <> ''"
+_OPS = "(SELECT DISTINCT * FROM contract_batches)"
+_LAST_OPS = f"""(SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY loaded_at DESC, batch_id DESC, arrival_seq DESC) AS _k
+  FROM {_OPS} WHERE {_KEYED}) WHERE _k = 1)"""
+_FIRST_BATCH = "(SELECT arg_min(batch_id, (loaded_at, batch_id)) FROM contract_batches)"
+
+
+def _applied_sql(ops: str) -> str:
+    """The store after applying the last operation of each key in ``ops``."""
+    picks = ",\n  ".join(f"CASE WHEN l.id IS NOT NULL THEN l.{f} ELSE s.{f} END AS {f}" for f in S.VALUE_FIELDS)
+    return f"""SELECT coalesce(l.id, s.id) AS id,
+  {picks},
+  s.notes AS notes
+FROM contracts_store s FULL OUTER JOIN {ops} l ON s.id = l.id"""
+
+
+def _counters_sql(ops: str, group: str) -> str:
+    """Loader counters of ``ops`` applied in order to the store, by ``group``."""
+    changed_prev = " OR ".join(f"o.{f} IS DISTINCT FROM o._p.{f}" for f in S.VALUE_FIELDS)
+    changed_stored = " OR ".join(f"o.{f} IS DISTINCT FROM s.{f}" for f in S.VALUE_FIELDS)
+    prev = ", ".join(f"{f} := {f}" for f in S.VALUE_FIELDS)
+    sel = f"{group}, " if group else ""
+    return f"""WITH d AS {ops},
+o AS (SELECT *, row_number() OVER w AS _rn, lag(struct_pack({prev})) OVER w AS _p
+      FROM d WHERE {_KEYED} WINDOW w AS (PARTITION BY id ORDER BY loaded_at, batch_id, arrival_seq)),
+j AS (SELECT o.arrival_seq,
+             (o._rn > 1 OR s.id IS NOT NULL) AS matched,
+             CASE WHEN o._rn > 1 THEN ({changed_prev}) ELSE (s.id IS NOT NULL AND ({changed_stored})) END AS updated
+      FROM o LEFT JOIN contracts_store s ON s.id = o.id)
+SELECT {sel}CAST(count(*) AS BIGINT) AS received,
+       CAST(count(j.arrival_seq) AS BIGINT) AS operations,
+       CAST(count(*) FILTER (WHERE j.arrival_seq IS NOT NULL AND NOT j.matched) AS BIGINT) AS inserted,
+       CAST(count(*) FILTER (WHERE j.updated) AS BIGINT) AS updated,
+       CAST(count(*) FILTER (WHERE j.matched) AS BIGINT) AS matched
+FROM d LEFT JOIN j ON j.arrival_seq = d.arrival_seq
+{"GROUP BY " + group if group else ""}"""
+
+
+DROP_KEYLESS_ROWS_SQL = f"SELECT * FROM contract_batches WHERE {_KEYED}"
+
+COLLAPSE_DUPLICATE_KEYS_SQL = f"SELECT * EXCLUDE (_k) FROM {_LAST_OPS}"
+
+CHECK_UNIQUE_KEY_SQL = f"SELECT id, count(*) AS rows FROM {_OPS} GROUP BY id HAVING count(*) > 1"
+
+REPLAY_BATCHES_INTO_STORE_SQL = _applied_sql(_LAST_OPS)
+
+UPSERT_BY_KEY_SQL = _applied_sql(f"""(SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY loaded_at DESC, batch_id DESC, arrival_seq DESC) AS _k
+  FROM {_OPS} WHERE {_KEYED} AND batch_id = {_FIRST_BATCH}) WHERE _k = 1)""")
+
+UPSERT_CHANGE_PREVIEW_SQL = f"""SELECT l.id,
+  CASE WHEN s.id IS NULL THEN 'insert'
+       WHEN {" OR ".join(f"l.{f} IS DISTINCT FROM s.{f}" for f in S.VALUE_FIELDS)} THEN 'update'
+       ELSE 'unchanged' END AS action
+FROM {_LAST_OPS} l LEFT JOIN contracts_store s ON s.id = l.id"""
+
+PER_BATCH_LOAD_COUNTERS_SQL = _counters_sql(_OPS, "d.batch_id, d.loaded_at").replace(
+    "SELECT d.batch_id, d.loaded_at, ", "SELECT d.batch_id AS batch_id, d.loaded_at AS loaded_at, ")
+
+WRITE_KEYED_TABLE_SQL = _counters_sql(_OPS, "")
+
+LOAD_SUMMARY_SQL = _counters_sql(f"(SELECT DISTINCT * FROM contract_batches WHERE batch_id = {_FIRST_BATCH})", "")

@@ -349,3 +349,22 @@ def ambiguous_amount_text(spark: SparkSession, data_dir: str) -> DataFrame:
     out = norm.filter(raw.isNotNull()).select(SEQ, raw.alias("raw_amount"), name, pattern.alias("pattern"))
     return out.filter(F.col("pattern").isNotNull())
 
+
+
+# --- DuckDB statements of what some jobs return (used by the tests) -------------------------------
+
+FILTER_DATE_WINDOW_SQL = "SELECT * FROM feed_records WHERE pub_date BETWEEN DATE '2024-01-01' AND DATE '2024-01-31'"
+
+FILTER_STATE_SQL = "SELECT * FROM feed_records WHERE uf = 'AL'"
+
+FILTER_MODALITY_SQL = "SELECT * FROM feed_records WHERE modality_code = 6"
+
+DEDUPE_LANDED_FEED_SQL = "SELECT DISTINCT * FROM feed_records"
+
+LATE_ARRIVAL_REPORT_SQL = """
+SELECT CASE WHEN d < 0 THEN 'negative' WHEN d <= 1 THEN '0-1' WHEN d <= 7 THEN '2-7'
+            WHEN d <= 30 THEN '8-30' WHEN d <= 180 THEN '31-180' ELSE 'over 180' END AS bucket,
+       count(*) AS records
+FROM (SELECT DISTINCT record_seq, CAST(landed_at AS DATE) - pub_date AS d FROM feed_records)
+GROUP BY ALL
+"""

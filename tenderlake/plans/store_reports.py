@@ -201,3 +201,95 @@ def export_store_by_publication_month(spark: SparkSession, data_dir: str, locati
     """The contract table written to a folder partitioned by publication
     year and month for downstream readers."""
     return export_by_publication_month(read_store(spark, data_dir), location or new_output_dir(spark, "export"))
+
+
+# --- DuckDB statements of what some reports return (used by the tests) ----------------------------
+
+AWARDED_AMOUNT_BY_STATE_MONTH_SQL = """
+SELECT uf_unidade_orgao AS uf, CAST(date_trunc('month', data_publicacao) AS DATE) AS month,
+       count(*) AS contracts, count(valor_total_homologado) AS awarded_contracts,
+       sum(valor_total_homologado) AS total_awarded
+FROM contracts_store WHERE data_publicacao IS NOT NULL GROUP BY ALL
+"""
+
+AWARDED_AMOUNT_BY_SPHERE_AND_BRANCH_SQL = """
+SELECT esfera_id, poder_id, count(*) AS contracts, count(valor_total_homologado) AS awarded_contracts,
+       sum(valor_total_homologado) AS total_awarded
+FROM contracts_store GROUP BY ALL
+"""
+
+TOP_SUPPLIERS_PER_STATE_SQL = """
+WITH t AS (
+  SELECT uf_contratada AS uf, cnpj_contratada AS cnpj, count(*) AS contracts,
+         sum(valor_total_homologado) AS total_awarded
+  FROM contracts_store
+  WHERE uf_contratada IS NOT NULL AND cnpj_contratada IS NOT NULL AND valor_total_homologado IS NOT NULL
+  GROUP BY ALL)
+SELECT uf, CAST(rank AS INTEGER) AS rank, cnpj, contracts, total_awarded FROM (
+  SELECT *, row_number() OVER (PARTITION BY uf ORDER BY total_awarded DESC, cnpj ASC) AS rank FROM t)
+WHERE rank <= 5
+"""
+
+TOP_AGENCIES_BY_AWARDED_AMOUNT_SQL = """
+WITH t AS (
+  SELECT cnpj_orgao_entidade AS cnpj, count(*) AS contracts, sum(valor_total_homologado) AS total_awarded
+  FROM contracts_store WHERE cnpj_orgao_entidade IS NOT NULL AND valor_total_homologado IS NOT NULL
+  GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (ORDER BY total_awarded DESC, cnpj ASC) AS rank FROM t),
+c AS (
+  SELECT cnpj_orgao_entidade AS cnpj, razao_social_orgao_entidade AS name, count(*) AS cnt
+  FROM contracts_store WHERE razao_social_orgao_entidade IS NOT NULL
+  GROUP BY cnpj_orgao_entidade, razao_social_orgao_entidade),
+n AS (SELECT cnpj, name, row_number() OVER (PARTITION BY cnpj ORDER BY cnt DESC, name ASC) AS k FROM c)
+SELECT CAST(r.rank AS INTEGER) AS rank, r.cnpj, n.name, r.contracts, r.total_awarded
+FROM r LEFT JOIN n ON n.cnpj = r.cnpj AND n.k = 1 WHERE r.rank <= 20
+"""
+
+MONTHLY_PUBLICATIONS_RUNNING_TOTAL_SQL = """
+WITH m AS (
+  SELECT uf_unidade_orgao AS uf, CAST(date_trunc('month', data_publicacao) AS DATE) AS month,
+         count(*) AS publications
+  FROM contracts_store WHERE uf_unidade_orgao IS NOT NULL AND data_publicacao IS NOT NULL GROUP BY ALL)
+SELECT uf, month, publications,
+       CAST(sum(publications) OVER (PARTITION BY uf ORDER BY month) AS BIGINT) AS running_total
+FROM m
+"""
+
+PROPOSAL_WINDOW_DAYS_BY_MODALITY_SQL = """
+SELECT modalidade_licitacao, count(*) AS contracts, avg(d) AS avg_days, min(d) AS min_days, max(d) AS max_days
+FROM (SELECT modalidade_licitacao,
+             (epoch_us(data_encerramento_proposta) - epoch_us(data_abertura_proposta)) / 86400000000.0 AS d
+      FROM contracts_store
+      WHERE data_abertura_proposta IS NOT NULL AND data_encerramento_proposta IS NOT NULL)
+GROUP BY ALL
+"""
+
+CONTRACTS_ACTIVE_ON_DATE_SQL = """
+SELECT id, cnpj_contratada, data_inicio_vigencia, data_fim_vigencia, valor_total_homologado
+FROM contracts_store
+WHERE data_inicio_vigencia <= TIMESTAMP '2025-01-01 00:00:00'
+  AND TIMESTAMP '2025-01-01 00:00:00' <= data_fim_vigencia
+"""
+
+CONTRACT_DATE_INCONSISTENCIES_SQL = """
+SELECT id, issues FROM (
+  SELECT id, list_filter([
+    CASE WHEN data_fim_vigencia < data_inicio_vigencia THEN 'term' END,
+    CASE WHEN data_encerramento_proposta < data_abertura_proposta THEN 'proposal' END,
+    CASE WHEN data_abertura_proposta < data_publicacao THEN 'opening' END], lambda x: x IS NOT NULL) AS issues
+  FROM contracts_store)
+WHERE len(issues) > 0
+"""
+
+EXACT_AMOUNT_PERCENTILES_BY_MODALITY_SQL = """
+WITH v AS (
+  SELECT modalidade_licitacao AS m, valor_total_homologado AS a,
+         row_number() OVER (PARTITION BY modalidade_licitacao ORDER BY valor_total_homologado) AS rn,
+         count(*) OVER (PARTITION BY modalidade_licitacao) AS n
+  FROM contracts_store WHERE valor_total_homologado IS NOT NULL)
+SELECT m AS modalidade_licitacao, max(n) AS awarded,
+       min(a) FILTER (WHERE rn * 100 >= 50 * n) AS p50,
+       min(a) FILTER (WHERE rn * 100 >= 90 * n) AS p90,
+       min(a) FILTER (WHERE rn * 100 >= 99 * n) AS p99
+FROM v GROUP BY m
+"""
