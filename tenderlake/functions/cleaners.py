@@ -17,7 +17,6 @@ Everything is a native Spark expression: no Python runs per row.
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -62,7 +61,7 @@ def _true() -> Column:
 
 
 def _epoch() -> Column:
-    return F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _absent_or_null(r: RawValue) -> Column:

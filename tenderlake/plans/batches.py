@@ -112,11 +112,18 @@ def write_load(table: KeyedTable, ops: DataFrame) -> DataFrame:
     spark = table.spark
     current = table.current()
     counts = load_counters(current, ops).first()
-    if counts["inserted"] > 0 or counts["updated"] > 0:
+    if counts["operations"] > 0 and changes_table(current, ops, ORDER):
         table.write(U.upsert(current, ops, ORDER))
     return spark.createDataFrame([tuple(counts)], COUNTER_SCHEMA)
 
 
+def changes_table(current: DataFrame, ops: DataFrame, order) -> bool:
+    """Whether applying ``ops`` would insert a key or change a stored row:
+    some key's last operation differs from what the table holds."""
+    preview = U.change_preview(current, ops, order)
+    return preview.filter(F.col("action") != "unchanged").limit(1).count() > 0
+
+
 def write_keyed_table(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Persist every landed batch as one load into the keyed contract table
     (created on first use from the landed ``contracts_store``) and return the

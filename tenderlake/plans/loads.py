@@ -23,7 +23,7 @@ from tenderlake.operators import paging as P
 from tenderlake.operators import upsert as U
 from tenderlake.operators.filters import key_present
 from tenderlake.plans import paging as jobs_paging
-from tenderlake.plans.batches import read_store
+from tenderlake.plans.batches import changes_table, read_store
 from tenderlake.plans.feed import QUARANTINE_COLUMNS, read_feed, write_quarantine
 from tenderlake.session import new_output_dir
 from tenderlake.sources.keyed_table import KeyedTable
@@ -56,14 +56,10 @@ def apply_load(table: KeyedTable, ops: DataFrame, order: Sequence[str], group: S
     counts = U.counters(keyless, U.with_predecessors(current, keyed, order), group)
     if group:
         counts = counts.checkpoint() if spark.sparkContext.getCheckpointDir() else counts.cache()
-        totals = counts.agg(F.sum("inserted").alias("i"), F.sum("updated").alias("u")).first()
-        changes = (totals["i"] or 0) + (totals["u"] or 0)
     else:
-        row = counts.first()
-        counts = spark.createDataFrame([tuple(row)], counts.schema)
-        changes = row["inserted"] + row["updated"]
+        counts = spark.createDataFrame([tuple(counts.first())], counts.schema)
     snapshot = None
-    if changes > 0:
+    if changes_table(current, keyed, order):
         snapshot = table.write(U.upsert(current, keyed, order, assume_keyed=True))
         counts.write.mode("overwrite").parquet(f"{table.location}/load_counters/snapshot={snapshot:06d}")
     return LoadResult(table.current(), counts, snapshot, None)

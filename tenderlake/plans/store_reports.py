@@ -121,7 +121,7 @@ def proposal_window_days_by_modality(spark: SparkSession, data_dir: str) -> Data
 def contracts_active_on_date(spark: SparkSession, data_dir: str,
                              at: dt.datetime = dt.datetime(2025, 1, 1)) -> DataFrame:
     """Contracts whose term covers the instant ``at``."""
-    when = F.lit(at).cast("timestamp_ntz")
+    when = F.lit(at.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
     store = read_store(spark, data_dir)
     active = store.filter((F.col("data_inicio_vigencia") <= when) & (when <= F.col("data_fim_vigencia")))
     return active.select("id", "cnpj_contratada", "data_inicio_vigencia", "data_fim_vigencia", AMOUNT)
