@@ -66,9 +66,9 @@ class FeedStreamSink:
 
 def stream_reader(spark: SparkSession, folder: str, schema: T.StructType, file_glob: str | None = None,
                   max_files_per_trigger: int | None = None):
-    """A Parquet stream over the files of ``folder`` (optionally only those
-    matching ``file_glob``), oldest first."""
-    reader = spark.readStream.schema(schema)
+    """A Parquet stream over the files under ``folder``, at any depth
+    (optionally only those matching ``file_glob``), oldest first."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
