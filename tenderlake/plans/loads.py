@@ -25,7 +25,7 @@ from tenderlake.operators.filters import key_present
 from tenderlake.plans import paging as jobs_paging
 from tenderlake.plans.batches import changes_table, read_store
 from tenderlake.plans.feed import QUARANTINE_COLUMNS, read_feed, write_quarantine
-from tenderlake.session import new_output_dir
+from tenderlake.session import materialize, new_output_dir
 from tenderlake.sources.keyed_table import KeyedTable
 
 
@@ -90,10 +90,10 @@ def load_feed_window(
     feed = filters.filter_date_window(feed, "pub_date", start, end, run_date or dt.date.today())
     feed = filters.filter_state(feed, "uf", uf)
     feed = filters.filter_modality(feed, "modality_code", modality)
-    judged = N.dedupe_by(
+    judged = materialize(N.dedupe_by(
         N.normalize(feed).select(*S.FIELD_NAMES, *[c for c in QUARANTINE_COLUMNS if c not in S.FIELD_NAMES], N.VALID),
         "record_seq",
-    )
+    ), "feed_load")
     target = quarantine or new_output_dir(spark, "feed_quarantine")
     write_quarantine(judged.filter(~F.col(N.VALID)).select(*QUARANTINE_COLUMNS), target)
     ops = N.valid_only(judged).filter(F.col(S.KEY) != "").select(*S.FIELD_NAMES, "landed_at", "record_seq")
@@ -133,11 +133,11 @@ def run_scans(spark: SparkSession, data_dir: str, location: str | None = None,
     decoded = jobs_paging.decoded_pages(spark, data_dir).join(settings.select("scan_id"), "scan_id", "left_semi")
     walks = P.truncate(decoded, caps=settings)
     records = P.explode_items(P.counted_pages(decoded, walks))
-    judged = N.dedupe_by_keys(
+    judged = materialize(N.dedupe_by_keys(
         N.normalize(records, text_col="record_json").select(
             *S.FIELD_NAMES, *jobs_paging.RECORD_KEY, "record_json", N.ERRORS, N.VALID),
         jobs_paging.RECORD_KEY,
-    )
+    ), "scan_run")
     target = quarantine or new_output_dir(spark, "scan_quarantine")
     write_quarantine(judged.filter(~F.col(N.VALID)).select(*jobs_paging.RECORD_KEY, "record_json", N.ERRORS), target)
     ops = (

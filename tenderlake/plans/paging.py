@@ -15,7 +15,7 @@ from tenderlake.operators import paging as P
 from tenderlake.operators.partitioning import spread
 from tenderlake.operators.scan_settings import normalize_scan_settings as _normalize_settings
 from tenderlake.plans.feed import canonical_feed, write_quarantine
-from tenderlake.session import new_output_dir, prepare
+from tenderlake.session import materialize, new_output_dir, prepare
 from tenderlake.sources.tables import API_RESPONSES, SCAN_REQUESTS, read_table
 
 RECORD_KEY = ("scan_id", "page", "pos")
@@ -177,9 +177,9 @@ def normalize_response_records(spark: SparkSession, data_dir: str, quarantine: s
     """The valid records delivered through the paged responses, normalized to
     the 25-field contract with their page position. Rejected records are set
     aside with their reasons in a quarantine table."""
-    judged = N.dedupe_by_keys(
+    judged = materialize(N.dedupe_by_keys(
         normalized_response_records(spark, data_dir).select(
-            *S.FIELD_NAMES, *RECORD_KEY, "record_json", N.ERRORS, N.VALID), RECORD_KEY)
+            *S.FIELD_NAMES, *RECORD_KEY, "record_json", N.ERRORS, N.VALID), RECORD_KEY), "response_records")
     rejected = judged.filter(~F.col(N.VALID)).select(*RECORD_KEY, "record_json", N.ERRORS)
     write_quarantine(rejected, quarantine or new_output_dir(spark, "response_quarantine"))
     return N.valid_only(judged.drop("record_json", N.ERRORS))

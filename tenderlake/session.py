@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tenderlake.functions.variants import enable_duplicate_keys
 
@@ -55,3 +55,17 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .getOrCreate()
     )
     return prepare(spark)
+
+
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Compute ``df`` once and cut its lineage, for results that several
+    later actions read: a reliable checkpoint in the cluster's checkpoint
+    folder, or, when the session names none, a Parquet table written to a
+    new folder under the shared output root and read back. Either way a lost
+    executor does not force the work to be redone from the raw input."""
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    location = new_output_dir(spark, f"{job}_stage")
+    df.write.parquet(location)
+    return spark.read.parquet(location)

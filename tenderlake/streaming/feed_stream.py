@@ -20,7 +20,7 @@ from tenderlake.operators import normalize as N
 from tenderlake.operators import upsert as U
 from tenderlake.plans.batches import read_store
 from tenderlake.plans.feed import QUARANTINE_COLUMNS
-from tenderlake.session import new_output_dir, prepare
+from tenderlake.session import materialize, new_output_dir, prepare
 from tenderlake.sources.tables import FEED_RECORDS, read_table
 from tenderlake.streaming.epochs import read_epochs, write_epoch
 
@@ -46,11 +46,11 @@ class FeedStreamSink:
 
     def apply(self, batch: DataFrame, epoch: int) -> None:
         """Process one micro-batch (idempotent for a given epoch)."""
-        judged = N.dedupe_by(
+        judged = materialize(N.dedupe_by(
             N.normalize(batch).select(*S.FIELD_NAMES, "scan_id", "landed_at", "record_seq", "raw_json",
                                       N.ERRORS, N.VALID),
             "record_seq",
-        )
+        ), "feed_stream")
         write_epoch(judged.filter(~F.col(N.VALID)).select(*QUARANTINE_COLUMNS), self.quarantine, epoch)
         valid = N.valid_only(judged).filter(F.col(S.KEY) != "").select(*CHANGE_SCHEMA.fieldNames())
         write_epoch(U.collapse_last(valid, ORDER), self.changes, epoch)
