@@ -17,12 +17,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake import schema as S
 from tenderlake.operators.filters import key_present
 from tenderlake.operators.lookup import has_at_most
+from tenderlake.operators.sequence import previous_in_order
 
 # Above this many collapsed operations the upsert joins by shuffling both
 # sides; at or below it the operations are broadcast to the table's scan.
@@ -31,7 +32,6 @@ BROADCAST_MAX_OPERATIONS = 200_000
 _LAST = "_last"
 _PREV = "_prev"
 _STORED = "_stored"
-_ORDER = "_order"
 
 
 def order_key(order: Sequence[str]) -> Column:
@@ -127,9 +127,8 @@ def with_predecessors(
     null-safely). The row overwritten is the previous operation on the same
     key, or for a key's first operation the stored row."""
     stored = target.select(F.col(key), fields_struct(fields).alias(_STORED))
-    cur = keyed_ops.withColumn(_ORDER, order_key(order)).withColumn("_fields", fields_struct(fields))
-    w = Window.partitionBy(key).orderBy(_ORDER)
-    seq = cur.withColumn(_PREV, F.lag("_fields").over(w)).withColumn("_first", F.row_number().over(w) == 1)
+    cur = keyed_ops.withColumn("_fields", fields_struct(fields))
+    seq = previous_in_order(cur, key, order, F.col("_fields"), _PREV).withColumn("_first", F.col(_PREV).isNull())
     joined = seq.join(stored, key, "left")
     before = F.when(F.col("_first"), F.col(_STORED)).otherwise(F.col(_PREV))
     matched = ~F.col("_first") | F.col(_STORED).isNotNull()

@@ -6,10 +6,11 @@ ordered by ``landed_at`` then ``record_seq``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlake import schema as S
+from tenderlake.operators.sequence import next_in_order, previous_in_order
 from tenderlake.operators.upsert import collapse_last
 from tenderlake.plans.feed import canonical_feed
 
@@ -27,33 +28,24 @@ def latest_version_per_contract(spark: SparkSession, data_dir: str) -> DataFrame
     return latest.select(*S.FIELD_NAMES, "record_seq", "landed_at")
 
 
-def _by_contract() -> Window:
-    return Window.partitionBy("id").orderBy(*ORDER)
-
-
 def contract_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validity interval of every landed version: from its landing to the
     next version's landing; the newest is current."""
     v = versions(spark, data_dir).select("id", "record_seq", "landed_at")
-    nxt = F.lead("landed_at").over(_by_contract())
-    last = F.lead("record_seq").over(_by_contract()).isNull()
-    return v.select("id", "record_seq", F.col("landed_at").alias("valid_from"), nxt.alias("valid_to"),
-                    last.alias("is_current"))
+    linked = next_in_order(v, "id", ORDER, "record_seq", F.col("landed_at"), "valid_to")
+    return linked.select("id", "record_seq", F.col("landed_at").alias("valid_from"), "valid_to",
+                         F.col("valid_to").isNull().alias("is_current"))
 
 
 def republication_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For consecutive versions of a contract that differ, which of the 25
     fields changed (null equals null, other values compare exactly)."""
     v = versions(spark, data_dir)
-    w = _by_contract()
-    prev = v.select(
-        "id", "record_seq", "landed_at",
-        F.lag("record_seq").over(w).alias("prev_record_seq"),
-        F.lag(F.struct(*S.FIELD_NAMES)).over(w).alias("_prev"),
-        F.struct(*S.FIELD_NAMES).alias("_cur"),
-    ).filter(F.col("prev_record_seq").isNotNull())
+    payload = F.struct(F.col("record_seq").alias("record_seq"), *[F.col(n) for n in S.FIELD_NAMES])
+    linked = previous_in_order(v, "id", ORDER, payload, "_prev").filter(F.col("_prev").isNotNull())
     changed = F.array_compact(F.array(*[
-        F.when(~F.col(f"_prev.{n}").eqNullSafe(F.col(f"_cur.{n}")), F.lit(n)) for n in S.FIELD_NAMES
+        F.when(~F.col(f"_prev.{n}").eqNullSafe(F.col(n)), F.lit(n)) for n in S.FIELD_NAMES
     ]))
-    out = prev.select("id", "record_seq", "landed_at", "prev_record_seq", changed.alias("changed_fields"))
+    out = linked.select("id", "record_seq", "landed_at", F.col("_prev.record_seq").alias("prev_record_seq"),
+                        changed.alias("changed_fields"))
     return out.filter(F.size("changed_fields") > 0)
