@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tenderlake import schema as S
 from tenderlake.operators.modalities import with_modality_code
+from tenderlake.operators.quantiles import DEFAULT_ACCURACY, exact_quantiles
 from tenderlake.session import new_output_dir, prepare
 from tenderlake.sources.tables import CONTRACTS_STORE, MODALITIES, read_table
 
@@ -144,14 +145,17 @@ def contract_date_inconsistencies(spark: SparkSession, data_dir: str) -> DataFra
 QUANTILES = (0.5, 0.9, 0.99)
 
 
-def exact_amount_percentiles_by_modality(spark: SparkSession, data_dir: str) -> DataFrame:
+def exact_amount_percentiles_by_modality(spark: SparkSession, data_dir: str,
+                                         accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """Exact nearest-rank median, 90th and 99th percentile of awarded amounts
     per stored method name (the smallest amount with at least that share of
-    the group at or below it)."""
+    the group at or below it). A dominant method name is never gathered in
+    one task: an approximate pass brackets each rank and only the bracket is
+    gathered (see ``operators/quantiles``)."""
     store = read_store(spark, data_dir).filter(F.col(AMOUNT).isNotNull())
-    pct = [F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY {AMOUNT})").alias(f"p{int(round(q * 100))}")
-           for q in QUANTILES]
-    return store.groupBy("modalidade_licitacao").agg(F.count(F.lit(1)).alias("awarded"), *pct)
+    names = [f"p{int(round(q * 100))}" for q in QUANTILES]
+    out = exact_quantiles(store, "modalidade_licitacao", AMOUNT, QUANTILES, names, accuracy)
+    return out.select("modalidade_licitacao", F.col("n").alias("awarded"), *names)
 
 
 def approx_amount_percentiles_by_modality(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
