@@ -115,7 +115,15 @@ def decode_pages(latest: DataFrame) -> DataFrame:
         "items": F.when(~failed & (count > 0), F.col("_items")),
     })
     helpers = ["_first", "_last", _BODY, "_kind", "_data", "_total_pt", "_total_en", "_data_kind", "_total_pt_kind", "_total_en_kind", "_items"]
-    return out.drop(*helpers)
+    return predicate_barrier(out.drop(*helpers))
+
+
+def predicate_barrier(df: DataFrame) -> DataFrame:
+    """``df`` unchanged, behind a generator that filters cannot be pushed
+    through. A filter on a decoded column would otherwise be pushed below the
+    decoding projection with the whole decoding inlined into its condition,
+    parsing every body twice."""
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
 def first_missing_pages(pages: DataFrame) -> DataFrame:
@@ -173,9 +181,7 @@ def counted_pages(decoded: DataFrame, walk: DataFrame) -> DataFrame:
 def explode_items(pages: DataFrame) -> DataFrame:
     """One row per record of the given pages: ``scan_id, page, pos`` (0-based)
     and ``record_json``, the record's compact JSON text."""
-    exploded = pages.filter(F.col("items").isNotNull()).select(
-        "scan_id", "page", F.posexplode("items").alias("pos", "_item")
-    )
+    exploded = pages.select("scan_id", "page", F.posexplode("items").alias("pos", "_item"))
     return exploded.select("scan_id", "page", F.col("pos").cast("int"), F.to_json("_item").alias("record_json"))
 
 

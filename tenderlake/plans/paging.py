@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tenderlake import schema as S
 from tenderlake.operators import normalize as N
 from tenderlake.operators import paging as P
-from tenderlake.operators.partitioning import spread
 from tenderlake.operators.scan_settings import normalize_scan_settings as _normalize_settings
 from tenderlake.plans.feed import canonical_feed, write_quarantine
 from tenderlake.session import materialize, new_output_dir, prepare
@@ -27,9 +26,10 @@ def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decoded_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every landed page's final response, decoded."""
-    latest = P.latest_responses(read_responses(spark, data_dir))
-    return P.decode_pages(spread(latest, "scan_id"))
+    """Every landed page's final response, decoded. Picking the latest
+    response already spreads pages over tasks by (scan, page), so a scan with
+    many pages is decoded by many tasks."""
+    return P.decode_pages(P.latest_responses(read_responses(spark, data_dir)))
 
 
 def scan_walks(spark: SparkSession, data_dir: str) -> DataFrame:
