@@ -154,6 +154,23 @@ def clean_fields(df: DataFrame, fields: tuple[S.Field, ...] = S.FIELDS) -> DataF
     so type inspection and regular expressions run once per value and the
     fused generated code stays small.
     """
+    out = with_keys(df, fields)
+    stages, helpers = _cleaning_stages(df.sparkSession, tuple(fields))
+    for stage in stages:
+        out = out.withColumns(stage)
+    return out.drop(*helpers)
+
+
+_STAGE_CACHE: dict = {}
+
+
+def _cleaning_stages(spark, fields: tuple[S.Field, ...]) -> tuple[list[dict[str, Column]], list[str]]:
+    """The column expressions of ``clean_fields``, built once per Spark
+    context: expressions are unresolved until applied, so they can be reused
+    by every DataFrame, which saves rebuilding several hundred of them."""
+    cache_key = (id(spark.sparkContext._jsc), fields)
+    if cache_key in _STAGE_CACHE:
+        return _STAGE_CACHE[cache_key]
     simple = [f for f in fields if f.kind not in S.REJECTING_KINDS]
     staged = [f for f in fields if f.kind in S.REJECTING_KINDS]
 
@@ -165,25 +182,22 @@ def clean_fields(df: DataFrame, fields: tuple[S.Field, ...] = S.FIELDS) -> DataF
         prepared = {p: F.col(prep_col(f.name, p)) for p in C.PREPARED.get(f.kind, ())}
         return C.RawValue(F.col(raw_col(f.name)), F.col(kind_col(f.name)), F.col(text_col(f.name)), prepared)
 
-    out = with_keys(df, fields)
-    out = out.withColumns({
-        **{f.name: simple_value(f) for f in simple},
-        **{raw_col(f.name): raw_value(f) for f in staged},
-    })
-    out = out.withColumns({
-        **{kind_col(f.name): V.variant_kind(F.col(raw_col(f.name))) for f in staged},
-        **{text_col(f.name): F.col(raw_col(f.name)).cast("string") for f in staged},
-    })
     preps: dict[str, Column] = {}
     for f in staged:
         for part, col in C.prepare(f.kind, described(f)).items():
             preps[prep_col(f.name, part)] = col
-    out = out.withColumns(preps)
-    out = out.withColumns({f.name: C.CLEANERS[f.kind](described(f)).cast(f.dtype) for f in staged})
-    out = out.withColumns({ok_col(f.name): C.is_ok(f.kind, described(f), F.col(f.name)) for f in staged})
-    helpers = [KEYS, *[nested_col(p) for p in _nested_members(tuple(fields))], *preps.keys()]
+    stages = [
+        {**{f.name: simple_value(f) for f in simple}, **{raw_col(f.name): raw_value(f) for f in staged}},
+        {**{kind_col(f.name): V.variant_kind(F.col(raw_col(f.name))) for f in staged},
+         **{text_col(f.name): F.col(raw_col(f.name)).cast("string") for f in staged}},
+        preps,
+        {f.name: C.CLEANERS[f.kind](described(f)).cast(f.dtype) for f in staged},
+        {ok_col(f.name): C.is_ok(f.kind, described(f), F.col(f.name)) for f in staged},
+    ]
+    helpers = [KEYS, *[nested_col(p) for p in _nested_members(fields)], *preps.keys()]
     helpers += [c for f in staged for c in (kind_col(f.name), text_col(f.name))]
-    return out.drop(*helpers)
+    _STAGE_CACHE[cache_key] = ([s for s in stages if s], helpers)
+    return _STAGE_CACHE[cache_key]
 
 
 def errors_expr(fields: tuple[S.Field, ...] = S.FIELDS) -> Column:
