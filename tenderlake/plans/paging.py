@@ -125,7 +125,9 @@ def scan_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     decoded = decoded_pages(spark, data_dir)
     walks = P.truncate(decoded)
-    counted = P.counted_pages(decoded, walks).groupBy("scan_id").agg(F.sum("record_count").alias("_records"))
+    walked = decoded.join(walks.filter(~F.col("failed")).select("scan_id", "last_page"), "scan_id")
+    counted = walked.filter(F.col("page") <= F.col("last_page")).groupBy("scan_id").agg(
+        F.sum("record_count").alias("_records"))
     outcome = (
         F.when(F.col("failed"), F.lit("failed"))
         .when(F.col("incomplete"), F.lit("incomplete"))

@@ -115,3 +115,14 @@ def test_error_detail(spark):
     assert details[:5] == ["falhou", '{"code":7}', "<html>bad gateway</html>", P.NO_DETAIL, "read timeout"]
     assert len(details[5]) == 500
     assert S.RESPONSE_COLUMNS[0] == "scan_id"
+
+
+def test_health_report_counts_records_of_incomplete_scans(spark, scratch):
+    from tenderlake.plans import paging as jobs
+
+    responses(spark).write.parquet(f"{scratch}/api_responses.parquet")
+    report = {r.scan_id: r for r in jobs.scan_health_report(spark, scratch).collect()}
+    assert report["gap"].outcome == "incomplete" and report["gap"].records == 1
+    assert report["fails"].outcome == "failed" and report["fails"].records == 0
+    assert report["total2"].records == 4 and report["retried"].restarted is False
+    assert report["fails"].attempts == 3 and report["fails"].failed_attempts == 2
