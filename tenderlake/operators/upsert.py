@@ -114,6 +114,18 @@ def upsert(
     )
 
 
+def stored_rows(target: DataFrame, keys: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
+    """``(key, _stored)`` for the stored rows whose key is in ``keys``. When
+    the keys are few (counted against the bound) they are broadcast into the
+    table scan, so only matching rows leave it and the table is not
+    shuffled; otherwise the later join shuffles as usual."""
+    stored = target.select(F.col(key), fields_struct(fields).alias(_STORED))
+    distinct_keys = keys.select(key).distinct()
+    if has_at_most(distinct_keys, BROADCAST_MAX_OPERATIONS):
+        return stored.join(F.broadcast(distinct_keys), key, "left_semi")
+    return stored
+
+
 def with_predecessors(
     target: DataFrame,
     keyed_ops: DataFrame,
@@ -126,7 +138,7 @@ def with_predecessors(
     (matched, and some field differs from the row it overwrites, comparing
     null-safely). The row overwritten is the previous operation on the same
     key, or for a key's first operation the stored row."""
-    stored = target.select(F.col(key), fields_struct(fields).alias(_STORED))
+    stored = stored_rows(target, keyed_ops, key, fields)
     cur = keyed_ops.withColumn("_fields", fields_struct(fields))
     seq = previous_in_order(cur, key, order, F.col("_fields"), _PREV).withColumn("_first", F.col(_PREV).isNull())
     joined = seq.join(stored, key, "left")
@@ -159,7 +171,7 @@ def change_preview(target: DataFrame, ops: DataFrame, order: Sequence[str], key:
     """For each key the operations touch: ``insert`` when the table lacks it,
     ``update`` when its last operation changes a field, else ``unchanged``."""
     last = collapse_last(keyed_operations(ops, key).select(key, *fields, *order), order, key)
-    stored = target.select(F.col(key), fields_struct(fields).alias(_STORED))
+    stored = stored_rows(target, last, key, fields)
     joined = last.select(F.col(key), fields_struct(fields).alias(_LAST)).join(stored, key, "left")
     action = (
         F.when(F.col(_STORED).isNull(), F.lit("insert"))
