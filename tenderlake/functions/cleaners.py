@@ -28,13 +28,13 @@ from tenderlake.functions.strings import blank_to_null, strip
 
 # A decimal number: optional sign, digits with at most one point, optional
 # exponent. Spark's double cast alone would also take '1d' or hex floats.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-NAN_OR_INF = r"(?i)^[+-]?(nan|inf|infinity)$"
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+NAN_OR_INF = r"(?i)^[+-]?(nan|inf|infinity)\z"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 ISO_DATETIME = (
     r"^([0-9]{4})-([0-9]{2})-([0-9]{2})"
     r"(?:[Tt ]([0-9]{2}):([0-9]{2})(?::([0-9]{2})(?:\.([0-9]{1,6}))?)?"
-    r"([Zz]|[+-][0-9]{2}:[0-9]{2})?)?$"
+    r"([Zz]|[+-][0-9]{2}:[0-9]{2})?)?\z"
 )
 # Epoch numbers above this magnitude are milliseconds, not seconds.
 MILLIS_THRESHOLD = 2e10
