@@ -116,6 +116,7 @@ TIMESTAMPS = [
     ("1719299349", dt.datetime(2024, 6, 25, 7, 9, 9), True),
     ("", None, False), ("25/06/2024", None, False), ("2024-06", None, False),
     ("2024-02-30T00:00:00", None, False), ("2024-06-25T24:00:00", None, False), ("2024-06-25T07:09:60", None, False),
+    ("2024-06-25\n", None, False),
     (True, None, False), (None, None, True),
 ]
 
