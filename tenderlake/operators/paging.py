@@ -100,29 +100,33 @@ def decode_pages(latest: DataFrame) -> DataFrame:
         | ((F.col("status") != 204) & (parsed.isNull() | (F.col("_kind") == "scalar")))
         | ((F.col("_kind") == V.OBJECT) & F.col("_data").isNotNull() & (F.col("_data_kind") != V.ARRAY))
     )
-    count = F.coalesce(F.array_size("_items"), F.lit(0))
-    outcome = F.when(failed, F.lit(ERROR)).when(count == 0, F.lit(EMPTY)).otherwise(F.lit(RECORDS))
+    out = out.withColumns({"_failed": failed, "_count": F.coalesce(F.array_size("_items"), F.lit(0))})
+    is_failed, count = F.col("_failed"), F.col("_count")
+    outcome = F.when(is_failed, F.lit(ERROR)).when(count == 0, F.lit(EMPTY)).otherwise(F.lit(RECORDS))
     total = (
-        F.when(failed, F.lit(None).cast("int"))
+        F.when(is_failed, F.lit(None).cast("int"))
         .when((F.col("status") == 204) | (F.col("_kind") == V.ARRAY), F.col("page"))
         .when(_truthy(F.col("_total_pt"), F.col("_total_pt_kind")), _as_int(F.col("_total_pt"), F.col("_total_pt_kind")))
         .otherwise(_as_int(F.col("_total_en"), F.col("_total_en_kind")))
     )
     out = out.withColumns({
         "outcome": outcome,
-        "record_count": F.when(failed, F.lit(0)).otherwise(count).cast("int"),
+        "record_count": F.when(is_failed, F.lit(0)).otherwise(count).cast("int"),
         "declared_total": total.cast("int"),
-        "items": F.when(~failed & (count > 0), F.col("_items")),
+        "items": F.when(~is_failed & (count > 0), F.col("_items")),
     })
-    helpers = ["_first", "_last", _BODY, "_kind", "_data", "_total_pt", "_total_en", "_data_kind", "_total_pt_kind", "_total_en_kind", "_items"]
-    return predicate_barrier(out.drop(*helpers))
+    helpers = ["_first", "_last", _BODY, "_kind", "_data", "_total_pt", "_total_en", "_data_kind", "_total_pt_kind", "_total_en_kind", "_items",
+               "_failed", "_count"]
+    return out.drop(*helpers)
 
 
 def predicate_barrier(df: DataFrame) -> DataFrame:
     """``df`` unchanged, behind a generator that filters cannot be pushed
     through. A filter on a decoded column would otherwise be pushed below the
     decoding projection with the whole decoding inlined into its condition,
-    parsing every body twice."""
+    parsing every body twice. The generator also stops column pruning, so it
+    is used only where such a filter is needed; elsewhere consumers aggregate
+    with conditions instead of filtering."""
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
@@ -171,37 +175,61 @@ def truncate(decoded: DataFrame, caps: DataFrame | None = None) -> DataFrame:
     )
 
 
-def counted_pages(decoded: DataFrame, walk: DataFrame) -> DataFrame:
-    """Decoded pages of scans that neither failed nor stayed incomplete, up to
-    their last page."""
-    ok = walk.filter(~F.col("failed") & ~F.col("incomplete")).select("scan_id", "last_page")
-    return decoded.join(ok, "scan_id").filter(F.col("page") <= F.col("last_page")).drop("last_page")
+def counted_responses(latest: DataFrame, walk: DataFrame, include_incomplete: bool = False) -> DataFrame:
+    """The final responses of counted pages (1 to ``last_page``) of scans
+    that did not fail (nor, unless asked, stay incomplete), still undecoded.
+
+    Joining before decoding keeps the join's inferred conditions away from
+    the decoding expressions, so callers decode each counted page once.
+    """
+    keep = ~F.col("failed") if include_incomplete else (~F.col("failed") & ~F.col("incomplete"))
+    ok = walk.filter(keep).select("scan_id", "last_page")
+    return latest.join(ok, "scan_id").filter(F.col("page") <= F.col("last_page")).drop("last_page")
+
+
+def counted_records(latest: DataFrame) -> DataFrame:
+    """Every record of the counted pages of scans that neither fail nor stay
+    incomplete, from the final responses of each page."""
+    walk = truncate(decode_pages(latest))
+    return explode_items(decode_pages(counted_responses(latest, walk)))
 
 
 def explode_items(pages: DataFrame) -> DataFrame:
     """One row per record of the given pages: ``scan_id, page, pos`` (0-based)
     and ``record_json``, the record's compact JSON text."""
-    exploded = pages.select("scan_id", "page", F.posexplode("items").alias("pos", "_item"))
+    # The outer form, filtered after the generator: for the plain form Spark
+    # infers a size(items) > 0 filter below it, which would inline the whole
+    # decoding into that filter and parse every body again.
+    exploded = pages.select("scan_id", "page", F.posexplode_outer("items").alias("pos", "_item")).filter(
+        F.col("pos").isNotNull())
     return exploded.select("scan_id", "page", F.col("pos").cast("int"), F.to_json("_item").alias("record_json"))
 
 
-def error_detail(status: Column, body: Column, transport_error: Column) -> Column:
-    """The most useful message for a failed response: the transport error
-    when there was no response; for a JSON object body the first truthy of
-    its message keys as text, else its JSON text cut to 500 characters; for
-    any other body its stripped text cut to 500, or a fixed placeholder."""
-    parsed = V.parse(body)
-    first = V.first_char(body)
-    is_object = parsed.isNotNull() & (first == "{")
-    message = None
-    for key in reversed(ERROR_MESSAGE_KEYS):
-        v = V.get(parsed, key)
-        pick = F.when(_truthy(v, V.variant_kind(v)), v.cast("string"))
-        message = pick if message is None else F.coalesce(pick, message)
-    stripped = strip(F.coalesce(body, F.lit("")))
-    return (
-        F.when(status.isNull(), transport_error)
-        .when(is_object, F.coalesce(message, F.substring(F.to_json(parsed), 1, DETAIL_MAX_CHARS)))
+def with_error_detail(df: DataFrame, out: str = "detail") -> DataFrame:
+    """Add ``out``, the most useful message of a failed response: the
+    transport error when there was no response; for a JSON object body the
+    first truthy of its message keys as text, else its JSON text cut to 500
+    characters; for any other body its stripped text cut to 500, or a fixed
+    placeholder. The body is parsed once, its message keys read in one
+    lookup."""
+    keys = list(ERROR_MESSAGE_KEYS)
+    struct_type = "struct<" + ", ".join(f"`{k}`: variant" for k in keys) + ">"
+    staged = df.withColumns({"_ed_first": V.first_char(F.col("body")), "_ed_last": V.last_char(F.col("body"))})
+    staged = staged.withColumn("_ed_parsed", V.parse(F.col("body"), F.col("_ed_first"), F.col("_ed_last")))
+    staged = staged.withColumn("_ed_object", F.col("_ed_parsed").isNotNull() & (F.col("_ed_first") == "{"))
+    staged = staged.withColumn(
+        "_ed_keys", F.try_variant_get(F.when(F.col("_ed_object"), F.col("_ed_parsed")), "$", struct_type))
+    staged = staged.withColumns({f"_ed_kind{i}": V.variant_kind(F.col("_ed_keys")[k]) for i, k in enumerate(keys)})
+    message = F.coalesce(*[
+        F.when(_truthy(F.col("_ed_keys")[k], F.col(f"_ed_kind{i}")), F.col("_ed_keys")[k].cast("string"))
+        for i, k in enumerate(keys)
+    ])
+    stripped = strip(F.coalesce(F.col("body"), F.lit("")))
+    detail = (
+        F.when(F.col("status").isNull(), F.col("transport_error"))
+        .when(F.col("_ed_object"), F.coalesce(message, F.substring(F.to_json(F.col("_ed_parsed")), 1, DETAIL_MAX_CHARS)))
         .when(stripped != "", F.substring(stripped, 1, DETAIL_MAX_CHARS))
         .otherwise(F.lit(NO_DETAIL))
     )
+    helpers = ["_ed_first", "_ed_last", "_ed_parsed", "_ed_object", "_ed_keys", *[f"_ed_kind{i}" for i in range(len(keys))]]
+    return staged.withColumn(out, detail).drop(*helpers)

@@ -130,9 +130,10 @@ def run_scans(spark: SparkSession, data_dir: str, location: str | None = None,
     """
     settings = jobs_paging.valid_settings(spark, data_dir).select("scan_id", "max_pages")
     requests = jobs_paging.read_table(spark, data_dir, jobs_paging.SCAN_REQUESTS).select("scan_id", "requested_at")
-    decoded = jobs_paging.decoded_pages(spark, data_dir).join(settings.select("scan_id"), "scan_id", "left_semi")
-    walks = P.truncate(decoded, caps=settings)
-    records = P.explode_items(P.counted_pages(decoded, walks))
+    latest = P.latest_responses(jobs_paging.read_responses(spark, data_dir)).join(
+        settings.select("scan_id"), "scan_id", "left_semi")
+    walks = P.truncate(P.decode_pages(latest), caps=settings)
+    records = P.explode_items(P.decode_pages(P.counted_responses(latest, walks)))
     judged = materialize(N.dedupe_by_keys(
         N.normalize(records, text_col="record_json").select(
             *S.FIELD_NAMES, *jobs_paging.RECORD_KEY, "record_json", N.ERRORS, N.VALID),

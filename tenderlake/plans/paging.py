@@ -37,8 +37,7 @@ def scan_walks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exploded_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    decoded = decoded_pages(spark, data_dir)
-    return P.explode_items(P.counted_pages(decoded, P.truncate(decoded)))
+    return P.counted_records(P.latest_responses(read_responses(spark, data_dir)))
 
 
 def normalized_response_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,9 +89,8 @@ def explode_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages whose final response is an error, with the most useful message."""
-    errors = decoded_pages(spark, data_dir).filter(F.col("outcome") == P.ERROR)
-    detail = P.error_detail(F.col("status"), F.col("body"), F.col("transport_error"))
-    return errors.select("scan_id", "page", "status", "url", detail.alias("detail"))
+    errors = P.predicate_barrier(decoded_pages(spark, data_dir)).filter(F.col("outcome") == P.ERROR)
+    return P.with_error_detail(errors).select("scan_id", "page", "status", "url", "detail")
 
 
 def extraction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,10 +121,9 @@ def scan_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("_failed").alias("failed_attempts"),
         F.max(F.col("_firsts") > 1).alias("restarted"),
     )
-    decoded = decoded_pages(spark, data_dir)
-    walks = P.truncate(decoded)
-    walked = decoded.join(walks.filter(~F.col("failed")).select("scan_id", "last_page"), "scan_id")
-    counted = walked.filter(F.col("page") <= F.col("last_page")).groupBy("scan_id").agg(
+    latest = P.latest_responses(read_responses(spark, data_dir))
+    walks = P.truncate(P.decode_pages(latest))
+    counted = P.decode_pages(P.counted_responses(latest, walks, include_incomplete=True)).groupBy("scan_id").agg(
         F.sum("record_count").alias("_records"))
     outcome = (
         F.when(F.col("failed"), F.lit("failed"))
@@ -148,8 +145,9 @@ def scan_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retry_attempt_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages whose final response succeeded, by the attempt it came on."""
-    ok = decoded_pages(spark, data_dir).filter(F.col("outcome") != P.ERROR)
-    return ok.groupBy(F.col("attempt").cast("int").alias("attempt")).agg(F.count(F.lit(1)).alias("pages"))
+    counts = decoded_pages(spark, data_dir).groupBy(F.col("attempt").cast("int").alias("attempt")).agg(
+        F.count_if(F.col("outcome") != P.ERROR).alias("pages"))
+    return counts.filter(F.col("pages") > 0)
 
 
 def resume_pending_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,8 +44,7 @@ class ResponseStreamSink:
         write_epoch(batch.select(*S.RESPONSE_COLUMNS), self.landed, epoch)
         touched = read_epochs(spark, self.landed, self.schema).join(
             batch.select("scan_id").distinct(), "scan_id", "left_semi")
-        decoded = P.decode_pages(P.latest_responses(touched))
-        records = P.explode_items(P.counted_pages(decoded, P.truncate(decoded)))
+        records = P.counted_records(P.latest_responses(touched))
         write_epoch(records, self.records, epoch)
         write_epoch(batch.select("scan_id").distinct(), self.manifest, epoch)
 

@@ -91,8 +91,7 @@ def test_page_cap_bounds_the_walk(spark):
 
 
 def test_exploded_records_skip_failed_scans_and_later_pages(spark):
-    decoded = P.decode_pages(P.latest_responses(responses(spark)))
-    rows = P.explode_items(P.counted_pages(decoded, P.truncate(decoded))).collect()
+    rows = P.counted_records(P.latest_responses(responses(spark))).collect()
     pages = {(r.scan_id, r.page) for r in rows}
     assert ("fails", 1) not in pages and ("null_data", 1) not in pages and ("gap", 1) not in pages
     assert ("total2", 3) not in pages and ("later_total", 3) not in pages
@@ -110,8 +109,8 @@ def test_error_detail(spark):
         (None, None, "read timeout"),
         (500, "x" * 600, None),
     ], "status int, body string, transport_error string")
-    details = [r.d for r in df.select(P.error_detail(F.col("status"), F.col("body"), F.col("transport_error"))
-                                      .alias("d")).collect()]
+    details = [r.detail for r in P.with_error_detail(df.withColumn("_order", F.monotonically_increasing_id()))
+               .orderBy("_order").collect()]
     assert details[:5] == ["falhou", '{"code":7}', "<html>bad gateway</html>", P.NO_DETAIL, "read timeout"]
     assert len(details[5]) == 500
     assert S.RESPONSE_COLUMNS[0] == "scan_id"
