@@ -77,11 +77,6 @@ def get(v: Column, path: str) -> Column:
     return F.try_variant_get(v, "$." + path, "variant")
 
 
-def first_present(v: Column, paths: tuple[str, ...] | list[str]) -> Column:
-    """The value of the first path present in ``v``, even if it is JSON null."""
-    return F.coalesce(*[get(v, p) for p in paths])
-
-
 def variant_kind(v: Column) -> Column:
     """The kind of a value (one of the names above), or SQL NULL when absent.
 
@@ -91,12 +86,6 @@ def variant_kind(v: Column) -> Column:
     return F.lower(F.regexp_extract(F.schema_of_variant(v), r"^[A-Z]+", 0))
 
 
-def as_text(v: Column) -> Column:
-    """A present, non-null value as text: strings unquoted, numbers and
-    booleans by their JSON text, lists and objects as compact JSON."""
-    return F.when(v.isNotNull() & ~F.is_variant_null(v), v.cast("string"))
-
-
 def json_text(v: Column) -> Column:
     """The compact JSON text of a present, non-null value (strings quoted)."""
     return F.when(v.isNotNull() & ~F.is_variant_null(v), F.to_json(v))
