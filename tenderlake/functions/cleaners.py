@@ -3,10 +3,9 @@
 A raw value is described by three columns computed once per field: the
 variant itself, its kind (``variant_kind``) and its text (the variant cast to
 string: strings unquoted, numbers and booleans as JSON text, containers as
-compact JSON). Some
-cleaners also need prepared columns (``prepare``), computed in their own
-projection, so that expensive string work is done once per value rather than
-once per branch that mentions it. ``value`` and ``ok`` then only combine those
+compact JSON). Some cleaners also need prepared columns (``prepare``),
+computed in their own projection, so that expensive string work is done once
+per value rather than once per branch that mentions it. ``value`` and ``ok`` then only combine those
 columns.
 
 ``ok`` is false only where the value must reject the whole record (ids,

@@ -6,9 +6,9 @@ attempt as a row shaped like the landed ``api_responses`` table, so the page
 decoding, page walk and normalization jobs apply unchanged. Land the result
 once and read it from there: every action on the source calls the API again.
 
-Planning probes page 1 of each scan (concurrently, on the driver); when it
-declares a page total, the remaining pages are split into ranges fetched by
-separate tasks. Pages past a stop that only later pages reveal (an empty or
+Planning probes page 1 of each scan (concurrently, on the driver) and keeps
+only its declared page total; the pages, page 1 included, are then fetched by
+tasks in ranges. Pages past a stop that only later pages reveal (an empty or
 failed page) may be fetched too; the page walk ignores them. Without a known
 total a scan is fetched serially in one task, stopping at the first empty or
 failed page. Each page is tried up to ``max_retries`` times in all, waiting
@@ -35,7 +35,7 @@ import urllib.error
 import urllib.parse
 import urllib.request
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -58,7 +58,6 @@ class PageRange(InputPartition):
     scan: Scan
     first: int
     last: int | None  # None: walk serially until the scan stops
-    landed: list = field(default_factory=list)  # rows already fetched while planning
 
 
 def _scan_from(options: dict, run_date: dt.date) -> Scan:
@@ -173,31 +172,32 @@ class PagedApiReader(DataSourceReader):
         self.pages_per_task = int(self.options.get("pages_per_task", 20))
 
     def partitions(self):
+        """Probe page 1 of each scan for its declared total; only the totals
+        reach the driver, the pages themselves are fetched by tasks."""
         fetcher = _Fetcher(self.options)
+
+        def probe(scan):
+            _, payload = fetcher.page(scan, 1)
+            return _stops(1, payload, _declared_total(payload), scan.max_pages), _declared_total(payload)
+
         with ThreadPoolExecutor(max_workers=min(16, max(1, len(self.scans)))) as pool:
-            probes = list(pool.map(lambda s: fetcher.page(s, 1), self.scans))
+            probes = list(pool.map(probe, self.scans))
         parts = []
-        for scan, (rows, payload) in zip(self.scans, probes):
-            total = _declared_total(payload)
-            if _stops(1, payload, total, scan.max_pages):
-                parts.append(PageRange(scan, 1, 1, rows))
-                continue
-            if total is None:
-                parts.append(PageRange(scan, 2, None, rows))
-                continue
-            last = max(total, 1) if scan.max_pages is None else min(max(total, 1), scan.max_pages)
-            parts.append(PageRange(scan, 1, 1, rows))
-            for first in range(2, last + 1, self.pages_per_task):
-                parts.append(PageRange(scan, first, min(first + self.pages_per_task - 1, last)))
+        for scan, (stops_at_one, total) in zip(self.scans, probes):
+            if stops_at_one:
+                parts.append(PageRange(scan, 1, 1))
+            elif total is None:
+                parts.append(PageRange(scan, 1, None))
+            else:
+                last = max(total, 1) if scan.max_pages is None else min(max(total, 1), scan.max_pages)
+                for first in range(1, last + 1, self.pages_per_task):
+                    parts.append(PageRange(scan, first, min(first + self.pages_per_task - 1, last)))
         return parts
 
     def read(self, partition: PageRange):
-        yield from partition.landed
         fetcher = _Fetcher(self.options)
         scan = partition.scan
         if partition.last is not None:
-            if partition.first == 1 and partition.landed:
-                return
             for page in range(partition.first, partition.last + 1):
                 rows, _ = fetcher.page(scan, page)
                 yield from rows
