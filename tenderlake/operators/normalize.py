@@ -217,7 +217,18 @@ def normalize(df: DataFrame, text_col: str = "raw_json", raw_text: tuple[str, ..
     rejecting field named in ``raw_text`` it also keeps ``raw_<field>``: the
     raw value when it is JSON text, unchanged. Helper columns are dropped.
     """
-    out = clean_fields(parse_records(df, text_col))
+    return _judge(parse_records(df, text_col), raw_text)
+
+
+def normalize_parsed(df: DataFrame, record_col: str, is_object_col: str) -> DataFrame:
+    """``normalize`` for records already parsed to variants (``record_col``)
+    with their object test (``is_object_col``); the two columns are consumed."""
+    parsed = df.withColumnRenamed(record_col, PARSED).withColumnRenamed(is_object_col, IS_OBJECT)
+    return _judge(parsed, ())
+
+
+def _judge(parsed: DataFrame, raw_text: tuple[str, ...]) -> DataFrame:
+    out = clean_fields(parsed)
     out = out.withColumn(ERRORS, errors_expr()).withColumn(VALID, F.size(F.col(ERRORS)) == 0)
     out = out.withColumns({
         raw_text_col(n): F.when(V.variant_kind(F.col(raw_col(n))) == V.STRING, F.col(raw_col(n)).cast("string"))

@@ -187,22 +187,30 @@ def counted_responses(latest: DataFrame, walk: DataFrame, include_incomplete: bo
     return latest.join(ok, "scan_id").filter(F.col("page") <= F.col("last_page")).drop("last_page")
 
 
-def counted_records(latest: DataFrame) -> DataFrame:
+def counted_records(latest: DataFrame, keep_parsed: bool = False) -> DataFrame:
     """Every record of the counted pages of scans that neither fail nor stay
-    incomplete, from the final responses of each page."""
+    incomplete, from the final responses of each page (see ``explode_items``
+    for ``keep_parsed``)."""
     walk = truncate(decode_pages(latest))
-    return explode_items(decode_pages(counted_responses(latest, walk)))
+    return explode_items(decode_pages(counted_responses(latest, walk)), keep_parsed)
 
 
-def explode_items(pages: DataFrame) -> DataFrame:
+def explode_items(pages: DataFrame, keep_parsed: bool = False) -> DataFrame:
     """One row per record of the given pages: ``scan_id, page, pos`` (0-based)
-    and ``record_json``, the record's compact JSON text."""
+    and ``record_json``, the record's compact JSON text. With
+    ``keep_parsed`` the already parsed record is kept too (``record``, and
+    ``record_is_object``), so normalizing it needs no second parse."""
     # The outer form, filtered after the generator: for the plain form Spark
     # infers a size(items) > 0 filter below it, which would inline the whole
     # decoding into that filter and parse every body again.
     exploded = pages.select("scan_id", "page", F.posexplode_outer("items").alias("pos", "_item")).filter(
         F.col("pos").isNotNull())
-    return exploded.select("scan_id", "page", F.col("pos").cast("int"), F.to_json("_item").alias("record_json"))
+    out = exploded.select("scan_id", "page", F.col("pos").cast("int"), F.to_json("_item").alias("record_json"),
+                          "_item")
+    if not keep_parsed:
+        return out.drop("_item")
+    return out.withColumnRenamed("_item", "record").withColumn(
+        "record_is_object", F.substring(F.col("record_json"), 1, 1) == "{")
 
 
 def with_error_detail(df: DataFrame, out: str = "detail") -> DataFrame:

@@ -133,9 +133,9 @@ def run_scans(spark: SparkSession, data_dir: str, location: str | None = None,
     latest = P.latest_responses(jobs_paging.read_responses(spark, data_dir)).join(
         settings.select("scan_id"), "scan_id", "left_semi")
     walks = P.truncate(P.decode_pages(latest), caps=settings)
-    records = P.explode_items(P.decode_pages(P.counted_responses(latest, walks)))
+    records = P.explode_items(P.decode_pages(P.counted_responses(latest, walks)), keep_parsed=True)
     judged = materialize(N.dedupe_by_keys(
-        N.normalize(records, text_col="record_json").select(
+        N.normalize_parsed(records, "record", "record_is_object").select(
             *S.FIELD_NAMES, *jobs_paging.RECORD_KEY, "record_json", N.ERRORS, N.VALID),
         jobs_paging.RECORD_KEY,
     ), "scan_run")

@@ -41,8 +41,10 @@ def exploded_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalized_response_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record of counted pages, judged and normalized."""
-    return N.normalize(exploded_records(spark, data_dir), text_col="record_json")
+    """Every record of counted pages, judged and normalized from the record
+    as parsed out of its page (no second parse)."""
+    records = P.counted_records(P.latest_responses(read_responses(spark, data_dir)), keep_parsed=True)
+    return N.normalize_parsed(records, "record", "record_is_object")
 
 
 # --- settings ----------------------------------------------------------------------------------

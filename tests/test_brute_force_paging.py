@@ -101,3 +101,15 @@ def test_pages_and_walks_match(spark, folder):
         body = B.parse(latest[(scan, page)]["body"])
         items = body if isinstance(body, list) else body["data"]
         assert json.loads(text, parse_float=Decimal) == items[pos]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_records_normalize_alike_from_parsed_pages_and_from_text(spark, folder):
+    from tenderlake import schema as S
+    from tenderlake.operators import normalize as N
+
+    data_dir = f"{data_root()}/{folder}"
+    cols = ["scan_id", "page", "pos", *S.FIELD_NAMES, "errors"]
+    from_parsed = paging.normalized_response_records(spark, data_dir).select(*cols)
+    from_text = N.normalize(paging.explode_records(spark, data_dir), text_col="record_json").select(*cols)
+    assert sorted(map(tuple, from_parsed.collect()), key=str) == sorted(map(tuple, from_text.collect()), key=str)

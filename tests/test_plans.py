@@ -39,6 +39,8 @@ def test_one_parse_per_record_and_no_python(spark):
     # twice; describing a failed page parses its body once more, error pages only
     assert parses(plan_of(paging.explode_records(spark, DATA))) == 2
     assert parses(plan_of(paging.page_error_report(spark, DATA))) == 2
+    # normalizing the records of pages starts from the records parsed out of the pages
+    assert parses(plan_of(paging.cross_scan_duplicate_records(spark, DATA))) == 2
 
 
 def test_store_reports_read_only_needed_columns(spark):
