@@ -78,7 +78,7 @@ def _power_table(base: np.uint64, size: int) -> np.ndarray:
     """base ** 0, 1, 2, ... modulo 2 ** 64; kept, and made anew only to grow."""
     table = _powers.get(int(base))
     if table is None or len(table) < size:
-        table = np.full(max(size, BLOCK_BYTES + 1), base, dtype=np.uint64)
+        table = np.full(max(size, 1_100_000), base, dtype=np.uint64)
         table[0] = 1
         np.multiply.accumulate(table, out=table)
         _powers[int(base)] = table
@@ -102,8 +102,16 @@ def _range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> n
 
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word's bytes."""
-    return mix(_range_hashes(_BYTE_VALUES[data], starts, ends) + (ends - starts).astype(np.uint64))
+    """A 64-bit hash of each word's bytes; a megabyte or one word at a time."""
+    hashes = np.empty(len(starts), dtype=np.uint64)
+    low = 0
+    while low < len(starts):
+        high = max(low + 1, int(np.searchsorted(starts, starts[low] + 1_000_000)))
+        first = starts[low]
+        values = _BYTE_VALUES[data[first : ends[high - 1]]]
+        hashes[low:high] = _range_hashes(values, starts[low:high] - first, ends[low:high] - first)
+        low = high
+    return mix(hashes + (ends - starts).astype(np.uint64))
 
 
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
