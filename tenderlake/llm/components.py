@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderlake.session import materialize
+from tenderlake.llm.staging import staged
 
 
 def connected_components(links: DataFrame, job: str = "components") -> DataFrame:
@@ -22,7 +22,7 @@ def connected_components(links: DataFrame, job: str = "components") -> DataFrame
     node with very many links needs no more memory than one with few, and the
     number of rounds grows with the logarithm of the longest chain.
     """
-    edges = materialize(_downward(links.select(F.col("a").cast("long"), F.col("b").cast("long"))), job)
+    edges = staged(_downward(links.select(F.col("a").cast("long"), F.col("b").cast("long"))), job)
     state = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -30,7 +30,7 @@ def connected_components(links: DataFrame, job: str = "components") -> DataFrame
         edges = _downward(both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")))
         low = edges.groupBy("a").agg(F.min("b").alias("low"))
         near = edges.join(low, "a")
-        edges = materialize(_downward(near.select(F.col("b").alias("a"), F.col("low").alias("b"))
+        edges = staged(_downward(near.select(F.col("b").alias("a"), F.col("low").alias("b"))
                                       .unionByName(low.select("a", F.col("low").alias("b")))), job)
         seen = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if seen == state:

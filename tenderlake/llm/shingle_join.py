@@ -17,14 +17,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenderlake.llm.components import connected_components
+from tenderlake.llm.staging import staged
 from tenderlake.llm.text_blocks import LOWER, mix, text_blocks, window_hashes, word_hashes
-from tenderlake.session import materialize
 from tenderlake.sources.tables import read_table
 
 #: The frequency table has 2 ** 20 counters of 4 bytes, whatever the input's size.
 COUNTER_BITS = 20
 _SHIFT = np.uint64(64 - COUNTER_BITS)
 _COUNTER_TOP = 2**32 - 1
+#: Rows without an id get keys from here on, made from their text.
+NAMELESS = 2**62
 
 
 def _shingles(texts: pa.Array, width: int):
@@ -93,7 +95,7 @@ def _sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
             [pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.ListArray.from_arrays(pa.array(ends), pa.array(values))],
             names=["n_shingles", "set_id", "listed"])
 
-    return docs.select("doc_id", describe("text").alias("s")).select("doc_id", "s.*")
+    return docs.select("doc_id", "key", describe("text").alias("s")).select("doc_id", "key", "s.*")
 
 
 def _can_reach(percent: int, n: str, at: str, other_n: str, other_at: str) -> Column:
@@ -103,32 +105,21 @@ def _can_reach(percent: int, n: str, at: str, other_n: str, other_at: str) -> Co
                   f" >= {percent} * ({n} + {other_n})")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` of set ids whose sets reach the threshold."""
-    left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("left"))
-    right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("right"))
-    shared = F.size(F.array_intersect("left", "right"))
-    return (pairs.join(left, "a").join(right, "b")
-            .where((100 + percent) * shared >= percent * (F.size("left") + F.size("right")))
-            .select("a", "b"))
+def _linked(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` of document keys whose whole sets reach the threshold."""
 
+    @F.arrow_udf("boolean")
+    def similar(left: pa.Array, right: pa.Array) -> pa.Array:
+        found = []
+        for x, y in zip(_shingles(left, width), _shingles(right, width)):
+            x, y = np.unique(x), np.unique(y)
+            shared = len(np.intersect1d(x, y, assume_unique=True))
+            found.append((100 + percent) * shared >= percent * (len(x) + len(y)))
+        return pa.array(found, pa.bool_())
 
-def _full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """The whole shingle sets of some set ids, made again from one document of each."""
-
-    @F.arrow_udf("struct<set_id: bigint, shingles: array<bigint>>")
-    def shingle(texts: pa.Array) -> pa.Array:
-        sets = [np.unique(hashes) for hashes in _shingles(texts, width)]
-        ids = [int(mix(mix(x).sum(keepdims=True) + np.uint64(len(x)))[0].astype(np.int64)) for x in sets]
-        ends = np.concatenate([[0], np.cumsum([len(x) for x in sets])]).astype(np.int32)
-        values = np.concatenate(sets).view(np.int64) if sets else np.zeros(0, np.int64)
-        return pa.StructArray.from_arrays([pa.array(ids, pa.int64()), pa.ListArray.from_arrays(pa.array(ends), pa.array(values))],
-                                          names=["set_id", "shingles"])
-
-    texts = docs.select(F.col("doc_id").alias("holder"), "text")
-    found = texts.join(wanted.hint("shuffle_hash"), texts["holder"].eqNullSafe(wanted["doc_id"]))
-    return (found.select(F.col("set_id").alias("wanted_id"), shingle("text").alias("s"))
-            .where("wanted_id = s.set_id").select("s.*").dropDuplicates(["set_id"]))
+    left = docs.select(F.col("key").alias("a"), F.col("text").alias("left"))
+    right = docs.select(F.col("key").alias("b"), F.col("text").alias("right"))
+    return pairs.join(left, "a").join(right, "b").where(similar("left", "right")).select("a", "b")
 
 
 def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -142,53 +133,52 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
     Returns one row per input row: ``doc_id``, ``n_shingles`` (size of the set)
     and ``component_id``, the smallest id that links lead to, itself included.
     Null and blank texts have an empty set and stand alone. Repeated rows are
-    copies and share a group; rows with a null id join groups but name none (a
-    group of only such rows has a null name). Other columns of ``docs`` are not
-    read. Shingles are compared by 64-bit hashes.
+    copies, and rows that share an id count as one document when links are
+    followed. Rows with a null id join groups but name none (a group of only such
+    rows has a null name). Ids must be below 2 ** 62. Other columns of ``docs``
+    are not read. Shingles are compared by 64-bit hashes.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    members = materialize(_sets(docs, width, percent), "shingle_sets")
+    nameless = F.xxhash64("text").bitwiseAND(F.lit(NAMELESS - 1)).bitwiseOR(F.lit(NAMELESS))
+    docs = docs.select("doc_id", "text", F.coalesce("doc_id", nameless).alias("key"))
+    members = staged(_sets(docs, width, percent), "shingle_sets")
     sets = members.where("n_shingles > 0").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("listed").alias("listed"))
+        F.min("key").alias("key"), F.first("n_shingles").alias("n"), F.first("listed").alias("listed"))
 
     # Index lists of two or more sets; each entry also knows the one after it in
     # an order that differs from list to list, so that sets which share many
     # lists meet many partners.
-    entries = sets.select("set_id", "doc_id", "n", F.posexplode("listed").alias("at", "shingle"))
-    ring = Window.partitionBy("shingle").orderBy(F.xxhash64("shingle", "set_id"))
-    follows = F.struct("set_id", "n", "at")
-    lists = materialize(
-        entries.withColumn("next", F.lead(follows).over(ring)).withColumn("first", F.lag("set_id").over(ring).isNull())
+    entries = sets.select(F.posexplode("listed").alias("at", "shingle"), "key", "n")
+    ring = Window.partitionBy("shingle").orderBy(F.xxhash64("shingle", "key"))
+    follows = F.struct("key", "n", "at")
+    lists = staged(
+        entries.withColumn("next", F.lead(follows).over(ring)).withColumn("first", F.lag("key").over(ring).isNull())
         .where("next is not null or not first").drop("first"), "shingle_lists")
-
-    near = (lists.where("next is not null").where(_can_reach(percent, "n", "at", "next.n", "next.at"))
-            .select(F.least("set_id", "next.set_id").alias("a"), F.greatest("set_id", "next.set_id").alias("b")).distinct())
-    full = materialize(_full_sets(docs, lists.select("set_id", "doc_id").distinct(), width), "shingle_full_sets")
-    tried = materialize(near, "shingle_pairs")
-    links = materialize(_linked(tried, full, percent), "shingle_links")
+    tried = staged(
+        lists.where("next is not null").where(_can_reach(percent, "n", "at", "next.n", "next.at"))
+        .select(F.least("key", "next.key").alias("a"), F.greatest("key", "next.key").alias("b")).distinct(), "shingle_pairs")
+    texts = docs.select("key", "text")
+    links = staged(_linked(tried, texts, width, percent), "shingle_links")
 
     # What is left: in each list, sets outside its largest group against the rest.
     groups = connected_components(links)
-    placed = lists.drop("next").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
-        "group", F.coalesce("component", "set_id"))
+    placed = lists.drop("next").join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn(
+        "group", F.coalesce("component", "key"))
     largest = (placed.groupBy("shingle", "group").count().groupBy("shingle")
                .agg(F.max_by("group", F.struct("count", "group")).alias("largest"), F.count("*").alias("n_groups"))
                .where("n_groups > 1"))
-    open_lists = materialize(placed.join(largest, "shingle").select("shingle", "set_id", "n", "at", "group", "largest"), "shingle_open")
-    outside = open_lists.where("group <> largest").select(
-        "shingle", F.struct("set_id", "n", "at", "group").alias("o"))
-    rest = (open_lists.join(outside, "shingle").where("group <> o.group")
-            .where(_can_reach(percent, "n", "at", "o.n", "o.at"))
-            .select(F.least("set_id", "o.set_id").alias("a"), F.greatest("set_id", "o.set_id").alias("b")).distinct()
-            .join(tried, ["a", "b"], "left_anti"))
-    links = links.unionByName(_linked(rest, full, percent))
-
-    groups = connected_components(links).withColumnRenamed("node", "set_id")
-    named = members.select("doc_id", "n_shingles", "set_id").join(groups, "set_id", "left").withColumn(
-        "group", F.coalesce("component", "set_id"))
-    names = named.where("n_shingles > 0").groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    return named.join(names, "group", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+    open_lists = staged(placed.join(largest, "shingle").select("shingle", "key", "n", "at", "group", "largest"), "shingle_open")
+    outside = open_lists.where("group <> largest").select("shingle", F.struct("key", "n", "at", "group").alias("o"))
+    rest = staged(
+        open_lists.join(outside, "shingle").where("group <> o.group").where(_can_reach(percent, "n", "at", "o.n", "o.at"))
+        .select(F.least("key", "o.key").alias("a"), F.greatest("key", "o.key").alias("b")).distinct()
+        .join(tried, ["a", "b"], "left_anti"), "shingle_rest")
+    groups = connected_components(links.unionByName(_linked(rest, texts, width, percent)))
+
+    keys = members.where("n_shingles > 0").groupBy("set_id").agg(F.min("key").alias("node"))
+    name = F.coalesce("component", "node", "doc_id")
+    return (members.select("doc_id", "n_shingles", "set_id").join(keys, "set_id", "left").join(groups, "node", "left")
+            .select("doc_id", "n_shingles", F.when(name < NAMELESS, name).alias("component_id")))
 
 
 def document_similarity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
