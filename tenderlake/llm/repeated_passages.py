@@ -22,7 +22,7 @@ from tenderlake.llm.text_blocks import TextBlock, mix, text_blocks, window_hashe
 from tenderlake.sources.tables import read_table
 
 #: Words in the runs whose hashes serve as anchors, at most.
-ANCHOR_WORDS = 8
+ANCHOR_WORDS = 6
 BLOCK_BYTES = 8_000_000
 _SPREAD = np.uint64(0xD6E8FEB86659FD93)
 _LAST_ID = 2**63 - 1
@@ -94,7 +94,8 @@ def _anchor_udf(width: int):
             repeated.append(known)
             keys.append(key)
         values = pa.StructArray.from_arrays(
-            [pa.array(_joined(keys, np.uint64).view(np.int64)), pa.array(_joined(anchors, np.uint64).view(np.int64)),
+            [pa.array(key := _joined(keys, np.uint64).view(np.int64)),
+             pa.array(anchor := _joined(anchors, np.uint64).view(np.int64), mask=anchor == key),
              pa.array(_joined(repeated, bool))], names=["key", "anchor", "repeated"])
         return _lists(rows, len(texts), values)
 
@@ -169,7 +170,9 @@ def _window_udf(width: int):
 def _cut_udf():
     @F.arrow_udf("struct<text: string, n_words: bigint, n_removed: bigint>")
     def cut(texts: pa.Array, cuts: pa.Array) -> pa.Array:
-        """Texts without the words in ``cuts``, lists of word intervals that may overlap."""
+        """Texts without the words in ``cuts``: lists of intervals that may overlap,
+        each with its first word in the upper 32 bits and the one after its last in
+        the lower."""
         kept, n_words, n_removed = [], [], []
         for block in text_blocks(texts):
             starts, _, before = block.words()
@@ -185,13 +188,13 @@ def _cut_udf():
                     continue
                 pieces, done, removed = [], 0, 0
                 position = begin
-                for interval in sorted(intervals, key=lambda x: x["start"]):
-                    start = max(interval["start"], done)
-                    if interval["until"] > start:
+                for interval in sorted(intervals):
+                    start, until = max(interval >> 32, done), interval & 0xFFFFFFFF
+                    if until > start:
                         pieces.append(data[position : int(starts[low + start])])
-                        position = int(starts[low + interval["until"]]) if low + interval["until"] < high else end
-                        removed += interval["until"] - start
-                        done = interval["until"]
+                        position = int(starts[low + until]) if low + until < high else end
+                        removed += until - start
+                        done = until
                 kept.append(b"".join(pieces) + data[position:end])
                 n_removed.append(removed)
         return pa.StructArray.from_arrays(
@@ -219,27 +222,31 @@ def cut_repeated_passages(docs: DataFrame, width: int = 20, id_col: str = "doc_i
     names = docs.columns
     rows = docs.toDF(*[f"c{i}" for i in range(len(names))])
     doc_id, text = f"c{names.index(id_col)}", f"c{names.index(text_col)}"
-    rows = rows.withColumn("id", F.coalesce(F.col(doc_id).cast("long"), F.lit(_LAST_ID)))
-    tag = F.coalesce(F.crc32(F.col(text).cast("binary")), F.lit(0))
+    doc_id, text = F.col(doc_id), F.col(text)
 
-    found = rows.select("id", tag.alias("tag"), F.explode(_anchor_udf(width)(F.col(text))).alias("a")).select("id", "tag", "a.*")
+    # Both joins use the same exchange of the texts, by id and checksum.
+    document = [F.coalesce(doc_id.cast("long"), F.lit(_LAST_ID)), F.coalesce(F.crc32(text.cast("binary")), F.lit(0))]
+    of_document = (document[0] == F.col("id")) & (document[1] == F.col("tag"))
+
+    found = rows.select(document[0].alias("id"), document[1].alias("tag"), F.explode(_anchor_udf(width)(text)).alias("a")).select(
+        "id", "tag", "a.*")
     repeated = (found.withColumn("times", F.count("*").over(Window.partitionBy("key")))
-                .where("repeated or times > 1").groupBy("id", "tag").agg(F.collect_list("anchor").alias("anchors")))
+                .where("repeated or times > 1")
+                .groupBy("id", "tag").agg(F.collect_list(F.coalesce("anchor", "key")).alias("anchors")))
 
-    windows = (rows.join(repeated.hint("shuffle_hash"), "id").where(tag == F.col("tag"))
-               .select("id", "tag", F.explode(_window_udf(width)("id", "tag", F.col(text), "anchors")).alias("w"))
+    windows = (rows.join(repeated.hint("shuffle_hash"), of_document)
+               .select("id", "tag", F.explode(_window_udf(width)("id", "tag", text, "anchors")).alias("w"))
                .select("id", "tag", "w.*"))
     spread = windows.repartition("key").select("id", "tag", "key", "start", "until", F.posexplode_outer("hashes").alias("nth", "hash"))
     place = F.struct("id", "tag", (F.col("start") + F.coalesce("nth", F.lit(0))).alias("start"))
+    interval = F.shiftleft(F.col("place.start").cast("long"), 32) + F.coalesce("until", F.col("place.start") + width)
     cuts = (spread.select("key", "hash", "until", place.alias("place"))
             .withColumn("earliest", F.min("place").over(Window.partitionBy("key", "hash")))
             .where("until is not null or place > earliest")
-            .groupBy("place.id", "place.tag")
-            .agg(F.collect_list(F.struct("place.start", F.coalesce("until", F.col("place.start") + width).alias("until"))).alias("cuts")))
+            .select("place.id", "place.tag", interval.alias("interval"))
+            .groupBy("id", "tag").agg(F.collect_list("interval").alias("cuts")))
 
-    cuts = cuts.groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("tag", "cuts"))).alias("by_tag"))
-    done = (rows.join(cuts.hint("shuffle_hash"), "id", "left")
-            .withColumn("done", _cut_udf()(F.col(text), F.col("by_tag")[tag])))
+    done = rows.join(cuts.hint("shuffle_hash"), of_document, "left").withColumn("done", _cut_udf()(text, F.col("cuts")))
     kept = [F.col("done.text").alias(n) if n == text_col else F.col(f"c{i}").alias(n)
             for i, n in enumerate(names) if n not in ("n_words", "n_removed")]
     return done.select(*kept, "done.n_words", "done.n_removed")
