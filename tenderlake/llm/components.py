@@ -22,17 +22,17 @@ def connected_components(links: DataFrame, job: str = "components") -> DataFrame
     node with very many links needs no more memory than one with few, and the
     number of rounds grows with the logarithm of the longest chain.
     """
-    edges = staged(_downward(links.select(F.col("a").cast("long"), F.col("b").cast("long"))), job)
-    state = None
-    while True:
+    edges = staged(_downward(links.select(F.col("a").cast("long"), F.col("b").cast("long"))).distinct(), job)
+    state = _state(edges)
+    while state[0]:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         low = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
         edges = _downward(both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")))
         low = edges.groupBy("a").agg(F.min("b").alias("low"))
         near = edges.join(low, "a")
         edges = staged(_downward(near.select(F.col("b").alias("a"), F.col("low").alias("b"))
-                                      .unionByName(low.select("a", F.col("low").alias("b")))), job)
-        seen = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+                                      .unionByName(low.select("a", F.col("low").alias("b")))).distinct(), job)
+        seen = _state(edges)
         if seen == state:
             break
         state = seen
@@ -42,6 +42,10 @@ def connected_components(links: DataFrame, job: str = "components") -> DataFrame
 
 
 def _downward(links: DataFrame) -> DataFrame:
-    """Distinct links that lead from the larger node ``a`` to the smaller ``b``."""
-    return (links.where("a <> b")
-            .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    """The links between different nodes, from the larger ``a`` to the smaller ``b``."""
+    return links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+
+
+def _state(edges: DataFrame) -> tuple:
+    """Number and checksum of the links; both stay when a round changes nothing."""
+    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())

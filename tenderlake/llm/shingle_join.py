@@ -25,6 +25,8 @@ from tenderlake.sources.tables import read_table
 COUNTER_BITS = 20
 _SHIFT = np.uint64(64 - COUNTER_BITS)
 _COUNTER_TOP = 2**32 - 1
+#: Bits, in 64-bit parts, of the parity sketch that bounds how much sets differ.
+PARITY_PARTS = 8
 #: Rows without an id get keys from here on, made from their text.
 NAMELESS = 2**62
 
@@ -79,21 +81,23 @@ def _sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
     that several shingles share cost time, never a result."""
     counts = docs.sparkSession.sparkContext.broadcast(_shingle_counts(docs, width))
 
-    @F.arrow_udf("struct<n_shingles: bigint, set_id: bigint, listed: array<bigint>>")
+    @F.arrow_udf("struct<n_shingles: bigint, set_id: bigint, listed: array<bigint>, parity: array<bigint>>")
     def describe(texts: pa.Array) -> pa.Array:
-        rarity, sizes, ids, listed = counts.value, [], [], []
+        rarity, sizes, ids, listed, parity = counts.value, [], [], [], []
         for hashes in _shingles(texts, width):
             hashes = np.unique(hashes)
             order = np.argsort(rarity[(hashes >> _SHIFT).astype(np.int64)], kind="stable")
             needed = -(-percent * len(hashes) // 100)
             sizes.append(len(hashes))
+            odd = np.bincount((hashes % np.uint64(64 * PARITY_PARTS)).astype(np.int64), minlength=64 * PARITY_PARTS) & 1
+            parity.append(np.packbits(odd.astype(bool)).view(np.int64))
             ids.append(int(mix(mix(hashes).sum(keepdims=True) + np.uint64(len(hashes)))[0].astype(np.int64)))
             listed.append(hashes[order[: len(hashes) - needed + 1]] if len(hashes) else hashes)
         ends = np.concatenate([[0], np.cumsum([len(x) for x in listed])]).astype(np.int32)
         values = np.concatenate(listed).view(np.int64) if listed else np.zeros(0, np.int64)
         return pa.StructArray.from_arrays(
-            [pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.ListArray.from_arrays(pa.array(ends), pa.array(values))],
-            names=["n_shingles", "set_id", "listed"])
+            [pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.ListArray.from_arrays(pa.array(ends), pa.array(values)),
+             pa.array(parity, pa.list_(pa.int64()))], names=["n_shingles", "set_id", "listed", "parity"])
 
     return docs.select("doc_id", "key", describe("text").alias("s")).select("doc_id", "key", "s.*")
 
@@ -105,6 +109,14 @@ def _can_reach(percent: int, n: str, at: str, other_n: str, other_at: str) -> Co
                   f" >= {percent} * ({n} + {other_n})")
 
 
+def _may_reach(percent: int, left: str, right: str) -> Column:
+    """Whether two sets' parity sketches differ in few enough bits. A bit tells if
+    an odd number of shingles fall on it, so sets that differ in k shingles differ
+    in at most k bits."""
+    bits = " + ".join(f"bit_count({left}.parity[{i}] ^ {right}.parity[{i}])" for i in range(PARITY_PARTS))
+    return F.expr(f"(100 + {percent}) * ({bits}) <= (100 - {percent}) * ({left}.n + {right}.n)")
+
+
 def _linked(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` of document keys whose whole sets reach the threshold."""
 
@@ -167,17 +179,27 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
     largest = (placed.groupBy("shingle", "group").count().groupBy("shingle")
                .agg(F.max_by("group", F.struct("count", "group")).alias("largest"), F.count("*").alias("n_groups"))
                .where("n_groups > 1"))
-    open_lists = staged(placed.join(largest, "shingle").select("shingle", "key", "n", "at", "group", "largest"), "shingle_open")
-    outside = open_lists.where("group <> largest").select("shingle", F.struct("key", "n", "at", "group").alias("o"))
+    sketches = members.where("n_shingles > 0").select("set_id", "key", "parity").groupBy("set_id").agg(
+        F.min("key").alias("key"), F.first("parity").alias("parity")).drop("set_id")
+    open_lists = staged(placed.join(largest, "shingle").join(sketches, "key").select(
+        "shingle", "largest", F.struct("key", "n", "at", "group", "parity").alias("x")), "shingle_open")
+    outside = open_lists.where("x.group <> largest").select("shingle", F.col("x").alias("y"))
     rest = staged(
-        open_lists.join(outside, "shingle").where("group <> o.group").where(_can_reach(percent, "n", "at", "o.n", "o.at"))
-        .select(F.least("key", "o.key").alias("a"), F.greatest("key", "o.key").alias("b")).distinct()
+        open_lists.join(outside, "shingle").where("x.group <> y.group")
+        .where(_can_reach(percent, "x.n", "x.at", "y.n", "y.at")).where(_may_reach(percent, "x", "y"))
+        .select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct()
         .join(tried, ["a", "b"], "left_anti"), "shingle_rest")
-    groups = connected_components(links.unionByName(_linked(rest, texts, width, percent)))
+    # Further links join whole groups.
+    late = _linked(rest, texts, width, percent)
+    for end in ("a", "b"):
+        of_end = groups.select(F.col("node").alias(end), F.col("component").alias("group"))
+        late = late.join(of_end, end, "left").withColumn(end, F.coalesce("group", end)).drop("group")
+    merged = connected_components(late).select(F.col("node").alias("group"), F.col("component").alias("merged"))
 
     keys = members.where("n_shingles > 0").groupBy("set_id").agg(F.min("key").alias("node"))
-    name = F.coalesce("component", "node", "doc_id")
+    name = F.coalesce("merged", "group", "doc_id")
     return (members.select("doc_id", "n_shingles", "set_id").join(keys, "set_id", "left").join(groups, "node", "left")
+            .withColumn("group", F.coalesce("component", "node")).join(merged, "group", "left")
             .select("doc_id", "n_shingles", F.when(name < NAMELESS, name).alias("component_id")))
 
 
