@@ -134,25 +134,16 @@ def _linked(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Data
     return pairs.join(left, "a").join(right, "b").where(similar("left", "right")).select("a", "b")
 
 
-def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Groups of documents joined by links of similar word shingles.
+def _key(doc_id: Column, text: Column) -> Column:
+    """A document's id, or a key from NAMELESS on, made from its text, if it has none."""
+    nameless = F.xxhash64(text).bitwiseAND(F.lit(NAMELESS - 1)).bitwiseOR(F.lit(NAMELESS))
+    return F.coalesce(doc_id.cast("long"), nameless)
 
-    Words are runs of bytes other than white space, with A-Z in lower case; a
-    document's set holds its distinct shingles of ``width`` words, or its whole
-    word sequence when it has fewer words. Two documents link when their sets'
-    Jaccard similarity is at least ``percent`` hundredths.
 
-    Returns one row per input row: ``doc_id``, ``n_shingles`` (size of the set)
-    and ``component_id``, the smallest id that links lead to, itself included.
-    Null and blank texts have an empty set and stand alone. Repeated rows are
-    copies, and rows that share an id count as one document when links are
-    followed. Rows with a null id join groups but name none (a group of only such
-    rows has a null name). Ids must be below 2 ** 62. Other columns of ``docs``
-    are not read. Shingles are compared by 64-bit hashes.
-    """
-    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    nameless = F.xxhash64("text").bitwiseAND(F.lit(NAMELESS - 1)).bitwiseOR(F.lit(NAMELESS))
-    docs = docs.select("doc_id", "text", F.coalesce("doc_id", nameless).alias("key"))
+def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """``doc_id``, ``key``, ``n_shingles`` and the smallest key of the document's
+    group as ``name``, for every row of ``docs`` (``doc_id``, ``text``)."""
+    docs = docs.select("doc_id", "text", _key(F.col("doc_id"), F.col("text")).alias("key"))
     members = staged(_sets(docs, width, percent), "shingle_sets")
     sets = members.where("n_shingles > 0").groupBy("set_id").agg(
         F.min("key").alias("key"), F.first("n_shingles").alias("n"), F.first("listed").alias("listed"))
@@ -197,10 +188,44 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: s
     merged = connected_components(late).select(F.col("node").alias("group"), F.col("component").alias("merged"))
 
     keys = members.where("n_shingles > 0").groupBy("set_id").agg(F.min("key").alias("node"))
-    name = F.coalesce("merged", "group", "doc_id")
-    return (members.select("doc_id", "n_shingles", "set_id").join(keys, "set_id", "left").join(groups, "node", "left")
+    return (members.select("doc_id", "key", "n_shingles", "set_id").join(keys, "set_id", "left").join(groups, "node", "left")
             .withColumn("group", F.coalesce("component", "node")).join(merged, "group", "left")
-            .select("doc_id", "n_shingles", F.when(name < NAMELESS, name).alias("component_id")))
+            .select("doc_id", "key", "n_shingles", F.coalesce("merged", "group", "key").alias("name")))
+
+
+def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Groups of documents joined by links of similar word shingles.
+
+    Words are runs of bytes other than white space, with A-Z in lower case; a
+    document's set holds its distinct shingles of ``width`` words, or its whole
+    word sequence when it has fewer words. Two documents link when their sets'
+    Jaccard similarity is at least ``percent`` hundredths.
+
+    Returns one row per input row: ``doc_id``, ``n_shingles`` (size of the set)
+    and ``component_id``, the smallest id that links lead to, itself included.
+    Null and blank texts have an empty set and stand alone. Repeated rows are
+    copies, and rows that share an id count as one document when links are
+    followed. Rows with a null id join groups but name none (a group of only such
+    rows has a null name). Ids must be below 2 ** 62. Other columns of ``docs``
+    are not read. Shingles are compared by 64-bit hashes.
+    """
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    return _grouped(rows, width, percent).select(
+        "doc_id", "n_shingles", F.when(F.col("name") < NAMELESS, F.col("name")).alias("component_id"))
+
+
+def one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents without those that ``jaccard_groups`` links to one with a
+    smaller id. Of rows that repeat an id, or that have neither id nor other text,
+    one stays. All columns are kept."""
+    names = docs.columns
+    rows = docs.toDF(*[f"c{i}" for i in range(len(names))])
+    doc_id, text = (F.col(f"c{names.index(name)}") for name in (id_col, text_col))
+    groups = _grouped(rows.select(doc_id.cast("long").alias("doc_id"), text.alias("text")), width, percent)
+    chosen = groups.where("key = name").select("key").distinct()
+    nth = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    return (rows.withColumn("key", _key(doc_id, text)).join(chosen, "key").withColumn("nth", nth).where("nth = 1")
+            .select(*[F.col(f"c{i}").alias(name) for i, name in enumerate(names)]))
 
 
 def document_similarity_groups(spark: SparkSession, data_dir: str) -> DataFrame:

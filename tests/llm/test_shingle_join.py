@@ -4,7 +4,7 @@ import re
 import pytest
 
 from tenderlake.llm.components import connected_components
-from tenderlake.llm.shingle_join import jaccard_groups
+from tenderlake.llm.shingle_join import jaccard_groups, one_of_each_group
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, group string, component long, n long"
@@ -61,6 +61,16 @@ def test_groups_equal_comparing_every_pair(spark, width, percent):
     assert sorted(found, key=str) == expected(rows, width, percent)
 
 
+def test_one_row_of_each_group_stays_with_its_columns(spark):
+    text = " ".join(f"w{i}" for i in range(100))
+    rows = [(3, text, "c"), (2, text + " more", "b"), (9, "other words entirely", "i"), (9, "other words entirely", "i"),
+            (None, text, "n"), (None, "nothing like it here", "o"), (None, None, None), (7, None, "e"), (8, "", "f")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, key string").repartition(3)
+    kept = one_of_each_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted({rows[i] for i in (1, 2, 5, 6, 7, 8)}, key=str)
+
+
 def test_empty_table(spark):
     assert jaccard_groups(spark.createDataFrame([], SCHEMA)).count() == 0
 
