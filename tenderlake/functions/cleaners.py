@@ -173,7 +173,7 @@ def clean_integer(r: RawValue) -> Column:
     as_dbl = F.try_variant_get(r.raw, "$", "double")
     value = (
         F.when(r.kind == V.INTEGER, F.try_variant_get(r.raw, "$", "bigint"))
-        .when((r.kind == V.DECIMAL) & (as_dec == F.floor(as_dec)), as_dec.try_cast("bigint"))
+        .when((r.kind == V.DECIMAL) & r.text.rlike(r"^-?[0-9]+(\.0*)?$"), as_dec.try_cast("bigint"))
         .when((r.kind == V.DOUBLE) & (as_dbl == F.floor(as_dbl)), as_dbl.try_cast("bigint"))
         .when(r.kind == V.BOOLEAN, F.when(r.text == "true", F.lit(1)).otherwise(F.lit(0)).cast("bigint"))
         .when((r.kind == V.STRING) & r.prep("stripped").rlike(INTEGER_TEXT), r.prep("stripped").try_cast("bigint"))

@@ -20,8 +20,6 @@ WHITE_SPACE = (
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
-# JSON insignificant white space (RFC 8259).
-_JSON_WS = " \t\n\r"
 
 
 def strip(col: Column) -> Column:
@@ -35,11 +33,6 @@ def blank_to_null(col: Column) -> Column:
     return F.nullif(strip(col), F.lit(""))
 
 
-def json_trim(col: Column) -> Column:
-    """Trim JSON white space only (space, tab, newline, carriage return)."""
-    return F.btrim(col, F.lit(_JSON_WS))
-
-
 # Accented Latin letters and their base letters, position by position, for
 # folding free-text names (covers Portuguese and the other Latin-1 letters).
 _ACCENTED = "ÁÀÂÃÄÅáàâãäåÉÈÊËéèêëÍÌÎÏíìîïÓÒÔÕÖóòôõöÚÙÛÜúùûüÇçÑñÝýÿ"
@@ -47,9 +40,10 @@ _UNACCENTED = "AAAAAAaaaaaaEEEEeeeeIIIIiiiiOOOOOoooooUUUUuuuuCcNnYyy"
 
 
 def fold_name(col: Column) -> Column:
-    """Fold a free-text name for matching: accents removed, lower case,
+    """Fold a free-text name for matching: accents removed (as single letters or
+    as combining marks), lower case,
     hyphens as spaces, white space runs collapsed to one space, trimmed."""
-    unaccented = F.translate(col, _ACCENTED, _UNACCENTED)
+    unaccented = F.regexp_replace(F.translate(col, _ACCENTED, _UNACCENTED), r"\p{Mn}+", "")
     lowered = F.lower(unaccented)
     spaced = F.regexp_replace(lowered, "-", " ")
     collapsed = F.regexp_replace(spaced, r"(?U)\s+", " ")

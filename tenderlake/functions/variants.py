@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlake.functions.strings import json_trim
-
 # Kinds of JSON values, as reported by ``variant_kind``: the leading word of
 # the value's type name, lower-cased.
 NULL = "void"
@@ -25,7 +23,7 @@ OBJECT = "object"
 ARRAY = "array"
 NUMBER_KINDS = (INTEGER, DECIMAL, DOUBLE)
 
-_JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+_END_MARK = "end of value"
 
 
 def enable_duplicate_keys(spark: SparkSession) -> None:
@@ -39,30 +37,19 @@ def first_char(text: Column) -> Column:
     return F.substring(F.ltrim(text, F.lit(" \t\n\r")), 1, 1)
 
 
-def last_char(text: Column) -> Column:
-    """The last character that is not JSON white space."""
-    return F.substring(F.rtrim(text, F.lit(" \t\n\r")), -1, 1)
-
-
-def parse(text: Column, first: Column | None = None, last: Column | None = None) -> Column:
+def parse(text: Column) -> Column:
     """Parse JSON text to a variant; null when the text is not exactly one JSON
     value.
 
     ``try_parse_json`` stops after the first complete value, so text such as
-    ``{"a": 1} x`` would parse. A container or string must therefore also end
-    with its closing character, and a bare scalar must be exactly a number or
-    literal. ``first`` and ``last`` may be passed as precomputed columns of
-    ``first_char`` and ``last_char``.
+    ``{"a": 1} x`` would parse. The text is therefore parsed as the first element
+    of a list whose second is a mark: whatever follows the value keeps the mark
+    from being read in its place.
     """
-    first = first_char(text) if first is None else first
-    last = last_char(text) if last is None else last
-    complete = (
-        F.when(first == "{", last == "}")
-        .when(first == "[", last == "]")
-        .when(first == '"', last == '"')
-        .otherwise(json_trim(text).rlike(_JSON_NUMBER) | json_trim(text).isin("true", "false", "null"))
-    )
-    return F.when(complete, F.try_parse_json(text))
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    whole = F.transform(F.array(listed), lambda v: F.when(
+        F.try_variant_get(v, "$[1]", "string") == _END_MARK, F.try_variant_get(v, "$[0]", "variant")))
+    return F.get(whole, F.lit(0))
 
 
 def is_object_start(first: Column, parsed: Column) -> Column:

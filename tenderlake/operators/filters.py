@@ -14,7 +14,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_DATE_FORMS = (re.compile(r"^(\d{4})(\d{2})(\d{2})$"), re.compile(r"^(\d{4})-(\d{2})-(\d{2})$"))
+_DATE_FORMS = (re.compile(r"([0-9]{4})([0-9]{2})([0-9]{2})"), re.compile(r"([0-9]{4})-([0-9]{2})-([0-9]{2})"))
 
 
 def parse_date_bound(value: str | dt.date | None, run_date: dt.date) -> dt.date:
@@ -24,11 +24,10 @@ def parse_date_bound(value: str | dt.date | None, run_date: dt.date) -> dt.date:
         return value.date()
     if isinstance(value, dt.date):
         return value
-    if value is None or str(value).strip() == "":
+    if value is None or value == "":
         return run_date - dt.timedelta(days=1)
-    text = str(value).strip()
     for form in _DATE_FORMS:
-        m = form.match(text)
+        m = form.fullmatch(str(value))
         if m:
             return dt.date(int(m.group(1)), int(m.group(2)), int(m.group(3)))
     raise ValueError(f"date bound must be YYYYMMDD or YYYY-MM-DD: {value!r}")
@@ -56,10 +55,10 @@ def normalize_modality_arg(code: int | str | None) -> int | None:
         raise ValueError(f"modality code must be an integer: {code!r}")
     if isinstance(code, int):
         return code
-    text = str(code).strip()
-    if text == "":
+    if code == "":
         return None
-    if not re.fullmatch(r"[+-]?\d+", text):
+    text = str(code).strip()
+    if not re.fullmatch(r"[+-]?[0-9]+", text):
         raise ValueError(f"modality code must be an integer: {code!r}")
     return int(text)
 

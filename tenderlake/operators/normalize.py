@@ -83,9 +83,8 @@ def parse_records(df: DataFrame, text_col: str = "raw_json") -> DataFrame:
     """Add the parsed record (a variant, null when the text is not exactly one
     JSON value) and whether it is a JSON object."""
     text = F.col(text_col)
-    out = df.withColumns({"_first": V.first_char(text), "_last": V.last_char(text)})
-    out = out.withColumn(PARSED, V.parse(text, F.col("_first"), F.col("_last")))
-    return out.withColumn(IS_OBJECT, V.is_object_start(F.col("_first"), F.col(PARSED))).drop("_first", "_last")
+    out = df.withColumn("_first", V.first_char(text)).withColumn(PARSED, V.parse(text))
+    return out.withColumn(IS_OBJECT, V.is_object_start(F.col("_first"), F.col(PARSED))).drop("_first")
 
 
 def with_keys(df: DataFrame, fields: tuple[S.Field, ...] = S.FIELDS) -> DataFrame:

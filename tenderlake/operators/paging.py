@@ -74,8 +74,7 @@ def decode_pages(latest: DataFrame) -> DataFrame:
     the page has records). The body is parsed once.
     """
     body = F.col("body")
-    out = latest.withColumns({"_first": V.first_char(body), "_last": V.last_char(body)})
-    out = out.withColumn(_BODY, F.when(F.col("status") != 204, V.parse(body, F.col("_first"), F.col("_last"))))
+    out = latest.withColumn("_first", V.first_char(body)).withColumn(_BODY, F.when(F.col("status") != 204, V.parse(body)))
     parsed = F.col(_BODY)
     out = out.withColumn("_kind", F.when(F.col("_first") == "[", F.lit(V.ARRAY))
                          .when(F.col("_first") == "{", F.lit(V.OBJECT))
@@ -115,7 +114,7 @@ def decode_pages(latest: DataFrame) -> DataFrame:
         "declared_total": total.cast("int"),
         "items": F.when(~is_failed & (count > 0), F.col("_items")),
     })
-    helpers = ["_first", "_last", _BODY, "_kind", "_data", "_total_pt", "_total_en", "_data_kind", "_total_pt_kind", "_total_en_kind", "_items",
+    helpers = ["_first", _BODY, "_kind", "_data", "_total_pt", "_total_en", "_data_kind", "_total_pt_kind", "_total_en_kind", "_items",
                "_failed", "_count"]
     return out.drop(*helpers)
 
@@ -222,8 +221,7 @@ def with_error_detail(df: DataFrame, out: str = "detail") -> DataFrame:
     lookup."""
     keys = list(ERROR_MESSAGE_KEYS)
     struct_type = "struct<" + ", ".join(f"`{k}`: variant" for k in keys) + ">"
-    staged = df.withColumns({"_ed_first": V.first_char(F.col("body")), "_ed_last": V.last_char(F.col("body"))})
-    staged = staged.withColumn("_ed_parsed", V.parse(F.col("body"), F.col("_ed_first"), F.col("_ed_last")))
+    staged = df.withColumn("_ed_first", V.first_char(F.col("body"))).withColumn("_ed_parsed", V.parse(F.col("body")))
     staged = staged.withColumn("_ed_object", F.col("_ed_parsed").isNotNull() & (F.col("_ed_first") == "{"))
     staged = staged.withColumn(
         "_ed_keys", F.try_variant_get(F.when(F.col("_ed_object"), F.col("_ed_parsed")), "$", struct_type))
@@ -239,5 +237,5 @@ def with_error_detail(df: DataFrame, out: str = "detail") -> DataFrame:
         .when(stripped != "", F.substring(stripped, 1, DETAIL_MAX_CHARS))
         .otherwise(F.lit(NO_DETAIL))
     )
-    helpers = ["_ed_first", "_ed_last", "_ed_parsed", "_ed_object", "_ed_keys", *[f"_ed_kind{i}" for i in range(len(keys))]]
+    helpers = ["_ed_first", "_ed_parsed", "_ed_object", "_ed_keys", *[f"_ed_kind{i}" for i in range(len(keys))]]
     return staged.withColumn(out, detail).drop(*helpers)

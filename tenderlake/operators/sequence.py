@@ -1,11 +1,8 @@
 """The previous row of each row among rows sharing a key, in a given order.
 
-A window partitioned by the key puts every row of one key into one task,
-which is fine while keys are small and a hazard when one key holds a large
-share of the data. ``previous_in_order`` first measures the largest key (one
-partially aggregated count). Within the bound it uses that window. Beyond
-it, rows are range-partitioned by ``(key, order)``, so a hot key is split
-into consecutive slices on several tasks; each slice computes its own lags,
+A window partitioned by the key would put every row of one key into one task.
+Here rows are range-partitioned by ``(key, order)`` instead, so a hot key is
+split into consecutive slices on several tasks; each slice computes its own lags,
 and the first row of a slice takes the last row of the slice before it. That
 patch needs one row per (key, slice), so no task ever holds a whole key.
 """
@@ -19,9 +16,6 @@ from pyspark.sql import functions as F
 
 from tenderlake.session import materialize
 
-# Rows per key up to which a plain window partitioned by the key is used.
-MAX_ROWS_PER_KEY_TASK = 2_000_000
-
 _PAYLOAD = "_payload"
 _SLICE = "_slice"
 _FIRST = "_first_in_slice"
@@ -30,32 +24,21 @@ _TAIL = "_tail"
 _PREV_TAIL = "_prev_tail"
 
 
-def largest_group(df: DataFrame, key: str) -> int:
-    """Rows of the most frequent ``key`` value (0 for an empty input)."""
-    top = df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
-    return int(top or 0)
-
-
 def previous_in_order(
     df: DataFrame,
     key: str,
     order: Sequence[str],
     payload: Column,
     out: str,
-    max_rows_per_key: int | None = None,
     slices: int | None = None,
 ) -> DataFrame:
     """Add column ``out``: ``payload`` evaluated on the previous row with the
     same ``key`` in ``order`` (ascending; ``order`` must be unique within a
     key), null on a key's first row."""
-    bound = MAX_ROWS_PER_KEY_TASK if max_rows_per_key is None else max_rows_per_key
-    with_payload = df.withColumn(_PAYLOAD, payload)
-    if largest_group(df, key) <= bound:
-        w = Window.partitionBy(key).orderBy(*order)
-        return with_payload.withColumn(out, F.lag(_PAYLOAD).over(w)).drop(_PAYLOAD)
-
     spark = df.sparkSession
     n = slices or max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    # Choosing the ranges reads the rows once before they are dealt out.
+    with_payload = materialize(df.withColumn(_PAYLOAD, payload), "sequence_rows")
     ranged = with_payload.repartitionByRange(n, key, *order).withColumn(_SLICE, F.spark_partition_id())
     w_slice = Window.partitionBy(key, _SLICE).orderBy(*order)
     # Range bounds come from a sample; computing the slices once keeps every
@@ -85,12 +68,11 @@ def next_in_order(
     row_id: str,
     payload: Column,
     out: str,
-    max_rows_per_key: int | None = None,
 ) -> DataFrame:
     """Add column ``out``: ``payload`` evaluated on the next row with the same
     ``key`` in ``order``, null on a key's last row. ``row_id`` must identify
     rows uniquely: a row's next is the row whose previous it is."""
-    linked = previous_in_order(df, key, order, F.col(row_id), "_prev_id", max_rows_per_key)
+    linked = previous_in_order(df, key, order, F.col(row_id), "_prev_id")
     successors = linked.filter(F.col("_prev_id").isNotNull()).select(
         F.col("_prev_id").alias(row_id), payload.alias(out))
     return df.join(successors, row_id, "left")

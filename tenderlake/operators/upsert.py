@@ -22,12 +22,8 @@ from pyspark.sql import functions as F
 
 from tenderlake import schema as S
 from tenderlake.operators.filters import key_present
-from tenderlake.operators.lookup import has_at_most
 from tenderlake.operators.sequence import previous_in_order
 
-# Above this many collapsed operations the upsert joins by shuffling both
-# sides; at or below it the operations are broadcast to the table's scan.
-BROADCAST_MAX_OPERATIONS = 200_000
 
 _LAST = "_last"
 _PREV = "_prev"
@@ -74,32 +70,13 @@ def upsert(
     Keyless operations are skipped. Each touched key takes the ``fields`` of
     its last operation, nulls included; the table's other columns are kept
     for existing keys and null for new ones; untouched rows are unchanged;
-    nothing is deleted. When the collapsed operations are few (counted, not
-    guessed) they are broadcast and the table is only scanned, never
-    shuffled; otherwise both sides shuffle on the key in one full outer join.
+    nothing is deleted. Table and operations meet in one full outer join on
+    the key.
     """
     keyed = ops if assume_keyed else keyed_operations(ops, key)
     last = collapse_last(keyed.select(key, *fields, *order), order, key).select(key, *fields)
     columns = target.columns
 
-    if has_at_most(last, BROADCAST_MAX_OPERATIONS):
-        small = F.broadcast(last.select(F.col(key), fields_struct(fields).alias(_LAST)))
-        overwritten = target.join(small, key, "left").select(
-            *[
-                F.col(key) if c == key
-                else F.when(F.col(_LAST).isNotNull(), F.col(f"{_LAST}.{c}")).otherwise(F.col(c)).alias(c)
-                if c in fields else F.col(c)
-                for c in columns
-            ]
-        )
-        existing = target.select(key).join(F.broadcast(last.select(key)), key, "left_semi")
-        inserted = last.join(F.broadcast(existing), key, "left_anti")
-        new_rows = inserted.select(
-            *[F.col(c) if (c == key or c in fields) else F.lit(None).cast(target.schema[c].dataType).alias(c)
-              for c in columns]
-        )
-        return overwritten.unionByName(new_rows)
-
     t = target.alias("t")
     n = last.select(F.col(key), fields_struct(fields).alias(_LAST)).alias("n")
     joined = t.join(n, F.col(f"t.{key}") == F.col(f"n.{key}"), "full_outer")
@@ -114,16 +91,9 @@ def upsert(
     )
 
 
-def stored_rows(target: DataFrame, keys: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
-    """``(key, _stored)`` for the stored rows whose key is in ``keys``. When
-    the keys are few (counted against the bound) they are broadcast into the
-    table scan, so only matching rows leave it and the table is not
-    shuffled; otherwise the later join shuffles as usual."""
-    stored = target.select(F.col(key), fields_struct(fields).alias(_STORED))
-    distinct_keys = keys.select(key).distinct()
-    if has_at_most(distinct_keys, BROADCAST_MAX_OPERATIONS):
-        return stored.join(F.broadcast(distinct_keys), key, "left_semi")
-    return stored
+def stored_rows(target: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
+    """``(key, _stored)`` for the rows of the table."""
+    return target.select(F.col(key), fields_struct(fields).alias(_STORED))
 
 
 def with_predecessors(
@@ -138,7 +108,7 @@ def with_predecessors(
     (matched, and some field differs from the row it overwrites, comparing
     null-safely). The row overwritten is the previous operation on the same
     key, or for a key's first operation the stored row."""
-    stored = stored_rows(target, keyed_ops, key, fields)
+    stored = stored_rows(target, key, fields)
     cur = keyed_ops.withColumn("_fields", fields_struct(fields))
     seq = previous_in_order(cur, key, order, F.col("_fields"), _PREV).withColumn("_first", F.col(_PREV).isNull())
     joined = seq.join(stored, key, "left")
@@ -171,7 +141,7 @@ def change_preview(target: DataFrame, ops: DataFrame, order: Sequence[str], key:
     """For each key the operations touch: ``insert`` when the table lacks it,
     ``update`` when its last operation changes a field, else ``unchanged``."""
     last = collapse_last(keyed_operations(ops, key).select(key, *fields, *order), order, key)
-    stored = stored_rows(target, last, key, fields)
+    stored = stored_rows(target, key, fields)
     joined = last.select(F.col(key), fields_struct(fields).alias(_LAST)).join(stored, key, "left")
     action = (
         F.when(F.col(_STORED).isNull(), F.lit("insert"))

@@ -141,6 +141,14 @@ def rejection_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select(F.explode(N.ERRORS).alias("reason")).groupBy("reason").agg(F.count(F.lit(1)).alias("records"))
 
 
+def quarantine_by_reason_and_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rejected records of each landing batch each reason accounts for,
+    to route repairs to the system that produced the batch."""
+    rejected = rejected_records(read_feed(spark, data_dir))
+    return rejected.select("scan_id", F.explode(N.ERRORS).alias("reason")).groupBy("scan_id", "reason").agg(
+        F.count(F.lit(1)).alias("records"))
+
+
 def malformed_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records whose raw text is not one JSON value at all."""
     feed = read_feed(spark, data_dir)

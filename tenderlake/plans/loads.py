@@ -96,7 +96,7 @@ def load_feed_window(
     ), "feed_load")
     target = quarantine or new_output_dir(spark, "feed_quarantine")
     write_quarantine(judged.filter(~F.col(N.VALID)).select(*QUARANTINE_COLUMNS), target)
-    ops = N.valid_only(judged).filter(F.col(S.KEY) != "").select(*S.FIELD_NAMES, "landed_at", "record_seq")
+    ops = N.valid_only(judged).select(*S.FIELD_NAMES, "landed_at", "record_seq")
     result = apply_load(contract_table(spark, data_dir, location), ops, ("landed_at", "record_seq"))
     result.quarantine = target
     return result
@@ -126,7 +126,8 @@ def run_scans(spark: SparkSession, data_dir: str, location: str | None = None,
     that was never landed, fails the scan and it changes nothing. Records of
     the other scans are normalized and judged, rejected ones quarantined,
     valid ones with a non-empty id upserted in (request, page, position)
-    order. Counters are reported per scan.
+    order. Counters are reported per scan and count valid records without an id
+    as received.
     """
     settings = jobs_paging.valid_settings(spark, data_dir).select("scan_id", "max_pages")
     requests = jobs_paging.read_table(spark, data_dir, jobs_paging.SCAN_REQUESTS).select("scan_id", "requested_at")
@@ -141,13 +142,9 @@ def run_scans(spark: SparkSession, data_dir: str, location: str | None = None,
     ), "scan_run")
     target = quarantine or new_output_dir(spark, "scan_quarantine")
     write_quarantine(judged.filter(~F.col(N.VALID)).select(*jobs_paging.RECORD_KEY, "record_json", N.ERRORS), target)
-    ops = (
-        N.valid_only(judged.drop("record_json", N.ERRORS))
-        .filter(F.col(S.KEY) != "")
-        .join(requests, "scan_id")
-    )
+    ops = N.valid_only(judged.drop("record_json", N.ERRORS)).join(requests, "scan_id")
     order = ("requested_at", "scan_id", "page", "pos")
-    result = apply_load(contract_table(spark, data_dir, location), ops, order, group=("scan_id",))
+    result = apply_load(contract_table(spark, data_dir, location), ops, order, group=("scan_id", "requested_at"))
     result.quarantine = target
     return result
 
@@ -155,3 +152,8 @@ def run_scans(spark: SparkSession, data_dir: str, location: str | None = None,
 def extract_transform_load_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contract table after running every requested scan end to end."""
     return run_scans(spark, data_dir).table
+
+
+def load_counters_by_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each scan of the end-to-end run brought to the contract table."""
+    return run_scans(spark, data_dir).counters

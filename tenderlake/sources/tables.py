@@ -23,3 +23,13 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one landed table. Column pruning and filters reach the scan."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def table_files(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | None]:
+    """The folder to stream a landed table from and the names of its files there:
+    the table's own folder, or the one around it if it is a single file."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(path).isDirectory():
+        return table_path(data_dir, name), None
+    return data_dir, f"{name}.parquet"

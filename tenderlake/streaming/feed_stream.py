@@ -21,7 +21,7 @@ from tenderlake.operators import upsert as U
 from tenderlake.plans.batches import read_store
 from tenderlake.plans.feed import QUARANTINE_COLUMNS
 from tenderlake.session import materialize, new_output_dir, prepare
-from tenderlake.sources.tables import FEED_RECORDS, read_table
+from tenderlake.sources.tables import FEED_RECORDS, read_table, table_files
 from tenderlake.streaming.epochs import read_epochs, write_epoch
 
 ORDER = ("landed_at", "record_seq")
@@ -95,5 +95,6 @@ def stream_feed_into_store(spark: SparkSession, data_dir: str, root: str | None
     """The contract table kept current by streaming the whole landed feed."""
     out = root or new_output_dir(spark, "feed_stream")
     schema = read_table(spark, data_dir, FEED_RECORDS).schema
-    sink = run_feed_stream(spark, data_dir, schema, out, f"{out}/_checkpoint", file_glob=f"{FEED_RECORDS}.parquet")
+    folder, file_glob = table_files(spark, data_dir, FEED_RECORDS)
+    sink = run_feed_stream(spark, folder, schema, out, f"{out}/_checkpoint", file_glob=file_glob)
     return sink.current(read_store(spark, data_dir))

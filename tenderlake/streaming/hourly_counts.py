@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from tenderlake.operators import normalize as N
 from tenderlake.session import new_output_dir, prepare
-from tenderlake.sources.tables import FEED_RECORDS, read_table
+from tenderlake.sources.tables import FEED_RECORDS, read_table, table_files
 from tenderlake.streaming.epochs import committed_epochs, write_epoch
 from tenderlake.streaming.feed_stream import stream_reader
 
@@ -30,7 +30,7 @@ def hourly_counts(feed: DataFrame) -> DataFrame:
     """Per landing hour, valid and invalid distinct records (works on a
     batch or a streaming DataFrame)."""
     judged = N.normalize(feed.select("record_seq", "raw_json", "landed_at")).select(
-        "record_seq", F.date_trunc("hour", "landed_at").cast("timestamp_ntz").alias("hour"), N.VALID)
+        "record_seq", F.expr("landed_at - make_dt_interval(0, 0, minute(landed_at), extract(second from landed_at))").alias("hour"), N.VALID)
     distinct = judged.dropDuplicates(["record_seq"])
     return distinct.groupBy("hour").agg(
         F.count_if(F.col(N.VALID)).cast("bigint").alias("valid"),
@@ -67,6 +67,6 @@ def stream_validation_counts_by_landing_hour(spark: SparkSession, data_dir: str,
     read as a stream."""
     out = root or new_output_dir(spark, "hourly_counts")
     schema = read_table(spark, data_dir, FEED_RECORDS).schema
-    run_hourly_counts(spark, data_dir, schema, f"{out}/counts", f"{out}/_checkpoint",
-                      file_glob=f"{FEED_RECORDS}.parquet")
+    folder, file_glob = table_files(spark, data_dir, FEED_RECORDS)
+    run_hourly_counts(spark, folder, schema, f"{out}/counts", f"{out}/_checkpoint", file_glob=file_glob)
     return latest_counts(spark, f"{out}/counts")

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from tenderlake import schema as S
 from tenderlake.operators import paging as P
 from tenderlake.session import new_output_dir, prepare
-from tenderlake.sources.tables import API_RESPONSES, read_table
+from tenderlake.sources.tables import API_RESPONSES, read_table, table_files
 from tenderlake.streaming.epochs import read_epochs, write_epoch
 from tenderlake.streaming.feed_stream import stream_reader
 
@@ -73,6 +73,6 @@ def stream_decode_responses(spark: SparkSession, data_dir: str, root: str | None
     """Records of counted pages, from the landed responses read as a stream."""
     out = root or new_output_dir(spark, "response_stream")
     schema = read_table(spark, data_dir, API_RESPONSES).select(*S.RESPONSE_COLUMNS).schema
-    sink = run_response_stream(spark, data_dir, schema, out, f"{out}/_checkpoint",
-                               file_glob=f"{API_RESPONSES}.parquet")
+    folder, file_glob = table_files(spark, data_dir, API_RESPONSES)
+    sink = run_response_stream(spark, folder, schema, out, f"{out}/_checkpoint", file_glob=file_glob)
     return sink.current(spark)

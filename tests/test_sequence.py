@@ -1,36 +1,22 @@
-"""Per-key sequencing gives the same answer whether a key fits one task or is
+"""The previous and next row of each row with the same key, also when a key is
 split into slices across tasks."""
 
-import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tenderlake.operators import sequence
-from tenderlake.plans import batches, versions
-from tests.conftest import data_root
 
 
-def test_split_path_matches_window_on_a_hot_key(spark):
+def test_slices_match_a_window_on_a_hot_key(spark):
     # one key holding most rows, plus ordinary keys and a single-row key
     rows = [("hot", i, f"v{i}") for i in range(400)] + [(f"k{i % 7}", i, f"w{i}") for i in range(60)] + [("one", 0, "x")]
     df = spark.createDataFrame(rows, "k string, o long, v string")
-    plain = sequence.previous_in_order(df, "k", ["o"], F.col("v"), "prev", max_rows_per_key=10**9)
-    split = sequence.previous_in_order(df, "k", ["o"], F.col("v"), "prev", max_rows_per_key=1, slices=16)
-    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, split.collect()))
-    got = {(r.k, r.o): r.prev for r in split.collect()}
-    assert got[("hot", 0)] is None and got[("hot", 250)] == "v249" and got[("one", 0)] is None
+    plain = df.withColumn("prev", F.lag("v").over(Window.partitionBy("k").orderBy("o")))
+    split = sequence.previous_in_order(df, "k", ["o"], F.col("v"), "prev", slices=16)
+    assert sorted(map(tuple, plain.collect()), key=str) == sorted(map(tuple, split.collect()), key=str)
 
 
 def test_next_in_order(spark):
     df = spark.createDataFrame([("a", 1, 10), ("a", 2, 20), ("b", 3, 30)], "k string, o long, id long")
-    got = {r.id: r.nxt for r in sequence.next_in_order(df, "k", ["o"], "id", F.col("o"), "nxt", 0).collect()}
+    got = {r.id: r.nxt for r in sequence.next_in_order(df, "k", ["o"], "id", F.col("o"), "nxt").collect()}
     assert got == {10: 2, 20: None, 30: None}
-
-
-@pytest.mark.parametrize("job", [batches.per_batch_load_counters, versions.contract_version_history,
-                                 versions.republication_field_changes])
-def test_jobs_agree_across_paths(spark, monkeypatch, job):
-    data_dir = f"{data_root()}/sf0.01"
-    plain = sorted(map(tuple, job(spark, data_dir).collect()))
-    monkeypatch.setattr(sequence, "MAX_ROWS_PER_KEY_TASK", 0)
-    split = sorted(map(tuple, job(spark, data_dir).collect()))
-    assert plain == split

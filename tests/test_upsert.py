@@ -37,8 +37,8 @@ def test_upsert_cases(spark, batch, table, counts):
 
 
 def test_first_load_into_empty_table(spark):
-    table, counts = apply(spark, [], [("1", "Contrato 1"), ("2", "Contrato 2")])
-    assert table == [("1", "Contrato 1", None), ("2", "Contrato 2", None)]
+    table, counts = apply(spark, [], [("k9", "bridge"), ("k4", "well")])
+    assert table == [("k4", "well", None), ("k9", "bridge", None)]
     assert counts == (2, 2, 2, 0, 0)
 
 
@@ -49,15 +49,6 @@ def test_late_operation_order_wins_and_null_overwrites(spark):
     assert [tuple(r) for r in U.upsert(target, ops, ORDER, fields=FIELDS).collect()] == [("1", None, "keep")]
 
 
-def test_shuffled_join_path_matches_broadcast_path(spark, monkeypatch):
-    target_rows = [(str(i), f"v{i}", f"e{i}") for i in range(50)]
-    batch = [(str(i % 70), f"n{i}") for i in range(0, 140, 3)]
-    small, _ = apply(spark, target_rows, batch)
-    monkeypatch.setattr(U, "BROADCAST_MAX_OPERATIONS", 0)
-    big, _ = apply(spark, target_rows, batch)
-    assert small == big
-
-
 def test_change_preview(spark):
     target = spark.createDataFrame([("1", "a", "x"), ("2", "b", "y")], "id string, objeto string, extra string")
     ops = spark.createDataFrame([(1, "1", "a"), (2, "2", "c"), (3, "3", "d"), (4, "", "e")],
