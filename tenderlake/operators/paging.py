@@ -70,8 +70,9 @@ def decode_pages(latest: DataFrame) -> DataFrame:
     """Classify each page's response as ``records``, ``empty`` or ``error``.
 
     Adds ``outcome``, ``record_count``, ``declared_total`` (null on error
-    pages) and ``items`` (the records as an array of variants, null unless
-    the page has records). The body is parsed once.
+    pages), ``items`` (the records as an array of variants, null unless the page
+    has records) and ``misshapen`` (an error because an object without error
+    status has no list of records). The body is parsed once.
     """
     body = F.col("body")
     out = latest.withColumn("_first", V.first_char(body)).withColumn(_BODY, F.when(F.col("status") != 204, V.parse(body)))
@@ -113,6 +114,7 @@ def decode_pages(latest: DataFrame) -> DataFrame:
         "record_count": F.when(is_failed, F.lit(0)).otherwise(count).cast("int"),
         "declared_total": total.cast("int"),
         "items": F.when(~is_failed & (count > 0), F.col("_items")),
+        "misshapen": is_failed & (F.col("status") < 400) & (F.col("_kind") == V.OBJECT) & parsed.isNotNull(),
     })
     helpers = ["_first", _BODY, "_kind", "_data", "_total_pt", "_total_en", "_data_kind", "_total_pt_kind", "_total_en_kind", "_items",
                "_failed", "_count"]
@@ -142,6 +144,41 @@ def first_missing_pages(pages: DataFrame) -> DataFrame:
     return candidates.groupBy("scan_id").agg(F.min("page").alias("first_missing"))
 
 
+def requests_made(answers: DataFrame, settings: DataFrame) -> DataFrame:
+    """The requests that fetching each scan page by page comes to, given the API's
+    ``answers`` by ``scan_id, page, attempt`` and each scan's ``max_pages`` and
+    ``max_retries``.
+
+    A page in error is requested again until an attempt succeeds, has the wrong
+    shape (asking again would not help) or is the last allowed. A scan ends after
+    a page left in error, an empty page, its page cap or the total that page 1
+    declares. A request without an answer counts as failed and has null answers.
+    Returns every request with its answer and ``wait_seconds``, the pause before
+    the next attempt, longer after a timeout.
+    """
+    limits = settings.select("scan_id", "max_pages", "max_retries")
+    answers = answers.dropDuplicates(["scan_id", "page", "attempt"])
+    tried = decode_pages(answers.join(limits, "scan_id").where("attempt <= max_retries"))
+    settled = (F.col("outcome") != ERROR) | F.col("misshapen")
+    pages = tried.groupBy("scan_id", "page").agg(
+        F.min(F.when(settled, F.struct("attempt", "outcome", "declared_total"))).alias("end"))
+    ends = pages.groupBy("scan_id").agg(
+        F.min(F.when(F.coalesce(F.col("end.outcome") != RECORDS, F.lit(True)), F.col("page"))).alias("ended"),
+        F.max(F.when(F.col("page") == 1, F.col("end.declared_total"))).alias("total"))
+    walks = (limits.join(ends, "scan_id", "left").join(first_missing_pages(pages), "scan_id", "left")
+             .withColumn("first_missing", F.coalesce("first_missing", F.lit(1)))
+             .withColumn("last", F.least("ended", "first_missing", "max_pages", F.when(F.col("total").isNotNull(), F.greatest("total", F.lit(1))))))
+    unanswered = walks.where("last = first_missing").select("scan_id", F.col("last").alias("page"), F.col("max_retries").alias("attempts"))
+    asked = pages.join(walks, "scan_id").where("page <= last").select(
+        "scan_id", "page", F.coalesce("end.attempt", "max_retries").alias("attempts"))
+    missing = unanswered.join(pages, ["scan_id", "page"], "left_anti")
+    requests = asked.unionByName(missing).select("scan_id", "page", "attempts", F.explode(F.sequence(F.lit(1), "attempts")).alias("attempt"))
+    wait = F.when(F.col("attempt") == F.col("attempts"), 0).when(
+        F.col("transport_error").startswith("timeout"), 2 * F.col("attempt")).otherwise(F.col("attempt"))
+    return requests.join(answers, ["scan_id", "page", "attempt"], "left").select(
+        "scan_id", "page", "attempt", "status", "url", "body", "transport_error", "fetched_at", wait.cast("int").alias("wait_seconds"))
+
+
 def truncate(decoded: DataFrame, caps: DataFrame | None = None) -> DataFrame:
     """Where each scan's page walk ends: ``scan_id, last_page, failed,
     incomplete``.

@@ -15,7 +15,7 @@ from tenderlake.operators import paging as P
 from tenderlake.operators.scan_settings import normalize_scan_settings as _normalize_settings
 from tenderlake.plans.feed import canonical_feed, write_quarantine
 from tenderlake.session import materialize, new_output_dir, prepare
-from tenderlake.sources.tables import API_RESPONSES, SCAN_REQUESTS, read_table
+from tenderlake.sources.tables import API_RESPONSES, RECORDED_EXCHANGES, RECORDED_SCANS, SCAN_REQUESTS, read_table
 
 RECORD_KEY = ("scan_id", "page", "pos")
 
@@ -60,6 +60,14 @@ def valid_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize_scan_settings(spark, data_dir).filter(F.col("valid"))
 
 
+def scan_paginated_live(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request that the scans of a recorded API session take, with its
+    answer: pages in turn, failed ones again, up to where each scan ends."""
+    prepare(spark)
+    settings = _normalize_settings(read_table(spark, data_dir, RECORDED_SCANS)).filter(F.col("valid"))
+    return P.requests_made(read_table(spark, data_dir, RECORDED_EXCHANGES), settings)
+
+
 # --- pages -------------------------------------------------------------------------------------
 
 def decode_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,6 +30,7 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import json
+import sys
 import time
 import urllib.error
 import urllib.parse
@@ -37,8 +38,12 @@ import urllib.request
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import cloudpickle
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from tenderlake.operators import filters
+from tenderlake.operators.filters import normalize_modality_arg, normalize_state_arg, parse_date_bound
+
 SCHEMA = ("scan_id string, page int, attempt int, status int, url string, body string, "
           "transport_error string, fetched_at timestamp_ntz")
 ENDPOINT = "/v1/contratacoes/publicacao"
@@ -61,8 +66,6 @@ class PageRange(InputPartition):
 
 
 def _scan_from(options: dict, run_date: dt.date) -> Scan:
-    from tenderlake.operators.filters import normalize_modality_arg, normalize_state_arg, parse_date_bound
-
     page_size = int(options.get("page_size") or DEFAULT_PAGE_SIZE)
     max_retries = int(options.get("max_retries") or 1)
     max_pages = options.get("max_pages")
@@ -226,5 +229,8 @@ class PagedApiSource(DataSource):
 
 
 def register(spark) -> None:
-    """Make ``procurement_pages`` available to ``spark.read.format``."""
+    """Make ``procurement_pages`` available to ``spark.read.format``. The source is
+    sent to the workers by value, so they need not have this package."""
+    for module in (sys.modules[__name__], filters):
+        cloudpickle.register_pickle_by_value(module)
     spark.dataSource.register(PagedApiSource)

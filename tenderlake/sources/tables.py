@@ -14,6 +14,8 @@ SCAN_REQUESTS = "scan_requests"
 CONTRACTS_STORE = "contracts_store"
 CONTRACT_BATCHES = "contract_batches"
 MODALITIES = "modalities"
+RECORDED_SCANS = "recorded_scans"
+RECORDED_EXCHANGES = "recorded_exchanges"
 
 
 def table_path(data_dir: str, name: str) -> str:

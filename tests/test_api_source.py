@@ -2,6 +2,8 @@
 
 import json
 import os
+import subprocess
+import sys
 
 from tenderlake.operators import paging as P
 from tenderlake.sources.api_source import register
@@ -66,3 +68,21 @@ def test_exhausted_retries_and_page_cap(spark, scratch):
     rows = read(spark, scratch, scans).collect()
     assert sorted((r.page, r.attempt) for r in rows if r.scan_id == "c" and r.page == 2) == [(2, 1), (2, 2), (2, 3)]
     assert sorted({r.page for r in rows if r.scan_id == "d"}) == [1, 2]
+
+
+def test_workers_need_not_have_the_package(scratch):
+    """A program started elsewhere, with the package only on its own path."""
+    land(scratch, "a", 1, (200, envelope(2, totalPaginas=1), None))
+    program = f"""
+import sys
+sys.path.insert(0, {os.path.dirname(os.path.dirname(os.path.abspath(__file__)))!r})
+from tenderlake.session import build_session
+from tenderlake.sources.api_source import register
+spark = build_session("local[1]", 1)
+register(spark)
+pages = spark.read.format("procurement_pages").option("transport", "files").option("root", {scratch!r}).option("scan_id", "a").load()
+print("pages:", pages.count())
+"""
+    env = {k: v for k, v in os.environ.items() if k not in ("PYTHONPATH", "PYSPARK_GATEWAY_PORT", "PYSPARK_GATEWAY_SECRET")}
+    done = subprocess.run([sys.executable, "-c", program], cwd=scratch, env=env, capture_output=True, text=True, timeout=300)
+    assert "pages: 1" in done.stdout, done.stderr[-2000:]

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from tenderlake import schema as S
 from tenderlake.functions.variants import enable_duplicate_keys
 from tenderlake.operators import paging as P
+from tenderlake.operators.scan_settings import normalize_scan_settings
+from tenderlake.plans.paging import scan_paginated_live
+from tests.conftest import data_root
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -125,3 +128,49 @@ def test_health_report_counts_records_of_incomplete_scans(spark, scratch):
     assert report["fails"].outcome == "failed" and report["fails"].records == 0
     assert report["total2"].records == 4 and report["retried"].restarted is False
     assert report["fails"].attempts == 3 and report["fails"].failed_attempts == 2
+
+
+def test_requests_of_a_recorded_session_equal_a_page_by_page_fetch(spark):
+    """Each scan is also fetched in plain Python, one request after another."""
+    folder = f"{data_root()}/sf0.01"
+    answers = {(r.scan_id, r.page, r.attempt): r for r in spark.read.parquet(f"{folder}/recorded_exchanges.parquet").collect()}
+    scans = normalize_scan_settings(spark.read.parquet(f"{folder}/recorded_scans.parquet")).where("valid").collect()
+
+    def judge(answer, page):
+        """Whether to go on, to try again, and the declared total."""
+        if answer is None or answer.status is None or answer.status >= 400:
+            return "error", True, None
+        if answer.status == 204:
+            return "empty", False, page
+        try:
+            body = json.loads(answer.body)
+        except (TypeError, ValueError):
+            return "error", True, None
+        if isinstance(body, list):
+            return ("records" if body else "empty"), False, page
+        if not isinstance(body, dict):
+            return "error", True, None
+        if not isinstance(body.get("data", []), list):
+            return "error", False, None
+        total = body.get("totalPaginas") or body.get("totalPages")
+        return ("records" if body.get("data") else "empty"), False, None if total is None else int(total)
+
+    expected = []
+    for scan in scans:
+        page, last = 1, None
+        while True:
+            for attempt in range(1, scan.max_retries + 1):
+                answer = answers.get((scan.scan_id, page, attempt))
+                outcome, again, total = judge(answer, page)
+                again = again and attempt < scan.max_retries
+                slow = 2 if answer and (answer.transport_error or "").startswith("timeout") else 1
+                expected.append((scan.scan_id, page, attempt, answer and answer.status, answer and answer.body, slow * attempt if again else 0))
+                if not again:
+                    break
+            if page == 1 and total is not None:
+                last = max(total, 1)
+            if outcome != "records" or page in (scan.max_pages, last):
+                break
+            page += 1
+    found = [(r.scan_id, r.page, r.attempt, r.status, r.body, r.wait_seconds) for r in scan_paginated_live(spark, folder).collect()]
+    assert len(expected) > 100 and sorted(found, key=str) == sorted(expected, key=str)
