@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenderlake import schema as S
@@ -20,7 +20,7 @@ from tenderlake.operators import filters
 from tenderlake.operators import normalize as N
 from tenderlake.operators.modalities import with_modality_code
 from tenderlake.operators.partitioning import spread
-from tenderlake.session import new_output_dir, prepare
+from tenderlake.session import materialize, new_output_dir, prepare
 from tenderlake.sources.tables import FEED_RECORDS, MODALITIES, read_table
 
 SEQ = "record_seq"
@@ -149,6 +149,20 @@ def quarantine_by_reason_and_scan(spark: SparkSession, data_dir: str) -> DataFra
         F.count(F.lit(1)).alias("records"))
 
 
+def quarantine_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each rejected record, the first valid one of the same contract that
+    landed after it, so that only open cases need repair. Records without a usable
+    id are ``unidentified``; an earlier valid record resolves nothing."""
+    judged = N.dedupe_by(N.normalize(read_feed(spark, data_dir)).select(SEQ, "scan_id", "landed_at", "id", N.VALID), SEQ)
+    identified = F.coalesce(F.col("id") != "", F.lit(False))
+    later = Window.partitionBy("id").orderBy(F.desc("landed_at"), F.desc(SEQ)).rowsBetween(Window.unboundedPreceding, -1)
+    resolved = judged.filter(identified).withColumn(
+        "resolved_by", F.last(F.when(F.col(N.VALID), F.col(SEQ)), ignorenulls=True).over(later))
+    unidentified = judged.filter(~identified).withColumn("resolved_by", F.lit(None).cast("long"))
+    status = F.when(~identified, "unidentified").when(F.col("resolved_by").isNotNull(), "resolved").otherwise("open")
+    return resolved.unionByName(unidentified).filter(~F.col(N.VALID)).select(SEQ, "scan_id", "id", "resolved_by", status.alias("status"))
+
+
 def malformed_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records whose raw text is not one JSON value at all."""
     feed = read_feed(spark, data_dir)
@@ -336,7 +350,7 @@ def heavy_hitter_agencies(spark: SparkSession, data_dir: str, share: float = 0.0
     """
     canon = canonical_feed(spark, data_dir).filter(F.col("cnpj_orgao_entidade").isNotNull())
     counts = canon.groupBy(F.col("cnpj_orgao_entidade").alias("cnpj")).agg(F.count(F.lit(1)).alias("records"))
-    counts = counts.cache()
+    counts = materialize(counts, "agency_counts")
     total = counts.agg(F.sum("records")).first()[0] or 0
     return counts.filter(F.col("records") >= F.lit(share * total))
 

@@ -6,7 +6,7 @@ parallel; where a scan stops is then found from small per-scan summaries.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenderlake import schema as S
@@ -68,6 +68,27 @@ def scan_paginated_live(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.requests_made(read_table(spark, data_dir, RECORDED_EXCHANGES), settings)
 
 
+def plan_catch_up_windows(spark: SparkSession, data_dir: str, first: str = "2021-01-01", last: str = "2026-06-30") -> DataFrame:
+    """The publication days from ``first`` to ``last`` that no completed scan has
+    covered, as the longest unbroken windows to request next.
+
+    A completed scan has no state or method filter and read all its pages. It
+    covers the days of its window that were over when it was requested."""
+    settings = valid_settings(spark, data_dir).filter("uf is null and modality_code is null")
+    requested = read_table(spark, data_dir, SCAN_REQUESTS).select("scan_id", F.date_sub("requested_at", 1).alias("last_over"))
+    complete = (scan_walks(spark, data_dir).filter("not failed and not incomplete").join(settings, "scan_id").join(requested, "scan_id")
+                .filter("max_pages is null or max_pages >= last_page"))
+    start = F.greatest("date_initial", F.lit(first).cast("date"))
+    end = F.least("date_final", "last_over", F.lit(last).cast("date"))
+    covered = complete.select(start.alias("start"), end.alias("end")).filter("start <= end").distinct().select(
+        F.explode(F.sequence("start", "end")).alias("day")).distinct()
+    days = spark.range(1).select(F.explode(F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"))).alias("day"))
+    # One row per calendar day at most, however many scans there are.
+    run = F.date_sub("day", F.row_number().over(Window.orderBy("day")))
+    return days.join(covered, "day", "left_anti").withColumn("run", run).groupBy("run").agg(
+        F.min("day").alias("date_initial"), F.max("day").alias("date_final"), F.count("*").cast("int").alias("days")).drop("run")
+
+
 # --- pages -------------------------------------------------------------------------------------
 
 def decode_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -187,15 +187,19 @@ def approx_distinct_agencies_by_month(spark: SparkSession, data_dir: str, rsd: f
         F.approx_count_distinct("cnpj_orgao_entidade", rsd).cast("double").alias("agencies"))
 
 
+MAX_RECORDS_PER_FILE = 5_000_000
+
+
 def export_by_publication_month(store: DataFrame, location: str) -> DataFrame:
     """Write ``store`` to ``location`` partitioned by publication year and
-    month (null dates in their own partition) and return it as read back."""
+    month (null dates in their own partition) and return it as read back. Small
+    months are written by one task each, large ones by several."""
     out = store.withColumns({
         "pub_year": F.year("data_publicacao").cast("int"),
         "pub_month": F.month("data_publicacao").cast("int"),
     })
-    out.repartition("pub_year", "pub_month").write.mode("errorifexists").partitionBy("pub_year", "pub_month").parquet(
-        location)
+    (out.hint("rebalance", "pub_year", "pub_month").write.mode("errorifexists").partitionBy("pub_year", "pub_month")
+     .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(location))
     spark = store.sparkSession
     return spark.read.option("basePath", location).parquet(location).select(
         *store.columns, F.col("pub_year").cast("int"), F.col("pub_month").cast("int"))

@@ -49,11 +49,26 @@ def test_settings_are_normalized_or_flagged(spark, scratch):
                      "state": (day, day, None, None, 10, 1, 1, False), "size": (day, day, None, None, None, None, None, False)}
 
 
+def test_uncovered_days_become_windows(spark, scratch):
+    scans = [("done", WHEN, "20240105", "20240107", None, None, None, None, None), ("state", WHEN, "20240101", "20240131", "SP", None, None, None, None),
+             ("early", dt.datetime(2024, 1, 10, 3), "20240109", "20240120", None, None, None, None, None),
+             ("short", WHEN, "20240112", "20240112", None, None, None, 1, None), ("empty", WHEN, "20240114", "20240114", None, None, None, None, None)]
+    responses = [(s, 1, 200, page([{"id": "a"}], 1)) for s in ("done", "state", "early")]
+    responses += [("short", p, 200, page([{"id": "a"}], 2)) for p in (1, 2)] + [("empty", 1, 204, None)]
+    tables(spark, scratch, scans, responses)
+    found = sorted((r.date_initial.day, r.date_final.day, r.days) for r in paging.plan_catch_up_windows(spark, scratch, "2024-01-03", "2024-01-16").collect())
+    assert found == [(3, 4, 2), (8, 8, 1), (10, 13, 4), (15, 16, 2)]
+
+
 def test_reasons_per_batch_count_each_record_once(spark, scratch):
-    raw = [(1, "s1", '{"objeto": "no id"}'), (1, "s1", '{"objeto": "no id"}'), (2, "s1", '{"id": "", "ano_compra": "x"}'), (3, "s2", "{}}"), (4, "s2", '{"id": 5}')]
+    raw = [(1, "s1", '{"objeto": "no id"}'), (1, "s1", '{"objeto": "no id"}'), (2, "s1", '{"id": "", "ano_compra": "x"}'), (3, "s2", "{}}"), (4, "s2", '{"id": 5}'),
+           (5, "s3", '{"id": 5, "ano_compra": "?"}'), (6, "s3", '{"id": 6}'), (7, "s3", '{"id": "5"}'), (8, "s3", '{"id": 5, "ano_compra": "?"}'), (9, "s3", '{"id": 5}'.replace("5", "9"))]
     rows = [(n, s, 1, 0, WHEN.date(), "SP", 6, text, WHEN) for n, s, text in raw]
     spark.createDataFrame(rows, "record_seq long, scan_id string, page int, pos int, pub_date date, uf string, modality_code int,"
                                 " raw_json string, landed_at timestamp_ntz").write.parquet(f"{scratch}/feed_records.parquet")
     found = sorted(map(tuple, feed.quarantine_by_reason_and_scan(spark, scratch).collect()))
-    assert found == [("s1", "ano_compra", 1), ("s1", "id", 2), ("s2", "record", 1)]
+    assert found == [("s1", "ano_compra", 1), ("s1", "id", 2), ("s2", "record", 1), ("s3", "ano_compra", 2)]
+    follow_up = {r.record_seq: tuple(r)[2:] for r in feed.quarantine_follow_up(spark, scratch).collect()}
+    assert follow_up == {1: (None, None, "unidentified"), 2: (None, None, "unidentified"), 3: (None, None, "unidentified"),
+                         5: ("5", 7, "resolved"), 8: ("5", None, "open")}
     assert [r.record_seq for r in feed.malformed_json_records(spark, scratch).collect()] == [3]
