@@ -75,23 +75,23 @@ def _dual_coordinate_descent(rows, features, values, positive, passes: int = 20,
     return weights, bias
 
 
-def fit(rows: np.ndarray, features: np.ndarray, positive: np.ndarray, min_texts: int = 3, min_errors: float = 3.0) -> LinearModel:
-    """A model from distinct pairs of text and feature, sorted by text, and each
-    text's class. Features of fewer than ``min_texts`` texts, or whose shares of
+def fit(texts: list[np.ndarray], positive: np.ndarray, min_texts: int = 3, min_errors: float = 3.0) -> LinearModel:
+    """A model from the distinct features of each text and its class. Features of fewer than ``min_texts`` texts, or whose shares of
     the classes differ by less than ``min_errors`` standard errors, are left out.
     Without texts of both classes every margin is zero."""
     size = 1 << FEATURE_BITS
     if positive.all() or not positive.any():
         return LinearModel(np.zeros(size, np.float32), np.zeros(size, np.float32), 0.0)
     ones, zeros = positive.sum(), (~positive).sum()
-    with_it = np.bincount(features[positive[rows]], minlength=size)
-    without = np.bincount(features[~positive[rows]], minlength=size)
+    with_it, without = np.zeros(size), np.zeros(size)
+    for features, one in zip(texts, positive):
+        (with_it if one else without)[features] += 1
     scale = np.log((with_it + 1) / (ones + 2)) - np.log((without + 1) / (zeros + 2))
     share = (with_it + without + 1) / (ones + zeros + 2)
     errors = np.abs(with_it / ones - without / zeros) / np.sqrt(share * (1 - share) * (1 / ones + 1 / zeros))
     scale[(with_it + without < min_texts) | (errors < min_errors)] = 0
-    held = scale[features] != 0
-    rows, features = rows[held], features[held]
+    held = [features[scale[features] != 0] for features in texts]
+    rows, features = np.repeat(np.arange(len(held)), [len(x) for x in held]), np.concatenate(held)
     x = scale[features]
     x = x / np.maximum(np.sqrt(np.bincount(rows, x * x, len(positive))), 1e-9)[rows]
     weights, bias = _dual_coordinate_descent(rows, features, x, positive)
@@ -117,10 +117,7 @@ def train(docs: DataFrame, labels: DataFrame, ngrams: Ngrams, max_per_class: int
     sample = [known.where(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_per_class) for label in (0, 1)]
     chosen = docs.select("doc_id", "text").join(F.broadcast(sample[0].unionByName(sample[1])), "doc_id")
     texts = chosen.select("text", "label").mapInArrow(featurize, "features binary, label int").collect()
-    lists = [np.frombuffer(text.features, np.int32) for text in texts]
-    rows = np.repeat(np.arange(len(lists)), [len(x) for x in lists])
-    features = np.concatenate(lists).astype(np.int64) if lists else np.zeros(0, np.int64)
-    return fit(rows, features, np.array([text.label == 1 for text in texts], dtype=bool))
+    return fit([np.frombuffer(text.features, np.int32) for text in texts], np.array([text.label == 1 for text in texts], dtype=bool))
 
 
 def score(spark: SparkSession, model: LinearModel, ngrams: Ngrams, text: Column) -> Column:

@@ -36,9 +36,7 @@ def test_odd_rows_get_scores_and_the_folds_hold(spark, ngrams):
 
 
 def test_telling_features_get_weights_of_their_class():
-    rows = np.repeat(np.arange(40), 2)
-    features = np.stack([np.arange(40) % 2, np.full(40, 5)], axis=1).ravel()
-    model = fit(rows, features, np.arange(40) % 2 == 1)
+    model = fit([np.array([i % 2, 5]) for i in range(40)], np.arange(40) % 2 == 1)
     assert model.scale[1] > 0 > model.scale[0] and model.scale[5] == 0
     margins = model.margins(np.array([0, 1]), np.array([1, 0]), 3)
     assert margins[0] > 0 > margins[1]
