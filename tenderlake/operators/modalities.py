@@ -6,17 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake.functions.strings import fold_name
-from tenderlake.operators.lookup import broadcast_if_small
 
 FOLDED = "_folded_name"
 
 
 def modality_lookup(modalities: DataFrame) -> DataFrame:
-    """``(_folded_name, modality_code)`` from the ``modalities`` table, broadcast
-    after a size check. Names are folded: accents removed, lower case, hyphens
+    """``(_folded_name, modality_code)`` from the ``modalities`` table. Names are folded: accents removed, lower case, hyphens
     as spaces, white space collapsed and trimmed."""
-    lookup = modalities.select(fold_name(F.col("modality_name")).alias(FOLDED), F.col("modality_code"))
-    return broadcast_if_small(lookup)
+    return modalities.select(fold_name(F.col("modality_name")).alias(FOLDED), F.col("modality_code"))
 
 
 def with_modality_code(df: DataFrame, name_col: str, modalities: DataFrame, out_col: str = "modality_code") -> DataFrame:

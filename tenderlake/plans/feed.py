@@ -46,7 +46,7 @@ def canonical_feed(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = (
     return N.canonical(N.normalize(read_feed(spark, data_dir)), SEQ, keep)
 
 
-# --- the reference's example query --------------------------------------------------------------
+# --- contracts of one state and method --------------------------------------------------------------
 
 def flagship_state_modality_window(
     spark: SparkSession,

@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 _EPOCH = re.compile(r"^epoch=(\d+)$")
 
@@ -19,8 +20,8 @@ def epoch_path(root: str, epoch: int) -> str:
     return f"{root.rstrip('/')}/epoch={epoch:09d}"
 
 
-def write_epoch(df: DataFrame, root: str, epoch: int) -> None:
-    df.write.mode("overwrite").parquet(epoch_path(root, epoch))
+def write_epoch(df: DataFrame, root: str, epoch: int, partition_by: tuple[str, ...] = ()) -> None:
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(epoch_path(root, epoch))
 
 
 def committed_epochs(spark: SparkSession, root: str) -> list[tuple[int, str]]:
@@ -38,19 +39,12 @@ def committed_epochs(spark: SparkSession, root: str) -> list[tuple[int, str]]:
     return sorted(found)
 
 
-def read_epochs(spark: SparkSession, root: str, schema, with_epoch: bool = False) -> DataFrame:
-    """Union of the committed epoch folders under ``root`` (empty when none),
-    optionally tagged with an ``epoch`` column."""
-    from pyspark.sql import functions as F
-
-    parts = committed_epochs(spark, root)
-    if not parts:
-        empty = spark.createDataFrame([], schema)
-        return empty.withColumn("epoch", F.lit(None).cast("long")) if with_epoch else empty
-    out = None
-    for epoch, path in parts:
-        df = spark.read.schema(schema).parquet(path)
-        if with_epoch:
-            df = df.withColumn("epoch", F.lit(epoch).cast("long"))
-        out = df if out is None else out.unionByName(df)
-    return out
+def read_epochs(spark: SparkSession, root: str, schema: T.StructType, with_epoch: bool = False) -> DataFrame:
+    """The committed epoch folders under ``root`` as one table (empty when there
+    are none), optionally with an ``epoch`` column. All folders are read by one
+    scan, so the plan does not grow with the number of epochs."""
+    paths = [path for _, path in committed_epochs(spark, root)]
+    tagged = T.StructType([*schema.fields, T.StructField("epoch", T.LongType())])
+    found = (spark.read.schema(tagged).option("basePath", root).parquet(*paths) if paths
+             else spark.createDataFrame([], tagged))
+    return found if with_epoch else found.drop("epoch")

@@ -31,6 +31,11 @@ RECORD_SCHEMA = T.StructType([
 MANIFEST_SCHEMA = T.StructType([T.StructField("scan_id", T.StringType())])
 
 
+#: Landed responses are kept by a hash of their scan, and a micro-batch reads back
+#: only the parts that hold its own scans.
+SCAN_BUCKETS = 64
+
+
 class ResponseStreamSink:
     def __init__(self, root: str, schema: T.StructType):
         self.root = root.rstrip("/")
@@ -41,8 +46,11 @@ class ResponseStreamSink:
 
     def apply(self, batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        write_epoch(batch.select(*S.RESPONSE_COLUMNS), self.landed, epoch)
-        touched = read_epochs(spark, self.landed, self.schema).join(
+        bucket = F.pmod(F.xxhash64("scan_id"), F.lit(SCAN_BUCKETS)).cast("int")
+        write_epoch(batch.select(*S.RESPONSE_COLUMNS, bucket.alias("bucket")), self.landed, epoch, ("bucket",))
+        buckets = [row[0] for row in batch.select(bucket).distinct().collect()]
+        landed = read_epochs(spark, self.landed, T.StructType([*self.schema.fields, T.StructField("bucket", T.IntegerType())]))
+        touched = landed.filter(F.col("bucket").isin(buckets)).drop("bucket").join(
             batch.select("scan_id").distinct(), "scan_id", "left_semi")
         records = P.counted_records(P.latest_responses(touched))
         write_epoch(records, self.records, epoch)
