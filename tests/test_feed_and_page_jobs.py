@@ -1,8 +1,9 @@
 """Jobs over small landed tables written for the test, with expected rows worked out by hand."""
 
+import datetime as dt
 import json
 
-from tenderlake.plans import feed, paging
+from tenderlake.plans import feed, paging, store_reports
 from tests.test_loads_and_scans import WHEN, page, tables
 
 
@@ -43,6 +44,54 @@ def test_reasons_and_agencies_count_each_record_once(spark, scratch):
     assert [tuple(r) for r in feed.heavy_hitter_agencies(spark, scratch, share=0.5).collect()] == [("11111", 2)]
 
 
+def test_cleaning_jobs_report_what_they_reject(spark, scratch):
+    land_feed(spark, scratch, [
+        {"idContrato": " 7 ", "cnpjContratada": "9-8", "ufContratada": " ac", "valorTotalHomologado": "R$ 2.000,5", "anoCompra": "2020", "dataFimVigencia": "2020-02-29"},
+        {"id": "", "cnpj_contratada": "x", "uf_unidade_orgao": 3, "valorTotalHomologado": "1.2.3", "anoCompra": 20.5,
+         "dataInicioVigencia": "", "dataPublicacao": "soon"}, "{}}"])
+
+    def rows(job):
+        return [tuple(r)[1:] for r in sorted(job(spark, scratch).collect(), key=lambda r: r.record_seq)]
+
+    assert rows(feed.clean_ids) == [("7", True), (None, False)]
+    assert rows(feed.clean_tax_ids) == [("98", None), (None, None)]
+    assert rows(feed.clean_state_codes) == [("AC", None), (None, "3")]
+    assert rows(feed.clean_amounts) == [(2000.5, True), (None, False)]
+    assert rows(feed.coerce_integers) == [(2020, True), (None, False)]
+    assert rows(feed.coerce_timestamps) == [(None, None, dt.datetime(2020, 2, 29), None, None, []),
+                                            (None, None, None, None, None, ["data_publicacao", "data_inicio_vigencia"])]
+
+
+def test_names_dialects_and_amount_texts(spark, scratch):
+    spark.createDataFrame([(6, "Pregão - Eletrônico"), (9, "Inexigibilidade")], "modality_code int, modality_name string").write.parquet(
+        f"{scratch}/modalities.parquet")
+    land_feed(spark, scratch, [
+        {"id": "a", "modalidadeNome": "PREGAO  ELETRONICO", "valorTotalHomologado": "R$ 1.234"},
+        {"idContrato": "b", "modalidadeNome": "Prega\u0303o eletro\u0302nico", "valorTotalHomologado": "1,234.5"},
+        {"numeroControlePNCP": "c", "modalidadeNome": "Leilão", "valorTotalHomologado": "1.234,5"}, {"x": 1}, "7"])
+    codes = {r.modalidade_licitacao: (r.modality_code, r.records) for r in feed.modality_name_to_code(spark, scratch).collect()}
+    assert codes == {"PREGAO  ELETRONICO": (6, 1), "Prega\u0303o eletro\u0302nico": (6, 1), "Leilão": (None, 1)}
+    mix = {r.dialect: (r.month, r.records) for r in feed.dialect_mix_by_month(spark, scratch).collect()}
+    assert mix == {d: (dt.date(2024, 5, 1), 1) for d in ("normalized", "legacy", "publication", "other", "invalid")}
+    texts = sorted(map(tuple, feed.ambiguous_amount_text(spark, scratch).collect()))
+    assert texts == [(0, "R$ 1.234", 1.234, "dot_thousands"), (1, "1,234.5", 1.2345, "us_style")]
+    nulls = {r.field: (r.nulls, r.filled) for r in feed.field_null_profile(spark, scratch).collect()}
+    assert len(nulls) == 25 and nulls["id"] == (0, 3) and nulls["objeto"] == (3, 0)
+
+
+def test_store_export_and_method_report(spark, scratch):
+    spark.createDataFrame([(6, "Pregão")], "modality_code int, modality_name string").write.parquet(f"{scratch}/modalities.parquet")
+    day = dt.datetime(2024, 12, 31, 23)
+    tables(spark, scratch, SCANS, RESPONSES, [
+        {"id": "a", "modalidade_licitacao": "pregao", "ano_compra": 2024, "valor_total_homologado": 3.0, "data_publicacao": day, "notes": "n"},
+        {"id": "b", "modalidade_licitacao": "PREGÃO", "ano_compra": 2024, "valor_total_homologado": 1.0}, {"id": "c", "ano_compra": 2024}])
+    found = {tuple(r) for r in store_reports.awarded_amount_by_modality_year(spark, scratch).collect()}
+    assert found == {(6, 2024, 2, 4.0, 2.0), (None, 2024, 1, None, None)}
+    out = store_reports.export_store_by_publication_month(spark, scratch, f"{scratch}/export")
+    assert {(r.id, r.notes, r.data_publicacao, r.pub_year, r.pub_month) for r in out.collect()} == {
+        ("a", "n", day, 2024, 12), ("b", None, None, None, None), ("c", None, None, None, None)}
+
+
 SCANS = [(name, WHEN, None, None, None, None, None, cap, None) for name, cap in
          (("done", None), ("capped", 2), ("failed", None), ("gap", None), ("empty", None), ("none", None), ("bad", 0))]
 ONE = [{"id": "a"}]
