@@ -26,7 +26,7 @@ COUNTER_BITS = 20
 _SHIFT = np.uint64(64 - COUNTER_BITS)
 _COUNTER_TOP = 2**32 - 1
 #: Bits, in 64-bit parts, of the parity sketch that bounds how much sets differ.
-PARITY_PARTS = 8
+PARITY_PARTS = 16
 #: Rows without an id get keys from here on, made from their text.
 NAMELESS = 2**62
 
@@ -176,7 +176,7 @@ def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
         "shingle", "largest", F.struct("key", "n", "at", "group", "parity").alias("x")), "shingle_open")
     outside = open_lists.where("x.group <> largest").select("shingle", F.col("x").alias("y"))
     rest = staged(
-        open_lists.join(outside, "shingle").where("x.group <> y.group")
+        open_lists.join(outside, "shingle").where("x.group <> y.group").where("x.group = largest or x.key < y.key")
         .where(_can_reach(percent, "x.n", "x.at", "y.n", "y.at")).where(_may_reach(percent, "x", "y"))
         .select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct()
         .join(tried, ["a", "b"], "left_anti"), "shingle_rest")
