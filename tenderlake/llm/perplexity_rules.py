@@ -1,17 +1,18 @@
 """Quality rules on whole documents, with perplexity bands for each language.
 
 Spark counts the character n-grams of the whole corpus. A modified Kneser-Ney
-model made from them rates how expected each character is after the ones before
-it. A document whose perplexity lies far outside what is usual for its language,
-above (gibberish) or below (boilerplate), is rejected, as is one that breaks the
-plain rules on length and repetition.
+model made from all of them rates how expected each character is after the ones
+before it. Tasks hold the most frequent n-grams in memory; the rest of a text's
+n-grams are joined with the model. A document whose perplexity lies far outside
+what is usual for its language, above (gibberish) or below (boilerplate), is
+rejected, as is one that breaks the plain rules on length and repetition.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenderlake.llm.staging import staged
@@ -19,14 +20,15 @@ from tenderlake.llm.text_blocks import TextBlock, mix, text_blocks, window_hashe
 from tenderlake.sources.tables import read_table
 
 ORDER = 4
-#: The model keeps this many of the most frequent n-grams; others back off.
-MAX_NGRAMS = 1_000_000
+#: Tasks look up this many of the most frequent n-grams in memory; the others, of
+#: which none is frequent, are joined. Both ways give the same result.
+HELD_NGRAMS = 1_000_000
 #: A band reaches this many interquartile ranges beyond the quartiles.
 BAND_REACH = 4.0
 SYMBOLS = b"#*$%&|<>"
 
 _IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS))
-_UNIT = np.uint64(16)
+_BITS = 16
 
 
 class HashArray:
@@ -55,52 +57,10 @@ class HashArray:
         return values, open_
 
 
-class KneserNey:
-    """Interpolated modified Kneser-Ney probabilities of the last character of an
-    n-gram. An n-gram is a number with 16 bits for each character."""
-
-    def __init__(self, ngrams: np.ndarray, counts: np.ndarray):
-        levels = [(ngrams, counts.astype(np.float64))]
-        for order in range(ORDER - 1, 0, -1):
-            shorter, before = np.unique(levels[0][0] & np.uint64((1 << 16 * order) - 1), return_counts=True)
-            levels.insert(0, (shorter, before.astype(np.float64)))
-        self.unseen = 1.0 / (len(levels[0][0]) + 1)
-        self.seen, self.backoff = [], []
-        lower = None
-        for order, (keys, counts) in enumerate(levels, 1):
-            ones, twos, threes, fours = (max(1, int((counts == n).sum())) for n in (1, 2, 3, 4))
-            y = ones / (ones + 2 * twos)
-            discounts = np.clip([0, 1 - 2 * y * twos / ones, 2 - 3 * y * threes / twos, 3 - 4 * y * fours / threes], 0.05, [1, 0.95, 1.9, 2.8])
-            discount = discounts[np.minimum(counts, 3).astype(np.int64)]
-            contexts, which = np.unique(keys >> _UNIT, return_inverse=True)
-            totals = np.bincount(which, counts)
-            left = np.bincount(which, discount) / totals
-            below = self.unseen if lower is None else lower[1][np.searchsorted(lower[0], keys & np.uint64((1 << 16 * (order - 1)) - 1))]
-            chance = (counts - discount) / totals[which] + left[which] * below
-            self.seen.append(HashArray(keys, np.log(chance)))
-            self.backoff.append(HashArray(contexts, np.log(left)))
-            lower = (keys, chance)
-
-    def log_chances(self, ngrams: np.ndarray) -> np.ndarray:
-        """Natural logarithm of each n-gram's last character's probability."""
-        chances, missing = self.seen[-1].find(ngrams)
-        for order in range(ORDER - 1, -1, -1):
-            if not len(missing):
-                break
-            keys = ngrams[missing] & np.uint64((1 << 16 * (order + 1)) - 1)
-            chances[missing] += self.backoff[order].find(keys >> _UNIT)[0]
-            if order == 0:
-                chances[missing] += np.float32(np.log(self.unseen))
-                break
-            values, open_ = self.seen[order - 1].find(ngrams[missing] & np.uint64((1 << 16 * order) - 1))
-            chances[missing] += values
-            missing = missing[open_]
-        return chances
-
-
 def _ngrams(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
-    """The character n-grams of a block's texts, and the text of each. Digits count
-    as one character, and so do all characters beyond the first 65,535."""
+    """The character n-grams of a block's texts, as numbers with 16 bits for each
+    character, and the text of each. Digits count as one character, and so do all
+    characters beyond the first 65,535."""
     characters = np.minimum(np.frombuffer(block.data.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32), 0xFFFF).astype(np.uint64)
     characters[(characters >= 48) & (characters <= 57)] = 48
     begins = np.concatenate([[0], np.cumsum((block.data & 0xC0) != 0x80)])[block.offsets]
@@ -109,7 +69,7 @@ def _ngrams(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
         return np.zeros(0, np.uint64), text
     packed = np.zeros(len(characters) - ORDER + 1, dtype=np.uint64)
     for i in range(ORDER):
-        packed = (packed << _UNIT) | characters[i : i + len(packed)]
+        packed = (packed << np.uint64(_BITS)) | characters[i : i + len(packed)]
     return packed[at], text
 
 
@@ -138,14 +98,34 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "ngram bigint, count bigint").groupBy("ngram").agg(F.sum("count").alias("count"))
 
 
-def language_model(docs: DataFrame) -> KneserNey | None:
-    """The model of a corpus, or None if no text is long enough for an n-gram."""
-    most = count_ngrams(docs).orderBy(F.desc("count"), "ngram").limit(MAX_NGRAMS).toArrow()
-    if not most.num_rows:
-        return None
-    keys = most["ngram"].to_numpy().view(np.uint64)
-    order = np.argsort(keys)
-    return KneserNey(keys[order], most["count"].to_numpy()[order])
+def _discounts(level: DataFrame) -> list[float]:
+    """What is taken off counts of 0, 1, 2, and 3 or more."""
+    ones, twos, threes, fours = (max(1, n) for n in level.agg(*[F.count_if(F.col("count") == n) for n in (1, 2, 3, 4)]).first())
+    y = ones / (ones + 2 * twos)
+    found = [0, 1 - 2 * y * twos / ones, 2 - 3 * y * threes / twos, 3 - 4 * y * fours / threes]
+    return np.clip(found, 0.05, [1, 0.95, 1.9, 2.8]).tolist()
+
+
+def ngram_chances(counts: DataFrame) -> DataFrame:
+    """Interpolated modified Kneser-Ney model of all n-grams in ``counts``: adds
+    ``log_chance``, the natural logarithm of the last character's probability after
+    the others."""
+    levels = [staged(counts, "ngram_counts")]
+    for order in range(ORDER - 1, 0, -1):
+        shorter = F.col("ngram").bitwiseAND(F.lit((1 << _BITS * order) - 1))
+        levels.insert(0, staged(levels[0].groupBy(shorter.alias("ngram")).agg(F.count("*").alias("count")), "ngram_counts"))
+    below, lower = F.lit(1.0 / (levels[0].count() + 1)), None
+    context = Window.partitionBy(F.shiftrightunsigned("ngram", _BITS))
+    for order, level in enumerate(levels, 1):
+        discount = F.get(F.array(*map(F.lit, _discounts(level))), F.least("count", F.lit(3)).cast("int"))
+        level = level.withColumn("discount", discount).withColumn("total", F.sum("count").over(context)).withColumn("left", F.sum("discount").over(context))
+        if lower is not None:
+            level = level.withColumn("shorter", F.col("ngram").bitwiseAND(F.lit((1 << _BITS * (order - 1)) - 1))).join(lower, "shorter")
+            below = F.col("below")
+        chance = (F.col("count") - F.col("discount") + F.col("left") * below) / F.col("total")
+        level = level.select("ngram", "count", chance.alias("chance"))
+        lower = level.select(F.col("ngram").alias("shorter"), F.col("chance").alias("below"))
+    return level.select("ngram", "count", F.log("chance").cast("float").alias("log_chance"))
 
 
 def text_statistics(block: TextBlock) -> dict[str, np.ndarray]:
@@ -194,26 +174,37 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     """
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     docs = docs.select("doc_id", "text", "lang")
-    model = docs.sparkSession.sparkContext.broadcast(language_model(docs))
+    chances = staged(ngram_chances(count_ngrams(docs)), "ngram_chances")
+    most = chances.orderBy(F.desc("count"), "ngram").limit(HELD_NGRAMS).select("ngram", "log_chance").toArrow()
+    held = docs.sparkSession.sparkContext.broadcast(HashArray(most["ngram"].to_numpy().view(np.uint64), most["log_chance"].to_numpy()))
 
-    @F.arrow_udf(f"struct<{', '.join(f'{name}: bigint' for name in counts)}, log_perplexity: double>")
+    @F.arrow_udf(f"struct<{', '.join(f'{name}: bigint' for name in (*counts, 'n_ngrams'))}, log_chances: double, others: array<bigint>>")
     def measure(texts: pa.Array) -> pa.Array:
-        found: dict[str, list] = {name: [np.zeros(0, np.int64)] for name in counts}
-        perplexities = [np.zeros(0)]
+        found: dict[str, list] = {name: [np.zeros(0, np.int64)] for name in (*counts, "n_ngrams")}
+        log_chances, others, n_others = [np.zeros(0)], [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
         for block in text_blocks(texts):
+            n = block.last - block.first
             for name, values in text_statistics(block).items():
                 found[name].append(values)
             ngrams, text = _ngrams(block)
-            n = np.bincount(text, minlength=block.last - block.first)
-            total = np.bincount(text, model.value.log_chances(ngrams), block.last - block.first) if len(ngrams) else n * 0.0
-            perplexities.append(np.where(n > 0, -total / np.maximum(n, 1), np.nan))
-        perplexity = np.concatenate(perplexities)
+            values, missing = held.value.find(ngrams)
+            found["n_ngrams"].append(np.bincount(text, minlength=n))
+            log_chances.append(np.bincount(text, values, n))
+            others.append(ngrams[missing])
+            n_others.append(np.bincount(text[missing], minlength=n))
+        ends = np.cumsum(np.concatenate(n_others)).astype(np.int32)
         return pa.StructArray.from_arrays(
-            [pa.array(np.concatenate(found[name]).astype(np.int64)) for name in counts] + [pa.array(perplexity, mask=np.isnan(perplexity))],
-            names=[*counts, "log_perplexity"])
-
-    measured = staged(docs.select("doc_id", "lang", measure("text").alias("m")).select("doc_id", "lang", "m.*").withColumn(
-        "base_failed", F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words")), "perplexity")
+            [pa.array(np.concatenate(values).astype(np.int64)) for values in found.values()]
+            + [pa.array(np.concatenate(log_chances)), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(others).view(np.int64)))],
+            names=[*found, "log_chances", "others"])
+
+    looked_up = staged(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "lang", measure("text").alias("m")).select(
+        "row", "doc_id", "lang", "m.*"), "text_measures")
+    joined = looked_up.select("row", F.explode("others").alias("ngram")).join(chances, "ngram").groupBy("row").agg(F.sum("log_chance").alias("joined"))
+    log_chances = F.col("log_chances") + F.coalesce("joined", F.lit(0.0))
+    measured = staged(looked_up.drop("others").join(joined, "row", "left").select(
+        "doc_id", "lang", *counts, F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words").alias("base_failed"),
+        F.when(F.col("n_ngrams") > 0, -log_chances / F.col("n_ngrams")).alias("log_perplexity")), "perplexity")
     quartiles = F.percentile_approx("log_perplexity", F.array(F.lit(0.25), F.lit(0.75)), F.lit(10_000))
     bands = measured.where("not base_failed").groupBy(F.col("lang").alias("language")).agg(quartiles.alias("q")).select(
         "language", (F.col("q")[0] - BAND_REACH * (F.col("q")[1] - F.col("q")[0])).alias("lowest"),
