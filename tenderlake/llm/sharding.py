@@ -2,8 +2,9 @@
 
 Documents with equal text are linked. They start spread over the shards; in each
 round those that are not where most of their group is ask to move there (a group larger
-than a shard has several such places), and each
-shard lets in as many as it has room for. Documents without links fill what is
+than a shard has several such places), and each shard lets in as many as it has room
+for and as leave it in the same round, so that full shards swap documents. The rounds
+end when they bring no more documents together. Documents without links fill what is
 left, so that shards hold the same number of documents, give or take one.
 
 Documents of a group are alike, so the rounds move numbers of documents per group
@@ -12,26 +13,32 @@ and shard; single documents are placed once, at the end.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenderlake.llm.staging import staged
 from tenderlake.sources.tables import read_table
 
-ROUNDS = 6
+#: The rounds end after so many in a row that bring nothing together. Groups that are
+#: spread evenly choose another place in each round, so one such round may be chance.
+IDLE_ROUNDS = 2
 #: Rows that one task numbers, about.
 ROWS_PER_BUCKET = 50_000
 
 
-def numbered(rows: DataFrame, by: str, order: str, total: int, name: str) -> DataFrame:
-    """``rows`` with gapless numbers from 0 for each value of ``by``. Rows are dealt
-    to buckets by ``order``, so that no task has to number a large group alone."""
+def numbered(rows: DataFrame, by: str, order: str, total: int, name: str, size: str = "1") -> DataFrame:
+    """``rows`` with gapless numbers from 0 for each value of ``by``; a row takes up
+    ``size`` numbers and gets the first. Rows are dealt to buckets by ``order``, so
+    that no task has to number a large group alone."""
     buckets = max(1, total // ROWS_PER_BUCKET)
     rows = rows.withColumn("bucket", F.pmod(F.xxhash64(order), F.lit(buckets)))
-    before = F.sum("count").over(Window.partitionBy(by).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1))
-    starts = rows.groupBy(by, "bucket").count().withColumn("start", F.coalesce(before, F.lit(0))).drop("count")
-    nth = F.row_number().over(Window.partitionBy(by, "bucket").orderBy(order))
-    return rows.withColumn("nth", nth).join(starts, [by, "bucket"]).withColumn(name, F.col("start") + F.col("nth") - 1).drop("bucket", "nth", "start")
+    earlier = (Window.unboundedPreceding, -1)
+    before = F.sum("taken").over(Window.partitionBy(by).orderBy("bucket").rowsBetween(*earlier))
+    starts = rows.groupBy(by, "bucket").agg(F.sum(F.expr(size)).alias("taken")).withColumn("start", F.coalesce(before, F.lit(0))).drop("taken")
+    nth = F.sum(F.expr(size)).over(Window.partitionBy(by, "bucket").orderBy(order).rowsBetween(*earlier))
+    return rows.withColumn("nth", F.coalesce(nth, F.lit(0))).join(starts, [by, "bucket"]).withColumn(
+        name, F.col("start") + F.col("nth")).drop("bucket", "nth", "start")
 
 
 def _per_shard(table: DataFrame, shard: str, value: str, n_shards: int) -> list[int]:
@@ -40,37 +47,52 @@ def _per_shard(table: DataFrame, shard: str, value: str, n_shards: int) -> list[
     return [int(found.get(s) or 0) for s in range(n_shards)]
 
 
+def allowed_moves(wanted: np.ndarray, room: np.ndarray) -> np.ndarray:
+    """How many of the documents that want to move from one shard (row) to another
+    (column) may do so, if none takes in more than its room and what leaves it."""
+    moves = wanted.copy()
+    while True:
+        coming = moves.sum(axis=0)
+        excess = np.maximum(coming - moves.sum(axis=1) - room, 0)
+        if not excess.any():
+            return moves
+        moves -= np.minimum(np.ceil(moves * (excess / np.maximum(coming, 1))).astype(np.int64), moves)
+
+
 def _propagate(state: DataFrame, capacity: list[int]) -> DataFrame:
     """Move linked documents, given as ``pool``, ``shard`` and their number ``n``."""
     n_shards = len(capacity)
-    for round_ in range(ROUNDS):
-        room = [c - used for c, used in zip(capacity, _per_shard(state, "shard", "n", n_shards))]
-        group = Window.partitionBy("pool")
-        has_room = F.get(F.lit(room), F.col("shard")) > 0
-        standing = F.when(has_room | (2 * F.col("n") >= capacity[0]), F.struct("n", F.xxhash64("pool", "shard").alias("tie"), "shard"))
+    group = Window.partitionBy("pool")
+    apart, idle, round_ = None, 0, 0
+    while True:
+        room = np.array(capacity) - _per_shard(state, "shard", "n", n_shards)
+        has_room = F.get(F.lit(room.tolist()), F.col("shard")) > 0
+        standing = F.struct("n", has_room.alias("has_room"), F.xxhash64("pool", "shard", F.lit(round_)).alias("tie"), "shard")
         needed = F.ceil(F.sum("n").over(group) / capacity[0]).cast("int")
         homes = F.slice(F.sort_array(F.collect_list(standing).over(group), asc=False), F.lit(1), F.col("needed"))
-        asking = state.withColumn("needed", needed).withColumn("homes", homes)
-        open_homes = F.filter("homes", lambda home: F.get(F.lit(room), home["shard"]) > 0)
-        pick = F.pmod(F.xxhash64("pool", "shard"), F.size("open")).cast("int")
-        asking = asking.withColumn("open", open_homes).withColumn("goal", F.when(
-            (F.size("open") > 0) & ~F.exists("homes", lambda home: home["shard"] == F.col("shard")), F.get("open", pick)["shard"])).drop(
-            "needed", "homes", "open")
-        wanted = _per_shard(asking.where("goal is not null"), "goal", "n", n_shards)
-        share = [1.0 if w <= r else 0.9 * r / w for w, r in zip(wanted, room)]
-        chance = F.pmod(F.xxhash64("pool", "shard", F.lit(round_)), F.lit(1 << 20)) / (1 << 20)
-        moving = staged(asking.withColumn(
-            "moved", F.coalesce(F.floor(F.col("n") * F.get(F.lit(share), F.col("goal")) + chance), F.lit(0))), "shard_moves")
-        coming = _per_shard(moving.where("moved > 0"), "goal", "moved", n_shards)
-        if not any(coming):
-            break
-        let_in = F.coalesce(F.get(F.lit([c <= r for c, r in zip(coming, room)]), F.col("goal")), F.lit(False))
-        moving = moving.withColumn("moved", F.when(let_in, F.col("moved")).otherwise(0))
+        open_homes = F.filter("homes", lambda home: home["n"] < F.get(F.lit(capacity), home["shard"]))
+        pick = F.pmod(F.xxhash64("pool", "shard", F.lit(round_)), F.size("open")).cast("int")
+        away = (F.size("open") > 0) & ~F.exists("homes", lambda home: home["shard"] == F.col("shard"))
+        asking = staged(state.withColumn("needed", needed).withColumn("homes", homes).withColumn("open", open_homes).withColumn(
+            "goal", F.when(away, F.get("open", pick)["shard"])).select(
+            "pool", "shard", "n", "goal", (F.col("shard") * n_shards + F.col("goal")).alias("way")), "shard_moves")
+        wanted = np.zeros((n_shards, n_shards), dtype=np.int64)
+        n_asking = 0
+        for way, n, rows in asking.where("way is not null").groupBy("way").agg(F.sum("n"), F.count("*")).collect():
+            wanted[divmod(way, n_shards)] = n
+            n_asking += rows
+        idle = idle + 1 if apart is not None and wanted.sum() >= apart else 0
+        apart, round_ = int(wanted.sum()), round_ + 1
+        if not apart or idle == IDLE_ROUNDS:
+            return state
+        most = F.get(F.lit(allowed_moves(wanted, room).ravel().tolist()), F.col("way"))
+        moving = numbered(asking.where("way is not null"), "way", "pool", n_asking, "before", "n").select(
+            "pool", "shard", "goal", F.greatest(F.least("n", most - F.col("before")), F.lit(0)).alias("n")).where("n > 0")
         state = staged(
-            moving.select("pool", "shard", (F.col("n") - F.col("moved")).alias("n"))
-            .unionByName(moving.where("moved > 0").select("pool", F.col("goal").alias("shard"), F.col("moved").alias("n")))
+            asking.select("pool", "shard", "n")
+            .unionByName(moving.select("pool", "shard", (-F.col("n")).alias("n")))
+            .unionByName(moving.select("pool", F.col("goal").alias("shard"), "n"))
             .groupBy("pool", "shard").agg(F.sum("n").alias("n")).where("n > 0"), "shard_counts")
-    return state
 
 
 def balanced_shards(docs: DataFrame, n_shards: int = 24, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

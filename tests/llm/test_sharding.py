@@ -38,6 +38,16 @@ def test_a_group_larger_than_a_shard_fills_few_shards(spark):
     assert len(homes) <= 8
 
 
+@pytest.mark.parametrize("copies", [2, 3])
+def test_copies_come_together_where_every_text_has_some(spark, copies):
+    found = check([(i, f"text {i // copies}", 1) for i in range(6000)], 24, spark)
+    homes = defaultdict(set)
+    for r in found:
+        homes[r.doc_id // copies].add(r.shard)
+    split = sum(len(h) > 1 for h in homes.values())
+    assert split <= 24
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "a", 1)], [(None, None, None)] * 5 + [(3, "", 1)] * 4, [(i, "all alike", 1) for i in range(100)]])
 def test_odd_tables(spark, rows):
     check(rows, 24, spark)
