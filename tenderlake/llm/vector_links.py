@@ -5,7 +5,8 @@ loss. Each code is cut into chunks, and a table per chunk lists the vectors by i
 bits. Two vectors are candidates if some chunk of their codes differs in at most
 one bit and the whole codes differ in few; candidates are then compared by the
 cosine of the original vectors. A second rotation from another start gives further
-tables, which catch most pairs that the first ones miss.
+tables, which catch most pairs that the first ones miss. Vectors of each dimension
+have rotations and tables of their own.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from tenderlake.llm.components import connected_components
 from tenderlake.llm.staging import staged
 from tenderlake.sources.tables import read_table
 
-#: The rotations are learned on this many vectors at most; all vectors are indexed.
+#: A dimension's rotations are learned on this many vectors at most; all are indexed.
 MAX_SAMPLE = 10_000
 CODE_BITS = 64
 CHUNKS = 4
@@ -52,38 +53,47 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return flat.reshape(len(vectors), -1) if len(vectors) else flat.reshape(0, 1)
 
 
+def _rotations(vectors: DataFrame) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The middle of vectors of one dimension, and their rotations. So few vectors
+    that a code has a bit for each need none: all are compared."""
+    sample = vectors.orderBy(F.xxhash64("key"), "key").limit(MAX_SAMPLE).select("vector").toArrow()["vector"].combine_chunks()
+    sample = _unit(_matrix(sample.chunk(0) if isinstance(sample, pa.ChunkedArray) else sample))
+    middle = sample.mean(axis=0)
+    return middle, [learn_rotation(sample - middle, min(CODE_BITS, sample.shape[1]), seed) for seed in range(ROTATIONS)] if len(sample) > CODE_BITS else []
+
+
 def _pairs(nodes: DataFrame, least: float) -> DataFrame:
     """Pairs ``a`` < ``b`` of node keys with a cosine of ``least`` or more."""
-    sample = nodes.orderBy(F.xxhash64("key"), "key").limit(MAX_SAMPLE).select("vector").toArrow()["vector"].combine_chunks()
-    sample = _unit(_matrix(sample.chunk(0) if isinstance(sample, pa.ChunkedArray) else sample))
-    middle = sample.mean(axis=0) if len(sample) else np.zeros(1)
-    bits = min(CODE_BITS, sample.shape[1])
-    turns = [learn_rotation(sample - middle, bits, seed) for seed in range(ROTATIONS)] if len(sample) > 1 else []
-    learned = nodes.sparkSession.sparkContext.broadcast((middle, turns))
+    sizes = [r["size"] for r in nodes.select("size").distinct().collect()]
+    learned = nodes.sparkSession.sparkContext.broadcast({size: _rotations(nodes.where(F.col("size") == size)) for size in sizes})
 
     @F.arrow_udf("struct<codes: array<bigint>, chunks: array<int>>")
     def encode(vectors: pa.Array) -> pa.Array:
-        middle, turns = learned.value
-        units = _unit(_matrix(vectors)) - middle
-        codes, chunks = [], []
-        for turn in turns:
-            signs = units @ turn >= 0
-            padded = np.zeros((len(signs), 64), dtype=bool)
-            padded[:, : signs.shape[1]] = signs
-            codes.append(np.packbits(padded, axis=1, bitorder="little").view(np.int64)[:, 0])
-            for part in np.array_split(np.arange(signs.shape[1]), CHUNKS):
-                chunks.append(signs[:, part] @ (1 << np.arange(len(part))))
+        codes = np.zeros((len(vectors), ROTATIONS), dtype=np.int64)
+        chunks = np.zeros((len(vectors), ROTATIONS * CHUNKS), dtype=np.int32)
+        sizes = vectors.value_lengths().to_numpy(zero_copy_only=False)
+        for size in np.unique(sizes):
+            rows = np.flatnonzero(sizes == size)
+            middle, turns = learned.value[int(size)]
+            units = _unit(_matrix(vectors.take(pa.array(rows)))) - middle
+            for i, turn in enumerate(turns):
+                signs = units @ turn >= 0
+                padded = np.zeros((len(signs), 64), dtype=bool)
+                padded[:, : signs.shape[1]] = signs
+                codes[rows, i] = np.packbits(padded, axis=1, bitorder="little").view(np.int64)[:, 0]
+                for k, part in enumerate(np.array_split(np.arange(signs.shape[1]), CHUNKS)):
+                    chunks[rows, i * CHUNKS + k] = signs[:, part] @ (1 << np.arange(len(part)))
         return pa.StructArray.from_arrays(
-            [pa.array(list(np.array(codes, dtype=np.int64).reshape(len(turns), -1).T), pa.list_(pa.int64())),
-             pa.array(list(np.array(chunks, dtype=np.int32).reshape(len(turns) * CHUNKS, -1).T), pa.list_(pa.int32()))], names=["codes", "chunks"])
+            [pa.array(list(codes), pa.list_(pa.int64())), pa.array(list(chunks), pa.list_(pa.int32()))], names=["codes", "chunks"])
 
-    coded = staged(nodes.select("key", "label", encode("vector").alias("c")).select("key", "label", "c.*"), "vector_codes")
-    entries = coded.select("key", "label", "codes", F.posexplode("chunks").alias("table", "chunk"))
-    flips = F.array(F.lit(0), *[F.lit(1 << i) for i in range(-(-bits // CHUNKS))])
-    probes = entries.select(F.col("key").alias("a"), "label", F.col("codes").alias("codes_a"), "table",
+    coded = staged(nodes.select("key", "label", "size", encode("vector").alias("c")).select("key", "label", "size", "c.*"), "vector_codes")
+    entries = coded.select("key", "label", "size", "codes", F.posexplode("chunks").alias("table", "chunk"))
+    bits = F.least("size", F.lit(CODE_BITS))
+    flips = F.slice(F.array(F.lit(0), *[F.lit(1 << i) for i in range(-(-CODE_BITS // CHUNKS))]), F.lit(1), F.ceil(bits / CHUNKS).cast("int") + 1)
+    probes = entries.select(F.col("key").alias("a"), "label", "size", F.col("codes").alias("codes_a"), "table",
                             F.explode(F.transform(flips, lambda bit: F.col("chunk").bitwiseXOR(bit))).alias("chunk"))
     differing = " + ".join(f"bit_count(codes[{i}] ^ codes_a[{i}])" for i in range(ROTATIONS))
-    near = (probes.join(entries.withColumnRenamed("key", "b"), ["label", "table", "chunk"])
+    near = (probes.join(entries.withColumnRenamed("key", "b"), ["label", "size", "table", "chunk"])
             .where("a < b").where(F.expr(differing) <= MAX_DIFFERING * bits * ROTATIONS).select("a", "b").distinct())
 
     def dot(x: str, y: str):
@@ -96,7 +106,8 @@ def _pairs(nodes: DataFrame, least: float) -> DataFrame:
 
 
 def link_vectors(rows: DataFrame, least: float = 0.93) -> DataFrame:
-    """Link the embeddings of equal ``label`` whose cosine is ``least`` or more.
+    """Link the embeddings of equal ``label`` and dimension whose cosine is ``least``
+    or more.
 
     ``rows`` has ``vec_id``, ``embedding`` and ``label``. Returns, per row:
     ``vec_id``, ``n_links`` (other vectors linked directly), ``component_id`` (the
@@ -104,19 +115,18 @@ def link_vectors(rows: DataFrame, least: float = 0.93) -> DataFrame:
     that is its own). Every link returned is exact; the index may miss a few close
     to the limit. Equal vectors are compared once and counted as often as they
     occur. Null, empty and zero vectors, those with null or non-finite components,
-    those of another dimension than most, and rows without id or label link with
-    nothing. Repeated rows are one vector. Other columns are not read.
+    and rows without id or label link with nothing. Repeated rows are one vector. Other columns are not read.
     """
     rows = rows.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding", "label")
     sound = "forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity')) and exists(embedding, x -> x <> 0)"
     valid = rows.where("vec_id is not null and label is not null").where(sound)
-    size = valid.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
     content = [F.xxhash64("embedding").alias("hash"), F.xxhash64(F.lit(1), "embedding").alias("check")]
-    valid = valid.where(F.size("embedding") == (size["size"] if size else 0)).select("vec_id", "label", *content, "embedding")
+    valid = valid.select("vec_id", "label", *content, "embedding")
     same = ["label", "hash", "check"]
     members = valid.groupBy("vec_id", *same).agg(F.any_value("embedding").alias("embedding"))
     nodes = staged(members.groupBy(*same).agg(
-        F.min("vec_id").alias("key"), F.count("*").alias("copies"), F.any_value("embedding").alias("vector")), "vector_nodes")
+        F.min("vec_id").alias("key"), F.count("*").alias("copies"), F.any_value("embedding").alias("vector")).withColumn(
+            "size", F.size("vector")), "vector_nodes")
 
     links = staged(_pairs(nodes, least), "vector_links")
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -124,7 +134,7 @@ def link_vectors(rows: DataFrame, least: float = 0.93) -> DataFrame:
     found = (nodes.select(*same, "key", "copies").join(others.withColumnRenamed("a", "key"), "key", "left")
              .join(connected_components(links).withColumnRenamed("node", "key"), "key", "left")
              .select(*same, (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"), F.coalesce("component", "key").alias("found")))
-    linkable = F.expr(f"vec_id is not null and size(embedding) = {size['size'] if size else 0} and {sound}")
+    linkable = F.expr(f"vec_id is not null and {sound}")
     marked = rows.select("vec_id", F.when(linkable, F.col("label")).alias("label"), *content)
     component = F.coalesce("found", "vec_id")
     return marked.join(found, same, "left").select(

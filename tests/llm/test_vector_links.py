@@ -55,3 +55,19 @@ def test_recall_near_the_limit_and_odd_rows(spark):
     for vec_id, *_ in odd:
         assert (result[vec_id].n_links, result[vec_id].component_id, result[vec_id].kept) == (0, vec_id, True)
     assert link_vectors(table.limit(0)).count() == 0
+
+
+def test_vectors_of_every_dimension_are_linked(spark):
+    rng = np.random.default_rng(5)
+    rows = []
+    for size, n in ((64, 200), (48, 100), (6, 80), (20, 3), (3, 1)):
+        base = rng.normal(size=(n, size))
+        for v in (base, base + rng.normal(size=base.shape) * 0.2, base[:2]):
+            rows += [(len(rows) + i, x.tolist(), 1) for i, x in enumerate(v)]
+    found = {r.vec_id: r for r in link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int").repartition(3)).collect()}
+    for size in (64, 48, 6, 20, 3):
+        expected = brute_force([r for r in rows if len(r[1]) == size])
+        total, got = sum(n for n, _ in expected.values()), sum(found[i].n_links for i in expected)
+        assert 0.9 * total <= got <= total and all(found[i].n_links <= n for i, (n, _) in expected.items())
+        if size in (20, 3):
+            assert got == total > 0
