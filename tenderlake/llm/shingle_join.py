@@ -2,8 +2,8 @@
 
 Every distinct shingle set is entered, under its rarest shingles only, into an
 index with one list per shingle. Two sets can reach the threshold only if they
-meet in such a list, at positions that leave enough shingles to come; blocks of
-a list whose size and position rule that out are skipped unread. The sets that
+meet in such a list, at positions that leave enough shingles to come; pairs whose
+sizes and positions rule that out are dropped before their texts are read. The sets that
 remain are not all compared with each other: a set that proves highly similar to
 another takes over what that one's comparisons have shown, so only pairs that
 are not yet connected are computed.
