@@ -20,15 +20,12 @@ Options: ``scans`` (a JSON list of objects with ``scan_id``, ``date_initial``,
 ``max_retries``), or the same keys as single options for one scan;
 ``base_url``; ``timeout`` (seconds, default 30); ``pages_per_task``
 (default 20); ``backoff_unit`` (default 1.0); ``run_date`` (``YYYY-MM-DD``,
-default today, for missing date bounds); ``transport`` (``http``, default, or
-``files`` with ``root``: a folder with ``scan_id=<id>/page=<n>/`` holding JSON
-lines of ``status``, ``body`` and ``transport_error``, one per attempt).
+default today, for missing date bounds).
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import glob
 import json
 import sys
 import time
@@ -87,12 +84,10 @@ def _scan_from(options: dict, run_date: dt.date) -> Scan:
 
 
 class _Fetcher:
-    """Fetches one page attempt; ``http`` or ``files`` transport."""
+    """Fetches pages over HTTP, one attempt at a time."""
 
     def __init__(self, options: dict):
-        self.transport = options.get("transport", "http")
         self.base_url = str(options.get("base_url", "")).rstrip("/")
-        self.root = options.get("root")
         self.timeout = float(options.get("timeout", 30))
         self.backoff_unit = float(options.get("backoff_unit", 1.0))
 
@@ -102,13 +97,6 @@ class _Fetcher:
 
     def attempt(self, scan: Scan, page: int, attempt: int) -> tuple[int | None, str | None, str | None, bool]:
         """``(status, body, transport_error, timed_out)`` of one attempt."""
-        if self.transport == "files":
-            files = sorted(glob.glob(f"{self.root}/scan_id={scan.scan_id}/page={page}/*.json"))
-            lines = [json.loads(x) for f in files for x in open(f, encoding="utf-8") if x.strip()]
-            if not lines:
-                return None, None, "no response landed for this page", False
-            got = lines[min(attempt, len(lines)) - 1]
-            return got.get("status"), got.get("body"), got.get("transport_error"), False
         try:
             req = urllib.request.Request(self.url(scan, page), headers={"Accept": "application/json"})
             with urllib.request.urlopen(req, timeout=self.timeout) as resp:
@@ -167,6 +155,8 @@ def _stops(page: int, payload, total: int | None, cap: int | None) -> bool:
 
 
 class PagedApiReader(DataSourceReader):
+    fetcher = _Fetcher
+
     def __init__(self, options: dict):
         self.options = dict(options)
         run_date = dt.date.fromisoformat(self.options["run_date"]) if self.options.get("run_date") else dt.date.today()
@@ -177,7 +167,7 @@ class PagedApiReader(DataSourceReader):
     def partitions(self):
         """Probe page 1 of each scan for its declared total; only the totals
         reach the driver, the pages themselves are fetched by tasks."""
-        fetcher = _Fetcher(self.options)
+        fetcher = self.fetcher(self.options)
 
         def probe(scan):
             _, payload = fetcher.page(scan, 1)
@@ -198,7 +188,7 @@ class PagedApiReader(DataSourceReader):
         return parts
 
     def read(self, partition: PageRange):
-        fetcher = _Fetcher(self.options)
+        fetcher = self.fetcher(self.options)
         scan = partition.scan
         if partition.last is not None:
             for page in range(partition.first, partition.last + 1):

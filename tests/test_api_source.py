@@ -1,12 +1,14 @@
-"""The paged API source, over a file-backed transport built by the test."""
+"""The paged API source, with answers that the test puts into files."""
 
 import json
 import os
 import subprocess
 import sys
 
+import pytest
+
 from tenderlake.operators import paging as P
-from tenderlake.sources.api_source import register
+from tests.landed_pages import register
 
 
 def land(root, scan, page, *attempts):
@@ -24,7 +26,7 @@ def envelope(n, **totals):
 
 def read(spark, root, scans, **options):
     register(spark)
-    reader = (spark.read.format("procurement_pages").option("transport", "files").option("root", root)
+    reader = (spark.read.format("landed_pages").option("root", root)
               .option("base_url", "https://api.example.test").option("backoff_unit", "0")
               .option("pages_per_task", "2").option("scans", json.dumps(scans)))
     for k, v in options.items():
@@ -77,12 +79,20 @@ def test_workers_need_not_have_the_package(scratch):
 import sys
 sys.path.insert(0, {os.path.dirname(os.path.dirname(os.path.abspath(__file__)))!r})
 from tenderlake.session import build_session
-from tenderlake.sources.api_source import register
+from tests.landed_pages import register
 spark = build_session("local[1]", 1)
 register(spark)
-pages = spark.read.format("procurement_pages").option("transport", "files").option("root", {scratch!r}).option("scan_id", "a").load()
+pages = spark.read.format("landed_pages").option("root", {scratch!r}).option("scan_id", "a").load()
 print("pages:", pages.count())
 """
     env = {k: v for k, v in os.environ.items() if k not in ("PYTHONPATH", "PYSPARK_GATEWAY_PORT", "PYSPARK_GATEWAY_SECRET")}
     done = subprocess.run([sys.executable, "-c", program], cwd=scratch, env=env, capture_output=True, text=True, timeout=300)
     assert "pages: 1" in done.stdout, done.stderr[-2000:]
+
+
+def test_the_source_itself_asks_only_the_server(spark, scratch):
+    land(scratch, "a", 1, (200, envelope(2, totalPaginas=1), None))
+    register(spark)
+    reader = spark.read.format("procurement_pages").option("transport", "files").option("root", scratch).option("scan_id", "a")
+    with pytest.raises(Exception, match="unknown url type"):  # no base_url: there is no server to ask
+        reader.load().collect()
