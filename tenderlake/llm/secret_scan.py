@@ -1,11 +1,11 @@
 """Finds credentials in texts, with built-in Spark functions only.
 
 Three patterns catch values that are assigned to a telling name, access keys and
-long hexadecimal strings. Other strings that mix letters and digits are judged by
-the Shannon entropy of a window that slides over them: character counts are
-updated by the character that enters and the one that leaves, and the highest
-entropy is held against a limit for the string's character class. Strings that an
-allow-list knows to be harmless are left alone.
+long hexadecimal strings. Other unbroken strings are judged by the Shannon entropy
+of a window that slides over them: character counts are updated by the character
+that enters and the one that leaves, and the highest entropy is held against a
+limit for the string's character class. Strings that an allow-list knows to be
+harmless are left alone. The time for a string grows with its length only.
 """
 
 from __future__ import annotations
@@ -22,32 +22,43 @@ KINDS = ("assign", "access", "hex", "entropy")
 ASSIGN = r"""(?:(?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"(AKIA[A-Z0-9]{16,})"
 HEX = r"([0-9a-f]{24,})"
-MIXED = r"(?<![A-Za-z0-9+/=_-])(?=[A-Za-z+/=_-]*[0-9])([A-Za-z0-9+/=_-]{20,})"
+UNBROKEN = r"(?<![A-Za-z0-9+/=_-])([A-Za-z0-9+/=_-]{20,})"
 
 WINDOW = 20
-#: Least entropy in bits per character, by the characters a string is made of.
-HEX_CLASS, HEX_BITS = r"^[0-9A-Fa-f]+$", 3.0
-ONE_CASE_CLASS, ONE_CASE_BITS = r"^([0-9a-z_-]+|[0-9A-Z_-]+)$", 3.5
-OTHER_BITS = 3.8
-
-#: Harmless strings: UUIDs, digits with separators, and words or paths in which
-#: digits only end a part.
-ALLOWED = (
-    r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
-    r"^[0-9+/=_-]+$",
-    r"^([A-Za-z]*[0-9]{0,4}[/=_-]+)*[A-Za-z]*[0-9]{0,4}$",
+#: Least entropy in bits per character, by the characters a string is made of: the
+#: first class that fits counts. Letters alone have to look more random than others,
+#: since words do not.
+CLASSES = (
+    (r"^[0-9A-Fa-f]+$", 3.0),
+    (r"^([a-z_-]+|[A-Z_-]+)$", 3.8),
+    (r"^[A-Za-z_-]+$", 3.9),
+    (r"^([0-9a-z_-]+|[0-9A-Z_-]+)$", 3.5),
+    (r"", 3.8),
 )
 
+#: Harmless strings: UUIDs, digits with separators, and names or paths whose parts
+#: are words, in one case or capitalised, or numbers; a number may end a word.
+UUID = r"^[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}$"
+DIGITS = r"^[0-9+/=_-]+$"
+SEPARATORS, WORD = r"[+/=_-]+", r"^([A-Za-z]?[a-z]{0,18}|[A-Z]{0,18})[0-9]{0,4}$"
+
+RUN = 256
 _SPANS = "array<struct<start: int, kind: int, end: int>>"
 
 
+def _once(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` computed once, also where ``use`` repeats it or
+    reads it inside a loop over an array."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _matches(text: Column, pattern: str, kind: str, keep=None) -> Column:
     """Spans of the pattern's matches, found by the lengths of what lies between
-    them. ``keep`` judges the first group of each."""
+    them. ``keep`` judges the first group of each. Texts with very many matches are
+    walked in runs of ``RUN`` matches, since a list is copied whenever it grows."""
     found, values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.regexp_extract_all(text, F.lit(pattern), F.lit(1))
     between = F.split(text, pattern, -1)
     pieces = F.arrays_zip(between.alias("gap"), found.alias("hit"), values.alias("value"))
-    start_state = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
 
     def add(state: Column, piece: Column) -> Column:
         start = state["at"] + F.length(piece["gap"])
@@ -56,38 +67,56 @@ def _matches(text: Column, pattern: str, kind: str, keep=None) -> Column:
         real = piece["hit"].isNotNull() if keep is None else piece["hit"].isNotNull() & keep(piece["value"])
         return F.struct(F.coalesce(end, start).alias("at"), F.when(real, F.concat(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
 
-    spans = F.aggregate(pieces, start_state, add, lambda state: state["spans"])
-    return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(_SPANS))
+    def length(run: Column) -> Column:
+        return F.aggregate(run, F.lit(0), lambda total, p: total + F.length(p["gap"]) + F.coalesce(F.length(p["hit"]), F.lit(0)))
+
+    def spans_of(runs: Column) -> Column:
+        begins = F.aggregate(runs, F.array(F.lit(0)), lambda ends, run: F.concat(ends, F.array(F.element_at(ends, -1) + length(run))))
+        return F.flatten(F.transform(F.arrays_zip(runs.alias("run"), F.slice(begins, F.lit(1), F.size(runs)).alias("at")), lambda r: F.aggregate(
+            r["run"], F.struct(r["at"].alias("at"), F.array().cast(_SPANS).alias("spans")), add, lambda state: state["spans"])))
+
+    runs = _once(pieces, lambda p: F.transform(F.sequence(F.lit(0), F.floor((F.size(p) - 1) / RUN).cast("int")), lambda i: F.slice(p, i * RUN + 1, F.lit(RUN))))
+    return F.when(text.rlike(pattern), _once(runs, spans_of)).otherwise(F.array().cast(_SPANS))
 
 
 def highest_entropy(string: Column, window: int = WINDOW) -> Column:
     """The highest Shannon entropy, in bits per character, of any ``window``
     consecutive ASCII characters of ``string``."""
     weight = F.array(F.lit(0.0), *[F.lit(n * math.log2(n)) for n in range(1, window + 2)])
-    start = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("sum"), F.lit(float("inf")).alias("least"))
-
-    def slide(state: Column, at: Column) -> Column:
-        enters = F.ascii(F.substring(string, at, F.lit(1)))
-        leaves = F.when(at > window, F.ascii(F.substring(string, at - window, F.lit(1)))).otherwise(-1)
-        held, held_out = F.get(state["counts"], enters), F.get(state["counts"], leaves)
-        change = F.when(enters == leaves, 0.0).otherwise(
-            F.get(weight, held + 1) - F.get(weight, held)
-            + F.when(leaves >= 0, F.get(weight, held_out - 1) - F.get(weight, held_out)).otherwise(0.0))
-        counts = F.transform(state["counts"], lambda n, i: n + (i == enters).cast("int") - (i == leaves).cast("int"))
-        total = state["sum"] + change
-        return F.struct(counts.alias("counts"), total.alias("sum"),
-                        F.when(at >= window, F.least(state["least"], total)).otherwise(state["least"]).alias("least"))
-
-    least = F.aggregate(F.sequence(F.lit(1), F.length(string)), start, slide, lambda state: state["least"])
+    # The counts are a text with a character for each ASCII code, "0" for a count of 0.
+    # ``sum`` is of the window before the step; ``least`` of the full ones before that.
+    start = F.struct(F.lit("0" * 128).alias("counts"), F.lit(0.0).alias("sum"), F.lit(float("inf")).alias("least"))
+
+    def held(counts: Column, code: Column) -> Column:
+        return F.ascii(F.substring(counts, code + 1, F.lit(1))) - 48
+
+    def put(counts: Column, code: Column, count: Column) -> Column:
+        return F.overlay(counts, F.char(count + 48), code + 1, F.lit(1))
+
+    def slide(state: Column, step: Column) -> Column:
+        counts, enters, leaves = state["counts"], step["enters"], step["leaves"]
+        more, less = held(counts, enters) + 1, held(counts, leaves) - 1
+        grown = put(counts, enters, more)
+        rise = F.get(weight, more) - F.get(weight, more - 1)
+        same = enters.eqNullSafe(leaves)
+        return F.struct(
+            F.when(same, counts).when(leaves.isNull(), grown).otherwise(put(grown, leaves, less)).alias("counts"),
+            (state["sum"] + F.when(same, 0.0).when(leaves.isNull(), rise).otherwise(rise + F.get(weight, less) - F.get(weight, less + 1))).alias("sum"),
+            F.when(leaves.isNull(), state["least"]).otherwise(F.least(state["least"], state["sum"])).alias("least"))
+
+    def steps(codes: Column) -> Column:
+        left = F.concat(F.array_repeat(F.lit(None).cast("int"), window), F.slice(codes, F.lit(1), F.greatest(F.size(codes) - window, F.lit(0))))
+        return F.arrays_zip(codes.alias("enters"), left.alias("leaves"))
+
+    codes = F.transform(F.split(string, ""), lambda c: F.ascii(c))
+    least = _once(codes, lambda c: F.aggregate(steps(c), start, slide, lambda state: F.least(state["least"], state["sum"])))
     return F.lit(math.log2(window)) - least / window
 
 
 def _random_looking(string: Column) -> Column:
-    allowed = F.lit(False)
-    for pattern in ALLOWED:
-        allowed = allowed | string.rlike(pattern)
-    limit = F.when(string.rlike(HEX_CLASS), HEX_BITS).when(string.rlike(ONE_CASE_CLASS), ONE_CASE_BITS).otherwise(OTHER_BITS)
-    return F.when(allowed, False).otherwise(highest_entropy(string) >= limit)
+    words = F.forall(F.split(string, SEPARATORS), lambda part: part.rlike(WORD))
+    limit = F.coalesce(*[F.when(string.rlike(characters), bits) for characters, bits in CLASSES])
+    return F.when(string.rlike(UUID) | string.rlike(DIGITS) | words, False).otherwise(highest_entropy(string) >= limit)
 
 
 def secret_spans(text: Column) -> Column:
@@ -100,7 +129,7 @@ def secret_spans(text: Column) -> Column:
         _matches(text, ASSIGN, "assign", lambda value: F.length(value) >= 6),
         _matches(text, ACCESS, "access"),
         _matches(text, HEX, "hex"),
-        _matches(text, MIXED, "entropy", _random_looking)))
+        _matches(text, UNBROKEN, "entropy", _random_looking)))
 
 
 def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
@@ -135,6 +164,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in ``documents``: counts of the pattern kinds, a digest of their
     spans, and the spans of all kinds."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", secret_spans(F.col("text")).alias("found"))
-    counts = [F.size(F.filter("found", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}") for k in range(3)]
+    kinds = F.col("found.kind")
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{KINDS[k]}") for k in range(3)]
     base = F.filter("found", lambda s: s["kind"] < 3)
     return docs.select("doc_id", *counts, F.sha2(_listed(base).cast("binary"), 256).alias("base_sha256"), _listed(F.col("found")).alias("spans"))
