@@ -62,7 +62,6 @@ def upsert(
     order: Sequence[str],
     key: str = S.KEY,
     fields: Sequence[str] = S.VALUE_FIELDS,
-    assume_keyed: bool = False,
 ) -> DataFrame:
     """Apply ``ops`` to ``target`` and return the resulting table, with
     ``target``'s columns.
@@ -70,13 +69,16 @@ def upsert(
     Keyless operations are skipped. Each touched key takes the ``fields`` of
     its last operation, nulls included; the table's other columns are kept
     for existing keys and null for new ones; untouched rows are unchanged;
-    nothing is deleted. Table and operations meet in one full outer join on
-    the key.
+    nothing is deleted.
     """
-    keyed = ops if assume_keyed else keyed_operations(ops, key)
-    last = collapse_last(keyed.select(key, *fields, *order), order, key).select(key, *fields)
-    columns = target.columns
+    last = collapse_last(keyed_operations(ops, key).select(key, *fields, *order), order, key)
+    return apply_last(target, last, key, fields)
 
+
+def apply_last(target: DataFrame, last: DataFrame, key: str = S.KEY, fields: Sequence[str] = S.VALUE_FIELDS) -> DataFrame:
+    """The upsert of operations that are already one per key. Table and
+    operations meet in one full outer join on the key."""
+    columns = target.columns
     t = target.alias("t")
     n = last.select(F.col(key), fields_struct(fields).alias(_LAST)).alias("n")
     joined = t.join(n, F.col(f"t.{key}") == F.col(f"n.{key}"), "full_outer")
@@ -91,31 +93,42 @@ def upsert(
     )
 
 
-def stored_rows(target: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
-    """``(key, _stored)`` for the rows of the table."""
-    return target.select(F.col(key), fields_struct(fields).alias(_STORED))
+def last_writers(ops: DataFrame, order: Sequence[str], source: Sequence[str], key: str = S.KEY) -> DataFrame:
+    """For each key that ``ops`` write, the ``source`` columns of the operation
+    that wrote it last, and ``writes``, how many did."""
+    writer = F.max_by(F.struct(*source), order_key(order)).alias(_LAST)
+    found = keyed_operations(ops, key).groupBy(key).agg(writer, F.count("*").alias("writes"))
+    return found.select(key, f"{_LAST}.*", "writes")
+
+
+def fields_print(fields: Sequence[str] = S.VALUE_FIELDS) -> Column:
+    """A 128-bit fingerprint of a row's fields. Hashes pass over nulls, so where they
+    are is hashed, too."""
+    absent = F.array(*[F.col(c).isNull() for c in fields])
+    return F.struct(F.xxhash64(absent, *fields).alias("a"), F.xxhash64(F.lit(1), absent, *fields).alias("b"))
 
 
 def with_predecessors(
     target: DataFrame,
     keyed_ops: DataFrame,
     order: Sequence[str],
+    group: Sequence[str] = (),
     key: str = S.KEY,
     fields: Sequence[str] = S.VALUE_FIELDS,
 ) -> DataFrame:
-    """Each keyed operation with what it overwrites: ``matched`` (its key
-    existed, in ``target`` or through an earlier operation) and ``updated``
-    (matched, and some field differs from the row it overwrites, comparing
-    null-safely). The row overwritten is the previous operation on the same
-    key, or for a key's first operation the stored row."""
-    stored = stored_rows(target, key, fields)
-    cur = keyed_ops.withColumn("_fields", fields_struct(fields))
-    seq = previous_in_order(cur, key, order, F.col("_fields"), _PREV).withColumn("_first", F.col(_PREV).isNull())
-    joined = seq.join(stored, key, "left")
-    before = F.when(F.col("_first"), F.col(_STORED)).otherwise(F.col(_PREV))
-    matched = ~F.col("_first") | F.col(_STORED).isNotNull()
-    updated = matched & ~before.eqNullSafe(F.col("_fields"))
-    return joined.withColumn("matched", matched).withColumn("updated", updated).drop(_PREV, _STORED, "_first", "_fields")
+    """Each keyed operation (key, ``order`` and ``group`` columns) with what it
+    overwrites: ``matched`` (its key existed, in ``target`` or through an earlier
+    operation) and ``updated`` (matched, and some field differs from the row it
+    overwrites, comparing null-safely). The row overwritten is the previous
+    operation on the same key, or for a key's first operation the stored row.
+    Only fingerprints of the fields are sorted and joined."""
+    stored = target.select(F.col(key), fields_print(fields).alias(_STORED))
+    kept = dict.fromkeys([key, *order, *group])
+    cur = keyed_ops.select(*kept, fields_print(fields).alias("_print"))
+    seq = previous_in_order(cur, key, order, F.col("_print"), _PREV)
+    matched = F.col(_PREV).isNotNull() | F.col(_STORED).isNotNull()
+    updated = matched & (F.coalesce(_PREV, _STORED) != F.col("_print"))
+    return seq.join(stored, key, "left").select(*kept, matched.alias("matched"), F.coalesce(updated, F.lit(False)).alias("updated"))
 
 
 def counters(keyless: DataFrame, judged_ops: DataFrame, group: Sequence[str] = ()) -> DataFrame:
@@ -141,11 +154,16 @@ def change_preview(target: DataFrame, ops: DataFrame, order: Sequence[str], key:
     """For each key the operations touch: ``insert`` when the table lacks it,
     ``update`` when its last operation changes a field, else ``unchanged``."""
     last = collapse_last(keyed_operations(ops, key).select(key, *fields, *order), order, key)
-    stored = stored_rows(target, key, fields)
-    joined = last.select(F.col(key), fields_struct(fields).alias(_LAST)).join(stored, key, "left")
+    return preview_last(target, last, key, fields)
+
+
+def preview_last(target: DataFrame, last: DataFrame, key: str = S.KEY, fields: Sequence[str] = S.VALUE_FIELDS) -> DataFrame:
+    """The preview for operations that are already one per key."""
+    stored = target.select(F.col(key), fields_print(fields).alias(_STORED))
+    joined = last.select(F.col(key), fields_print(fields).alias(_LAST)).join(stored, key, "left")
     action = (
         F.when(F.col(_STORED).isNull(), F.lit("insert"))
-        .when(~F.col(_STORED).eqNullSafe(F.col(_LAST)), F.lit("update"))
+        .when(F.col(_STORED) != F.col(_LAST), F.lit("update"))
         .otherwise(F.lit("unchanged"))
     )
     return joined.select(key, action.alias("action"))

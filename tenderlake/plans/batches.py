@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tenderlake import schema as S
 from tenderlake.operators import upsert as U
 from tenderlake.operators.filters import drop_keyless_rows as _drop_keyless, key_present
-from tenderlake.session import new_output_dir, prepare
+from tenderlake.session import materialize, new_output_dir, prepare
 from tenderlake.sources.keyed_table import KeyedTable
 from tenderlake.sources.tables import CONTRACT_BATCHES, CONTRACTS_STORE, read_table
 
@@ -46,7 +46,7 @@ def load_counters(target: DataFrame, ops: DataFrame, group: tuple[str, ...] = ()
     """Loader counters for applying ``ops`` to ``target`` in order."""
     keyed = ops.filter(key_present(F.col(S.KEY)))
     keyless = ops.filter(~key_present(F.col(S.KEY)) | F.col(S.KEY).isNull())
-    judged = U.with_predecessors(target, keyed, ORDER)
+    judged = U.with_predecessors(target, keyed, ORDER, group)
     return U.counters(keyless, judged, group)
 
 
@@ -105,23 +105,25 @@ def upsert_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 COUNTER_SCHEMA = "received bigint, operations bigint, inserted bigint, updated bigint, matched bigint"
 
 
-def write_load(table: KeyedTable, ops: DataFrame) -> DataFrame:
-    """Apply ``ops`` to ``table`` as one load: write a new complete snapshot
-    when the load changes the table, nothing otherwise (an empty or keyless
-    load, or a replay of a load already applied). Returns the counters."""
-    spark = table.spark
+def commit(table: KeyedTable, ops: DataFrame, order: tuple[str, ...]) -> int | None:
+    """Apply ``ops`` to ``table`` as one load, reduced to one operation per key once.
+    Writes a new complete snapshot and returns its number when that inserts a key or
+    changes a stored row; writes nothing otherwise (an empty or keyless load, or a
+    replay of a load already applied). A table with a repeated key fails the load."""
+    table.require_unique_keys()
     current = table.current()
-    counts = load_counters(current, ops).first()
-    if counts["operations"] > 0 and changes_table(current, ops, ORDER):
-        table.write(U.upsert(current, ops, ORDER))
-    return spark.createDataFrame([tuple(counts)], COUNTER_SCHEMA)
+    keyed = U.keyed_operations(ops).select(S.KEY, *S.VALUE_FIELDS, *order)
+    last = materialize(U.collapse_last(keyed, order), "last_operations")
+    if U.preview_last(current, last).filter(F.col("action") != "unchanged").isEmpty():
+        return None
+    return table.write(U.apply_last(current, last))
 
 
-def changes_table(current: DataFrame, ops: DataFrame, order) -> bool:
-    """Whether applying ``ops`` would insert a key or change a stored row:
-    some key's last operation differs from what the table holds."""
-    preview = U.change_preview(current, ops, order)
-    return preview.filter(F.col("action") != "unchanged").limit(1).count() > 0
+def write_load(table: KeyedTable, ops: DataFrame) -> DataFrame:
+    """Apply ``ops`` to ``table`` as one load and return the load counters."""
+    counts = load_counters(table.current(), ops).first()
+    commit(table, ops, ORDER)
+    return table.spark.createDataFrame([tuple(counts)], COUNTER_SCHEMA)
 
 
 def write_keyed_table(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

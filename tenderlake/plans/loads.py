@@ -13,7 +13,7 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlake import schema as S
@@ -23,7 +23,7 @@ from tenderlake.operators import paging as P
 from tenderlake.operators import upsert as U
 from tenderlake.operators.filters import key_present
 from tenderlake.plans import paging as jobs_paging
-from tenderlake.plans.batches import changes_table, read_store
+from tenderlake.plans.batches import commit, read_store
 from tenderlake.plans.feed import QUARANTINE_COLUMNS, read_feed, write_quarantine
 from tenderlake.session import materialize, new_output_dir
 from tenderlake.sources.keyed_table import KeyedTable
@@ -45,22 +45,19 @@ def apply_load(table: KeyedTable, ops: DataFrame, order: Sequence[str], group: S
     """Upsert ``ops`` into ``table`` in ``order`` as one load.
 
     Counters are computed against the current snapshot and saved beside the
-    table; a new snapshot is written only when some operation inserts or
-    changes a row, so an empty load, an all-keyless load or a replay of an
-    applied load writes nothing.
+    table when the load changes it.
     """
     spark = table.spark
     current = table.current()
     keyed = ops.filter(key_present(F.col(S.KEY)))
     keyless = ops.filter(~key_present(F.col(S.KEY)) | F.col(S.KEY).isNull())
-    counts = U.counters(keyless, U.with_predecessors(current, keyed, order), group)
+    counts = U.counters(keyless, U.with_predecessors(current, keyed, order, group), group)
     if group:
         counts = counts.checkpoint() if spark.sparkContext.getCheckpointDir() else counts.cache()
     else:
         counts = spark.createDataFrame([tuple(counts.first())], counts.schema)
-    snapshot = None
-    if changes_table(current, keyed, order):
-        snapshot = table.write(U.upsert(current, keyed, order, assume_keyed=True))
+    snapshot = commit(table, keyed, tuple(order))
+    if snapshot is not None:
         counts.write.mode("overwrite").parquet(f"{table.location}/load_counters/snapshot={snapshot:06d}")
     return LoadResult(table.current(), counts, snapshot, None)
 
@@ -91,7 +88,8 @@ def load_feed_window(
     feed = filters.filter_state(feed, "uf", uf)
     feed = filters.filter_modality(feed, "modality_code", modality)
     judged = materialize(N.dedupe_by(
-        N.normalize(feed).select(*S.FIELD_NAMES, *[c for c in QUARANTINE_COLUMNS if c not in S.FIELD_NAMES], N.VALID),
+        N.normalize(feed).select(*S.FIELD_NAMES, *[c for c in QUARANTINE_COLUMNS if c != "raw_json"],
+                                 _of_rejected("raw_json"), N.VALID),
         "record_seq",
     ), "feed_load")
     target = quarantine or new_output_dir(spark, "feed_quarantine")
@@ -115,19 +113,20 @@ def load_feed_window_into_store(
     return load_feed_window(spark, data_dir, start, end, uf, modality).table
 
 
-def run_scans(spark: SparkSession, data_dir: str, location: str | None = None,
-              quarantine: str | None = None) -> LoadResult:
-    """Run every requested scan end to end, in request order, each on the
-    table the previous one left.
+def _of_rejected(raw: str) -> Column:
+    """Raw text where a record was rejected; of valid ones a load needs the fields only."""
+    return F.when(~F.col(N.VALID), F.col(raw)).alias(raw)
+
+
+def extract_records(spark: SparkSession, data_dir: str, raw_text: Column) -> DataFrame:
+    """The records of every requested scan that runs to its end, judged and
+    normalized: the 25 fields, ``scan_id``, ``page``, ``pos``, ``requested_at``,
+    ``raw_text``, ``errors`` and ``valid``.
 
     Settings are validated first; scans with invalid settings or without
     landed responses are skipped. A scan keeps the pages of its walk, capped
     by its page cap; a counted page that failed, or a page up to its stop
-    that was never landed, fails the scan and it changes nothing. Records of
-    the other scans are normalized and judged, rejected ones quarantined,
-    valid ones with a non-empty id upserted in (request, page, position)
-    order. Counters are reported per scan and count valid records without an id
-    as received.
+    that was never landed, fails the scan and it has no records.
     """
     settings = jobs_paging.valid_settings(spark, data_dir).select("scan_id", "max_pages")
     requests = jobs_paging.read_table(spark, data_dir, jobs_paging.SCAN_REQUESTS).select("scan_id", "requested_at")
@@ -135,20 +134,56 @@ def run_scans(spark: SparkSession, data_dir: str, location: str | None = None,
         settings.select("scan_id"), "scan_id", "left_semi")
     walks = P.truncate(P.decode_pages(latest), caps=settings)
     records = P.explode_items(P.decode_pages(P.counted_responses(latest, walks)), keep_parsed=True)
-    judged = materialize(N.dedupe_by_keys(
+    judged = N.dedupe_by_keys(
         N.normalize_parsed(records, "record", "record_is_object").select(
-            *S.FIELD_NAMES, *jobs_paging.RECORD_KEY, "record_json", N.ERRORS, N.VALID),
+            *S.FIELD_NAMES, *jobs_paging.RECORD_KEY, raw_text, N.ERRORS, N.VALID),
         jobs_paging.RECORD_KEY,
-    ), "scan_run")
+    )
+    return judged.join(requests, "scan_id")
+
+
+#: The order in which the records of a run are upserted.
+RUN_ORDER = ("requested_at", "scan_id", "page", "pos")
+
+
+def run_scans(spark: SparkSession, data_dir: str, location: str | None = None,
+              quarantine: str | None = None) -> LoadResult:
+    """Run every requested scan end to end, in request order, each on the
+    table the previous one left.
+
+    Rejected records are quarantined, valid ones with a non-empty id upserted
+    in (request, page, position) order. Counters are reported per scan and
+    count valid records without an id as received.
+    """
+    judged = materialize(extract_records(spark, data_dir, _of_rejected("record_json")), "scan_run")
     target = quarantine or new_output_dir(spark, "scan_quarantine")
     write_quarantine(judged.filter(~F.col(N.VALID)).select(*jobs_paging.RECORD_KEY, "record_json", N.ERRORS), target)
-    ops = N.valid_only(judged.drop("record_json", N.ERRORS)).join(requests, "scan_id")
-    order = ("requested_at", "scan_id", "page", "pos")
-    result = apply_load(contract_table(spark, data_dir, location), ops, order, group=("scan_id", "requested_at"))
+    ops = N.valid_only(judged.drop("record_json", N.ERRORS))
+    result = apply_load(contract_table(spark, data_dir, location), ops, RUN_ORDER, group=("scan_id", "requested_at"))
     result.quarantine = target
     return result
 
 
+def raw_record_audit_trail(spark: SparkSession, data_dir: str, archive: str | None = None) -> DataFrame:
+    """For every contract that the end-to-end run writes, the raw record whose values
+    it ends with.
+
+    All records that the run extracts, rejected ones included, are first written to
+    ``archive`` (a new folder by default) with their place, cleaned id and verdict. A
+    contract's last write is then found from ids and places alone, and only the
+    records found are read with their text.
+    """
+    location = archive or new_output_dir(spark, "record_archive")
+    extracted = extract_records(spark, data_dir, F.col("record_json"))
+    extracted.select(*RUN_ORDER, S.KEY, N.VALID, N.ERRORS, "record_json").write.parquet(location)
+    archived = spark.read.parquet(location)
+    writers = U.last_writers(archived.filter(F.col(N.VALID)), RUN_ORDER, jobs_paging.RECORD_KEY)
+    stored = read_store(spark, data_dir).select(S.KEY, F.lit(True).alias("was_stored"))
+    texts = archived.select(*jobs_paging.RECORD_KEY, "record_json")
+    return writers.join(texts, list(jobs_paging.RECORD_KEY)).join(stored, S.KEY, "left").select(
+        S.KEY, *jobs_paging.RECORD_KEY, "record_json", "writes", F.coalesce("was_stored", F.lit(False)).alias("was_stored"))
+
+
 def extract_transform_load_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contract table after running every requested scan end to end."""
     return run_scans(spark, data_dir).table

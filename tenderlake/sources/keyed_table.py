@@ -42,6 +42,10 @@ def _snapshot_folders(spark: SparkSession, location: str, committed: bool) -> li
     return sorted(found)
 
 
+class RepeatedKeyError(ValueError):
+    """A table that should have one row per key has more."""
+
+
 class KeyedTable:
     """A table with one row per ``key``, versioned as complete snapshots."""
 
@@ -69,6 +73,13 @@ class KeyedTable:
             return self.base.select(*[f.name for f in self.schema.fields])
         return self.spark.createDataFrame([], self.schema)
 
+    def require_unique_keys(self) -> None:
+        """Fail when the current table holds a key more than once. A load must not
+        build on such a table; it stays as it is. Reads the key column only."""
+        repeated = self.current().groupBy(self.key).count().filter("count > 1").limit(5).collect()
+        if repeated:
+            raise RepeatedKeyError(f"{self.location}: {self.key} occurs more than once: {', '.join(str(r[0]) for r in repeated)}")
+
     def write(self, table: DataFrame) -> int:
         """Write ``table`` as the next snapshot; returns its number. Readers
         keep seeing the previous snapshot until this one is committed."""

@@ -3,7 +3,7 @@ landed tables and on a small copy with nulls, repeated rows and keys."""
 
 import pytest
 
-from tenderlake.plans import batches, feed, store_reports
+from tenderlake.plans import batches, feed, publishing, store_reports
 from tests.compare import check_against_duckdb
 from tests.conftest import data_root
 
@@ -26,6 +26,7 @@ CASES = [
     (batches.per_batch_load_counters, batches.PER_BATCH_LOAD_COUNTERS_SQL),
     (batches.load_summary, batches.LOAD_SUMMARY_SQL),
     (batches.write_keyed_table, batches.WRITE_KEYED_TABLE_SQL),
+    (publishing.publish_dashboard_layer, publishing.PUBLISH_DASHBOARD_LAYER_SQL),
     (feed.filter_date_window, feed.FILTER_DATE_WINDOW_SQL),
     (feed.filter_state, feed.FILTER_STATE_SQL),
     (feed.filter_modality, feed.FILTER_MODALITY_SQL),
