@@ -23,8 +23,9 @@ ORDER = 4
 #: Tasks look up this many of the most frequent n-grams in memory; the others, of
 #: which none is frequent, are joined. Both ways give the same result.
 HELD_NGRAMS = 1_000_000
-#: A band reaches this many interquartile ranges beyond the quartiles.
-BAND_REACH = 4.0
+#: A band reaches this many interquartile ranges beyond the quartiles, and never less
+#: than LEAST_REACH (of the natural logarithm: perplexities a tenth higher or lower).
+BAND_REACH, LEAST_REACH = 4.0, 0.1
 SYMBOLS = b"#*$%&|<>"
 
 _IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS))
@@ -168,7 +169,9 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     than half the words lie in repeated three-word runs. ``kept`` are the others
     whose ``log_perplexity`` lies within their language's band, which spans
     ``BAND_REACH`` interquartile ranges on either side of the quartiles over that
-    language's documents that pass the plain rules. A null language is a language
+    language's documents that pass the plain rules. It is widened to what the same
+    rule gives for their distinct texts, so that a text with many copies does not
+    shut the others out. A null language is a language
     of its own; null texts count as empty; each row is judged by itself. Other
     columns are not read.
     """
@@ -198,17 +201,19 @@ def judge_documents(docs: DataFrame) -> DataFrame:
             + [pa.array(np.concatenate(log_chances)), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(others).view(np.int64)))],
             names=[*found, "log_chances", "others"])
 
-    looked_up = staged(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "lang", measure("text").alias("m")).select(
-        "row", "doc_id", "lang", "m.*"), "text_measures")
+    looked_up = staged(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "lang", F.xxhash64("text").alias("content"), measure("text").alias("m")).select(
+        "row", "doc_id", "lang", "content", "m.*"), "text_measures")
     joined = looked_up.select("row", F.explode("others").alias("ngram")).join(chances, "ngram").groupBy("row").agg(F.sum("log_chance").alias("joined"))
     log_chances = F.col("log_chances") + F.coalesce("joined", F.lit(0.0))
     measured = staged(looked_up.drop("others").join(joined, "row", "left").select(
-        "doc_id", "lang", *counts, F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words").alias("base_failed"),
+        "doc_id", "lang", "content", *counts, F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words").alias("base_failed"),
         F.when(F.col("n_ngrams") > 0, -log_chances / F.col("n_ngrams")).alias("log_perplexity")), "perplexity")
     quartiles = F.percentile_approx("log_perplexity", F.array(F.lit(0.25), F.lit(0.75)), F.lit(10_000))
-    bands = measured.where("not base_failed").groupBy(F.col("lang").alias("language")).agg(quartiles.alias("q")).select(
-        "language", (F.col("q")[0] - BAND_REACH * (F.col("q")[1] - F.col("q")[0])).alias("lowest"),
-        (F.col("q")[1] + BAND_REACH * (F.col("q")[1] - F.col("q")[0])).alias("highest"))
+    passed = measured.where("not base_failed").select(F.col("lang").alias("language"), "content", "log_perplexity")
+    texts = passed.groupBy("language", "content").agg(F.max("log_perplexity").alias("log_perplexity"))
+    reach = F.greatest(BAND_REACH * (F.col("q")[1] - F.col("q")[0]), F.lit(LEAST_REACH))
+    usual = passed.groupBy("language").agg(quartiles.alias("q")).unionByName(texts.groupBy("language").agg(quartiles.alias("q")))
+    bands = usual.groupBy("language").agg(F.min(F.col("q")[0] - reach).alias("lowest"), F.max(F.col("q")[1] + reach).alias("highest"))
     within = F.coalesce(F.col("log_perplexity").between(F.col("lowest"), F.col("highest")), F.lit(False))
     return measured.join(bands, F.col("lang").eqNullSafe(F.col("language")), "left").select(
         "doc_id", *counts, "base_failed", (~F.col("base_failed") & within).alias("kept"), "log_perplexity")

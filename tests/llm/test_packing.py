@@ -4,22 +4,51 @@ from collections import defaultdict
 from tenderlake.llm.packing import LENGTHS, Packer, cost, pack_sequences
 
 
-def test_each_item_goes_where_it_leaves_least_room():
+def total_cost(packer, sizes):
+    bins = packer.pack(sizes)
+    assert sorted(i for b in bins for i in b) == list(range(len(sizes)))
+    return sum(cost(packer.shrunk(sum(sizes[i] for i in b))) for b in bins)
+
+
+def least_cost(packer, sizes):
+    """The cheapest of all ways to share ``sizes`` out among bins."""
+    best = float("inf")
+
+    def place(i, bins):
+        nonlocal best
+        if i == len(sizes):
+            best = min(best, sum(cost(packer.shrunk(b)) for b in bins))
+            return
+        for k in range(len(bins)):
+            if bins[k] + sizes[i] <= packer.lengths[-1]:
+                place(i + 1, [*bins[:k], bins[k] + sizes[i], *bins[k + 1:]])
+        place(i + 1, [*bins, sizes[i]])
+
+    place(0, [])
+    return best
+
+
+def test_costs_stay_close_to_an_exhaustive_search():
     rng = random.Random(1)
-    packer = Packer((50, 100, 200))
-    sizes = [rng.randrange(1, 200) for _ in range(400)]
-    bins, rooms = [], []
-    for i in sorted(range(len(sizes)), key=lambda i: (-sizes[i], i)):
-        fits = [r for r in rooms if r >= sizes[i]]
-        if fits:
-            at = max(k for k, r in enumerate(rooms) if r == min(fits))
-            rooms[at] -= sizes[i]
-        else:
-            rooms.append(min((n for n in (50, 100, 200) if n >= sizes[i]), key=lambda n: cost(n) / n) - sizes[i])
-    found = packer.pack(sizes)
-    assert sorted(i for b in found for i in b) == list(range(len(sizes)))
-    assert len(found) == len(rooms)
-    assert packer.shrunk(50) == 50 and packer.shrunk(51) == 100
+    packer, ratios = Packer(), []
+    for _ in range(60):
+        sizes = [min(8192, int(rng.lognormvariate(6.5, 1)) + 1) for _ in range(7)]
+        ratios.append(total_cost(packer, sizes) / least_cost(packer, sizes))
+    assert max(ratios) < 1.35 and sum(ratios) / len(ratios) < 1.06
+
+
+def test_several_lengths_cost_no_more_than_the_best_single_one():
+    rng = random.Random(2)
+    for sizes in ([601] * 4000, [300] * 500 + [1500] * 500, [rng.randrange(1, 512) for _ in range(3000)], [4097] * 10 + [40] * 2000):
+        single = min(total_cost(Packer((n,)), sizes) for n in LENGTHS if n >= max(sizes))
+        assert total_cost(Packer(), sizes) <= single * 1.001
+
+
+def test_few_documents_wait_and_sizes_may_be_given(spark):
+    docs = spark.range(0, 30_000, 1, 1).selectExpr("id as doc_id", "'x' as text", "600 as n_tokens")
+    rows = pack_sequences(docs, size_col="n_tokens").collect()
+    assert len(rows) == 30_000 and {r.n_words for r in rows} == {600}
+    assert len({r.sequence_id for r in rows}) == 10_000 and {r.sequence_length for r in rows} == {2048}
 
 
 def test_every_word_has_one_place_and_sequences_are_full(spark):

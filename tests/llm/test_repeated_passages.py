@@ -1,9 +1,7 @@
-import hashlib
 import random
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from tenderlake.llm.repeated_passages import cut_repeated_passages
 

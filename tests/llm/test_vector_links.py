@@ -1,5 +1,4 @@
 import numpy as np
-import pytest
 
 from tenderlake.llm.vector_links import embedding_links, link_vectors
 from tests.conftest import data_root
