@@ -6,6 +6,8 @@ whole-stage code generation.
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,10 +35,11 @@ def blank_to_null(col: Column) -> Column:
     return F.nullif(strip(col), F.lit(""))
 
 
-# Accented Latin letters and their base letters, position by position, for
-# folding free-text names (covers Portuguese and the other Latin-1 letters).
-_ACCENTED = "ÁÀÂÃÄÅáàâãäåÉÈÊËéèêëÍÌÎÏíìîïÓÒÔÕÖóòôõöÚÙÛÜúùûüÇçÑñÝýÿ"
-_UNACCENTED = "AAAAAAaaaaaaEEEEeeeeIIIIiiiiOOOOOoooooUUUUuuuuCcNnYyy"
+# Accented Latin letters and their base letters, position by position, for folding
+# free-text names: every letter that Unicode composes of an ASCII letter and marks.
+_DECOMPOSED = {letter: unicodedata.normalize("NFD", letter) for letter in map(chr, range(0xC0, 0x1F00))}
+_ACCENTED = "".join(letter for letter, parts in _DECOMPOSED.items() if len(parts) > 1 and parts[0].isascii())
+_UNACCENTED = "".join(_DECOMPOSED[letter][0] for letter in _ACCENTED)
 
 
 def fold_name(col: Column) -> Column:

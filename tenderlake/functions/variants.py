@@ -43,12 +43,12 @@ def parse(text: Column) -> Column:
 
     ``try_parse_json`` stops after the first complete value, so text such as
     ``{"a": 1} x`` would parse. The text is therefore parsed as the first element
-    of a list whose second is a mark: whatever follows the value keeps the mark
-    from being read in its place.
+    of a list whose second and last is a mark: whatever follows the value keeps the
+    mark from being read in its place, or another element after it.
     """
     listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
     whole = F.transform(F.array(listed), lambda v: F.when(
-        F.try_variant_get(v, "$[1]", "string") == _END_MARK, F.try_variant_get(v, "$[0]", "variant")))
+        (F.try_variant_get(v, "$[1]", "string") == _END_MARK) & F.try_variant_get(v, "$[2]", "variant").isNull(), F.try_variant_get(v, "$[0]", "variant")))
     return F.get(whole, F.lit(0))
 
 

@@ -76,3 +76,21 @@ def next_in_order(
     successors = linked.filter(F.col("_prev_id").isNotNull()).select(
         F.col("_prev_id").alias(row_id), payload.alias(out))
     return df.join(successors, row_id, "left")
+
+
+def next_known_in_order(df: DataFrame, key: str, order: Sequence[str], value: Column, out: str, slices: int | None = None) -> DataFrame:
+    """Add column ``out``: the first value of ``value`` that is not null on the rows
+    after this one with the same ``key`` in ``order``, or null. As above, slices of a
+    hot key are worked on apart, and one row per slice carries a value to those before
+    it."""
+    spark = df.sparkSession
+    n = slices or max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    valued = materialize(df.withColumn(_PAYLOAD, value), "sequence_rows")
+    placed = materialize(valued.repartitionByRange(n, key, *order).withColumn(_SLICE, F.spark_partition_id()), "sequence")
+    first = F.min_by(_PAYLOAD, F.when(F.col(_PAYLOAD).isNotNull(), F.struct(*order))).alias(_TAIL)
+    later = Window.partitionBy(key).orderBy(F.desc(_SLICE)).rowsBetween(Window.unboundedPreceding, -1)
+    carried = placed.groupBy(key, _SLICE).agg(first).withColumn(_PREV_TAIL, F.last(_TAIL, ignorenulls=True).over(later)).drop(_TAIL)
+    rest_of_slice = Window.partitionBy(key, _SLICE).orderBy(*[F.desc(c) for c in order]).rowsBetween(Window.unboundedPreceding, -1)
+    local = placed.withColumn(_LOCAL_PREV, F.last(_PAYLOAD, ignorenulls=True).over(rest_of_slice))
+    return local.join(carried, [key, _SLICE]).withColumn(out, F.coalesce(_LOCAL_PREV, _PREV_TAIL)).drop(
+        _PAYLOAD, _SLICE, _LOCAL_PREV, _PREV_TAIL)

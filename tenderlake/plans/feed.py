@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlake import schema as S
@@ -20,6 +20,7 @@ from tenderlake.operators import filters
 from tenderlake.operators import normalize as N
 from tenderlake.operators.modalities import with_modality_code
 from tenderlake.operators.partitioning import spread
+from tenderlake.operators.sequence import next_known_in_order
 from tenderlake.session import materialize, new_output_dir, prepare
 from tenderlake.sources.tables import FEED_RECORDS, MODALITIES, read_table
 
@@ -155,9 +156,7 @@ def quarantine_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
     id are ``unidentified``; an earlier valid record resolves nothing."""
     judged = N.dedupe_by(N.normalize(read_feed(spark, data_dir)).select(SEQ, "scan_id", "landed_at", "id", N.VALID), SEQ)
     identified = F.coalesce(F.col("id") != "", F.lit(False))
-    later = Window.partitionBy("id").orderBy(F.desc("landed_at"), F.desc(SEQ)).rowsBetween(Window.unboundedPreceding, -1)
-    resolved = judged.filter(identified).withColumn(
-        "resolved_by", F.last(F.when(F.col(N.VALID), F.col(SEQ)), ignorenulls=True).over(later))
+    resolved = next_known_in_order(judged.filter(identified), "id", ("landed_at", SEQ), F.when(F.col(N.VALID), F.col(SEQ)), "resolved_by")
     unidentified = judged.filter(~identified).withColumn("resolved_by", F.lit(None).cast("long"))
     status = F.when(~identified, "unidentified").when(F.col("resolved_by").isNotNull(), "resolved").otherwise("open")
     return resolved.unionByName(unidentified).filter(~F.col(N.VALID)).select(SEQ, "scan_id", "id", "resolved_by", status.alias("status"))

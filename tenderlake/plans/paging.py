@@ -60,12 +60,16 @@ def valid_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize_scan_settings(spark, data_dir).filter(F.col("valid"))
 
 
-def scan_paginated_live(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_paginated_live(spark: SparkSession, data_dir: str, landing: str | None = None) -> DataFrame:
     """Every request that the scans of a recorded API session take, with its
-    answer: pages in turn, failed ones again, up to where each scan ends."""
+    answer: pages in turn, failed ones again, up to where each scan ends. All
+    attempts are landed as a table at ``landing`` (a new folder by default)."""
     prepare(spark)
     settings = _normalize_settings(read_table(spark, data_dir, RECORDED_SCANS)).filter(F.col("valid"))
-    return P.requests_made(read_table(spark, data_dir, RECORDED_EXCHANGES), settings)
+    requests = P.requests_made(read_table(spark, data_dir, RECORDED_EXCHANGES), settings)
+    location = landing or new_output_dir(spark, "landed_scans")
+    requests.write.parquet(location)
+    return spark.read.schema(requests.schema).parquet(location)
 
 
 def plan_catch_up_windows(spark: SparkSession, data_dir: str, first: str = "2021-01-01", last: str = "2026-06-30") -> DataFrame:
@@ -126,15 +130,14 @@ def page_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extraction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record counts per counted page, per scan and in total; the total row
-    exists even when there are no records."""
-    records = exploded_records(spark, data_dir)
-    by_level = records.rollup("scan_id", "page").agg(
-        F.count(F.lit(1)).alias("records"), F.grouping_id().alias("_level")
-    ).filter(F.col("_level") < 3).drop("_level")
-    total = records.agg(F.count(F.lit(1)).alias("records")).select(
-        F.lit(None).cast("string").alias("scan_id"), F.lit(None).cast("int").alias("page"), "records"
-    )
-    return by_level.select("scan_id", F.col("page").cast("int"), "records").unionByName(total)
+    exists even when there are no records. Only the pages' own counts are added up."""
+    facts = decoded_pages(spark, data_dir).select("scan_id", "page", "outcome", "record_count", "declared_total")
+    pages = materialize(facts, "page_counts")
+    counted = P.counted_responses(pages, P.truncate(pages))
+    by_level = counted.rollup("scan_id", "page").agg(F.sum("record_count").alias("records"), F.grouping_id().alias("_level"))
+    total = counted.agg(F.coalesce(F.sum("record_count"), F.lit(0)).alias("records")).select(
+        F.lit(None).cast("string").alias("scan_id"), F.lit(None).cast("int").alias("page"), "records")
+    return by_level.filter(F.col("_level") < 3).select("scan_id", F.col("page").cast("int"), "records").unionByName(total)
 
 
 def scan_health_report(spark: SparkSession, data_dir: str) -> DataFrame:

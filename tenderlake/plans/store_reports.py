@@ -201,7 +201,7 @@ def export_by_publication_month(store: DataFrame, location: str) -> DataFrame:
     (out.hint("rebalance", "pub_year", "pub_month").write.mode("errorifexists").partitionBy("pub_year", "pub_month")
      .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(location))
     spark = store.sparkSession
-    return spark.read.option("basePath", location).parquet(location).select(
+    return spark.read.schema(out.schema).option("basePath", location).parquet(location).select(
         *store.columns, F.col("pub_year").cast("int"), F.col("pub_month").cast("int"))
 
 

@@ -6,11 +6,13 @@ attempt as a row shaped like the landed ``api_responses`` table, so the page
 decoding, page walk and normalization jobs apply unchanged. Land the result
 once and read it from there: every action on the source calls the API again.
 
-Planning probes page 1 of each scan (concurrently, on the driver) and keeps
-only its declared page total; the pages, page 1 included, are then fetched by
-tasks in ranges. Pages past a stop that only later pages reveal (an empty or
+Planning fetches page 1 of each scan (concurrently, on the driver), since its
+declared page total decides how the scan is divided. Tasks fetch the other pages
+in ranges and land all attempts, those at page 1 included; no page is asked for
+twice, so what was planned and what is landed agree. The driver holds one page of
+each scan, compressed. Pages past a stop that only later pages reveal (an empty or
 failed page) may be fetched too; the page walk ignores them. Without a known
-total a scan is fetched serially in one task, stopping at the first empty or
+total one task fetches the rest of a scan, stopping at the first empty or
 failed page. Each page is tried up to ``max_retries`` times in all, waiting
 ``2 x attempt`` seconds after a timeout and ``attempt`` seconds after any
 other failure (scaled by ``backoff_unit``).
@@ -27,13 +29,16 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import pickle
 import sys
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
+import zlib
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark import cloudpickle
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
@@ -57,9 +62,13 @@ class Scan:
 
 @dataclass
 class PageRange(InputPartition):
+    """Pages for a task to fetch; without ``last``, until the scan stops. ``fetched``
+    are the attempts that planning made, to be landed by this task."""
+
     scan: Scan
     first: int
-    last: int | None  # None: walk serially until the scan stops
+    last: int | None
+    fetched: bytes = b""
 
 
 def _scan_from(options: dict, run_date: dt.date) -> Scan:
@@ -120,9 +129,11 @@ class _Fetcher:
                 return rows, []
             if status is not None and status < 400:
                 try:
-                    return rows, json.loads(body or "")
+                    payload = json.loads(body or "")
                 except ValueError:
-                    pass
+                    payload = None
+                if isinstance(payload, (dict, list)):
+                    return rows, payload
             if attempt < scan.max_retries:
                 time.sleep((2 * attempt if timed_out else attempt) * self.backoff_unit)
         return rows, None
@@ -165,43 +176,33 @@ class PagedApiReader(DataSourceReader):
         self.pages_per_task = int(self.options.get("pages_per_task", 20))
 
     def partitions(self):
-        """Probe page 1 of each scan for its declared total; only the totals
-        reach the driver, the pages themselves are fetched by tasks."""
         fetcher = self.fetcher(self.options)
 
-        def probe(scan):
-            _, payload = fetcher.page(scan, 1)
-            return _stops(1, payload, _declared_total(payload), scan.max_pages), _declared_total(payload)
+        def plan(scan):
+            rows, payload = fetcher.page(scan, 1)
+            fetched, total = zlib.compress(pickle.dumps(rows)), _declared_total(payload)
+            if _stops(1, payload, total, scan.max_pages):
+                return [PageRange(scan, 2, 1, fetched)]
+            if total is None:
+                return [PageRange(scan, 2, None, fetched)]
+            last = total if scan.max_pages is None else min(total, scan.max_pages)
+            ranges = [PageRange(scan, first, min(first + self.pages_per_task - 1, last)) for first in range(2, last + 1, self.pages_per_task)]
+            ranges[0].fetched = fetched
+            return ranges
 
         with ThreadPoolExecutor(max_workers=min(16, max(1, len(self.scans)))) as pool:
-            probes = list(pool.map(probe, self.scans))
-        parts = []
-        for scan, (stops_at_one, total) in zip(self.scans, probes):
-            if stops_at_one:
-                parts.append(PageRange(scan, 1, 1))
-            elif total is None:
-                parts.append(PageRange(scan, 1, None))
-            else:
-                last = max(total, 1) if scan.max_pages is None else min(max(total, 1), scan.max_pages)
-                for first in range(1, last + 1, self.pages_per_task):
-                    parts.append(PageRange(scan, first, min(first + self.pages_per_task - 1, last)))
-        return parts
+            return [part for parts in pool.map(plan, self.scans) for part in parts]
 
     def read(self, partition: PageRange):
         fetcher = self.fetcher(self.options)
         scan = partition.scan
-        if partition.last is not None:
-            for page in range(partition.first, partition.last + 1):
-                rows, _ = fetcher.page(scan, page)
-                yield from rows
-            return
-        page = partition.first
-        while True:
+        if partition.fetched:
+            yield from pickle.loads(zlib.decompress(partition.fetched))
+        for page in count(partition.first) if partition.last is None else range(partition.first, partition.last + 1):
             rows, payload = fetcher.page(scan, page)
             yield from rows
-            if _stops(page, payload, None, scan.max_pages):
+            if partition.last is None and _stops(page, payload, None, scan.max_pages):
                 return
-            page += 1
 
 
 class PagedApiSource(DataSource):

@@ -56,6 +56,7 @@ class KeyedTable:
         self.schema = schema
         self.key = key
         self.base = base
+        self.written: list[int] = []
 
     def snapshots(self) -> list[int]:
         """Numbers of the committed snapshots, oldest first."""
@@ -88,4 +89,13 @@ class KeyedTable:
         table.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(
             self.snapshot_path(number)
         )
+        self.written.append(number)
         return number
+
+    def drop_superseded(self, keep: int = 2) -> None:
+        """Delete the snapshots that this object wrote, except for the last ``keep``, so
+        that a writer of many small loads does not fill the storage. Readers of the
+        current snapshot have until the next load but one to finish."""
+        while len(self.written) > keep:
+            fs, path = _fs(self.spark, self.snapshot_path(self.written.pop(0)))
+            fs.delete(path, True)

@@ -1,12 +1,14 @@
 """Keep the contract table current from the record feed read as a stream.
 
 Each micro-batch normalizes and judges its records, writes the rejected ones
-to a quarantine folder and, for every contract id it carries, its newest
-valid version (by ``landed_at`` then ``record_seq``) to a change folder. The
-current table is the base table with each id's newest change applied. Since
-"newest" is decided by the records' own landing order, the result does not
-depend on how the stream is cut, a row landed twice is harmless, and an
-epoch replayed after a restart rewrites the same folder with the same rows.
+to a quarantine folder and upserts the valid ones into the table. Beside each
+row the table holds the landing order of the record that wrote it, and only a
+record that landed later overwrites it. So the result does not depend on how
+the stream is cut, a late or repeated record is harmless, and an epoch
+replayed after a restart changes nothing.
+
+A micro-batch that changes the table writes it anew as a complete snapshot;
+the interval between micro-batches should suit the size of the table.
 """
 
 from __future__ import annotations
@@ -21,12 +23,13 @@ from tenderlake.operators import upsert as U
 from tenderlake.plans.batches import read_store
 from tenderlake.plans.feed import QUARANTINE_COLUMNS
 from tenderlake.session import materialize, new_output_dir, prepare
+from tenderlake.sources.keyed_table import KeyedTable
 from tenderlake.sources.tables import FEED_RECORDS, read_table, table_files
 from tenderlake.streaming.epochs import read_epochs, write_epoch
 
 ORDER = ("landed_at", "record_seq")
-CHANGE_SCHEMA = T.StructType(
-    S.CONTRACT_SCHEMA.fields
+TABLE_SCHEMA = T.StructType(
+    S.STORE_SCHEMA.fields
     + [T.StructField("landed_at", T.TimestampNTZType()), T.StructField("record_seq", T.LongType())]
 )
 QUARANTINE_SCHEMA = T.StructType([
@@ -37,28 +40,35 @@ QUARANTINE_SCHEMA = T.StructType([
 
 
 class FeedStreamSink:
-    """Where a feed stream keeps its changes and quarantine under ``root``."""
+    """The contract table that a feed stream keeps, and its quarantine, under
+    ``root``. The table starts from ``base``, whose rows any record overwrites."""
 
-    def __init__(self, root: str):
+    def __init__(self, root: str, base: DataFrame):
         self.root = root.rstrip("/")
-        self.changes = f"{self.root}/changes"
         self.quarantine = f"{self.root}/quarantine"
+        no_order = [F.lit(None).cast(TABLE_SCHEMA[name].dataType).alias(name) for name in ORDER]
+        self.table = KeyedTable(base.sparkSession, f"{self.root}/table", TABLE_SCHEMA, base=base.select("*", *no_order))
 
     def apply(self, batch: DataFrame, epoch: int) -> None:
         """Process one micro-batch (idempotent for a given epoch)."""
         judged = materialize(N.dedupe_by(
-            N.normalize(batch).select(*S.FIELD_NAMES, "scan_id", "landed_at", "record_seq", "raw_json",
-                                      N.ERRORS, N.VALID),
+            N.normalize(batch).select(*S.FIELD_NAMES, "scan_id", "landed_at", "record_seq",
+                                      F.when(~F.col(N.VALID), F.col("raw_json")).alias("raw_json"), N.ERRORS, N.VALID),
             "record_seq",
         ), "feed_stream")
         write_epoch(judged.filter(~F.col(N.VALID)).select(*QUARANTINE_COLUMNS), self.quarantine, epoch)
-        valid = N.valid_only(judged).filter(F.col(S.KEY) != "").select(*CHANGE_SCHEMA.fieldNames())
-        write_epoch(U.collapse_last(valid, ORDER), self.changes, epoch)
-
-    def current(self, base: DataFrame) -> DataFrame:
-        """The base table with every id's newest change applied."""
-        changes = read_epochs(base.sparkSession, self.changes, CHANGE_SCHEMA)
-        return U.upsert(base, changes, ORDER)
+        operations = U.keyed_operations(N.valid_only(judged)).select(*S.FIELD_NAMES, *ORDER)
+        current = self.table.current()
+        written = current.select(S.KEY, F.struct(*ORDER).alias("written"))
+        later = F.col("written").isNull() | F.col("written.landed_at").isNull() | (F.struct(*ORDER) > F.col("written"))
+        newer = materialize(U.collapse_last(operations, ORDER).join(written, S.KEY, "left").filter(later).drop("written"), "feed_stream_changes")
+        if not newer.isEmpty():
+            self.table.write(U.apply_last(current, newer, fields=(*S.VALUE_FIELDS, *ORDER)))
+            self.table.drop_superseded()
+
+    def current(self) -> DataFrame:
+        """The contract table after the last micro-batch."""
+        return self.table.current().select(*S.STORE_COLUMNS)
 
     def rejected(self, spark: SparkSession) -> DataFrame:
         return read_epochs(spark, self.quarantine, QUARANTINE_SCHEMA)
@@ -76,13 +86,13 @@ def stream_reader(spark: SparkSession, folder: str, schema: T.StructType, file_g
     return reader.parquet(folder)
 
 
-def run_feed_stream(spark: SparkSession, folder: str, schema: T.StructType, root: str, checkpoint: str,
+def run_feed_stream(spark: SparkSession, folder: str, schema: T.StructType, root: str, checkpoint: str, base: DataFrame,
                     file_glob: str | None = None, max_files_per_trigger: int | None = None) -> FeedStreamSink:
     """Read the feed files in ``folder`` as a stream until nothing is left,
-    applying each micro-batch to the sink at ``root``. A restart with the
+    applying each micro-batch to the table at ``root``, which starts from ``base``. A restart with the
     same ``checkpoint`` resumes after the last committed micro-batch."""
     prepare(spark)
-    sink = FeedStreamSink(root)
+    sink = FeedStreamSink(root, base)
     query = (
         stream_reader(spark, folder, schema, file_glob, max_files_per_trigger).writeStream.foreachBatch(sink.apply)
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -96,5 +106,5 @@ def stream_feed_into_store(spark: SparkSession, data_dir: str, root: str | None
     out = root or new_output_dir(spark, "feed_stream")
     schema = read_table(spark, data_dir, FEED_RECORDS).schema
     folder, file_glob = table_files(spark, data_dir, FEED_RECORDS)
-    sink = run_feed_stream(spark, folder, schema, out, f"{out}/_checkpoint", file_glob=file_glob)
-    return sink.current(read_store(spark, data_dir))
+    sink = run_feed_stream(spark, folder, schema, out, f"{out}/_checkpoint", read_store(spark, data_dir), file_glob=file_glob)
+    return sink.current()

@@ -1,12 +1,11 @@
 """Emit the records of counted pages as landed responses arrive as a stream.
 
 Whether a page counts depends on pages that may arrive later (an error or an
-empty page before it, page 1's declared total), so records are emitted per
-scan and re-emitted whenever a micro-batch brings more of that scan: each
-micro-batch lands its responses, recomputes the page walk of only the scans
-it touched (from all of their landed responses), and writes their current
-records together with a manifest naming the epoch as each scan's latest.
-The result is every scan's records from its latest epoch, which equals a
+empty page before it, page 1's declared total). A micro-batch therefore decodes
+only the pages it brings: it writes what the page walk needs to know of each
+(outcome, record count, declared total) and the records. Where scans stop is
+worked out from these facts, a small row per page, whenever the records are
+read. The work of a micro-batch follows its own size, the result equals a
 batch computation over all responses however the stream was cut, and a
 replayed epoch rewrites the same folders.
 """
@@ -28,47 +27,42 @@ RECORD_SCHEMA = T.StructType([
     T.StructField("scan_id", T.StringType()), T.StructField("page", T.IntegerType()),
     T.StructField("pos", T.IntegerType()), T.StructField("record_json", T.StringType()),
 ])
-MANIFEST_SCHEMA = T.StructType([T.StructField("scan_id", T.StringType())])
-
-
-#: Landed responses are kept by a hash of their scan, and a micro-batch reads back
-#: only the parts that hold its own scans.
-SCAN_BUCKETS = 64
+PAGE_SCHEMA = T.StructType([
+    T.StructField("scan_id", T.StringType()), T.StructField("page", T.IntegerType()),
+    T.StructField("fetched_at", T.TimestampNTZType()), T.StructField("attempt", T.IntegerType()),
+    T.StructField("outcome", T.StringType()), T.StructField("declared_total", T.IntegerType()),
+])
 
 
 class ResponseStreamSink:
-    def __init__(self, root: str, schema: T.StructType):
+    """The pages seen so far and their records, by epoch, under ``root``."""
+
+    def __init__(self, root: str):
         self.root = root.rstrip("/")
-        self.schema = schema
-        self.landed = f"{self.root}/landed"
+        self.pages = f"{self.root}/pages"
         self.records = f"{self.root}/records"
-        self.manifest = f"{self.root}/manifest"
 
     def apply(self, batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        bucket = F.pmod(F.xxhash64("scan_id"), F.lit(SCAN_BUCKETS)).cast("int")
-        write_epoch(batch.select(*S.RESPONSE_COLUMNS, bucket.alias("bucket")), self.landed, epoch, ("bucket",))
-        buckets = [row[0] for row in batch.select(bucket).distinct().collect()]
-        landed = read_epochs(spark, self.landed, T.StructType([*self.schema.fields, T.StructField("bucket", T.IntegerType())]))
-        touched = landed.filter(F.col("bucket").isin(buckets)).drop("bucket").join(
-            batch.select("scan_id").distinct(), "scan_id", "left_semi")
-        records = P.counted_records(P.latest_responses(touched))
-        write_epoch(records, self.records, epoch)
-        write_epoch(batch.select("scan_id").distinct(), self.manifest, epoch)
+        decoded = P.decode_pages(P.latest_responses(batch.select(*S.RESPONSE_COLUMNS)))
+        write_epoch(decoded.select(*[F.col(f.name).cast(f.dataType) for f in PAGE_SCHEMA.fields]), self.pages, epoch)
+        write_epoch(P.explode_items(decoded), self.records, epoch)
 
     def current(self, spark: SparkSession) -> DataFrame:
-        """Each scan's records as of the latest epoch that touched it."""
-        latest = read_epochs(spark, self.manifest, MANIFEST_SCHEMA, with_epoch=True).groupBy("scan_id").agg(
-            F.max("epoch").alias("epoch"))
+        """The records of counted pages, each page as fetched last."""
+        seen = read_epochs(spark, self.pages, PAGE_SCHEMA, with_epoch=True)
+        fetched = F.struct("fetched_at", "attempt", "epoch")
+        latest = seen.groupBy("scan_id", "page").agg(F.max_by(F.struct("outcome", "declared_total", "epoch"), fetched).alias("last")).select(
+            "scan_id", "page", "last.*")
+        counted = P.counted_responses(latest, P.truncate(latest)).select("scan_id", "page", "epoch")
         records = read_epochs(spark, self.records, RECORD_SCHEMA, with_epoch=True)
-        return records.join(latest, ["scan_id", "epoch"], "left_semi").select(*RECORD_SCHEMA.fieldNames())
+        return records.join(counted, ["scan_id", "page", "epoch"], "left_semi").select(*RECORD_SCHEMA.fieldNames())
 
 
 def run_response_stream(spark: SparkSession, folder: str, schema: T.StructType, root: str, checkpoint: str,
                         file_glob: str | None = None, max_files_per_trigger: int | None = None
                         ) -> ResponseStreamSink:
     prepare(spark)
-    sink = ResponseStreamSink(root, schema)
+    sink = ResponseStreamSink(root)
     query = (
         stream_reader(spark, folder, schema, file_glob, max_files_per_trigger).writeStream
         .foreachBatch(sink.apply).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

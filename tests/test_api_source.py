@@ -72,6 +72,19 @@ def test_exhausted_retries_and_page_cap(spark, scratch):
     assert sorted({r.page for r in rows if r.scan_id == "d"}) == [1, 2]
 
 
+def test_a_scan_goes_on_when_page_1_answers_late(spark, scratch):
+    land(scratch, "e", 1, (503, "busy", None), (200, "null", None), (200, envelope(1, totalPaginas=4), None))
+    land(scratch, "f", 1, (None, None, "timeout: 30 s"), (200, envelope(1), None))
+    for page in (2, 3, 4):
+        land(scratch, "e", page, (200, envelope(1), None))
+        land(scratch, "f", page, (200, envelope(page % 4), None))
+    scans = [{"scan_id": s, "date_initial": "20240101", "date_final": "20240101", "max_retries": 3} for s in ("e", "f")]
+    rows = read(spark, scratch, scans).collect()
+    later = [(p, 1, 200) for p in (2, 3, 4)]
+    assert sorted((r.page, r.attempt, r.status) for r in rows if r.scan_id == "e") == [(1, 1, 503), (1, 2, 200), (1, 3, 200), *later]
+    assert [(r.page, r.attempt, r.status) for r in sorted(rows, key=lambda r: (r.page, r.attempt)) if r.scan_id == "f"] == [(1, 1, None), (1, 2, 200), *later]
+
+
 def test_workers_need_not_have_the_package(scratch):
     """A program started elsewhere, with the package only on its own path."""
     land(scratch, "a", 1, (200, envelope(2, totalPaginas=1), None))

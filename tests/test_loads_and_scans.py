@@ -3,7 +3,11 @@
 import datetime as dt
 import json
 
-from tenderlake.plans import feed, loads, paging
+from pyspark.sql import functions as F
+
+from tenderlake.functions.strings import fold_name
+from tenderlake.functions.variants import parse
+from tenderlake.plans import feed, loads, paging, store_reports
 
 WHEN = dt.datetime(2024, 5, 1, 6)
 SCAN = "scan_id string, requested_at timestamp_ntz, date_initial string, date_final string, uf_filter string, modality_code string, page_size int, max_pages int, max_retries int"
@@ -72,3 +76,32 @@ def test_reasons_per_batch_count_each_record_once(spark, scratch):
     assert follow_up == {1: (None, None, "unidentified"), 2: (None, None, "unidentified"), 3: (None, None, "unidentified"),
                          5: ("5", 7, "resolved"), 8: ("5", None, "open")}
     assert [r.record_seq for r in feed.malformed_json_records(spark, scratch).collect()] == [3]
+
+
+def test_an_empty_table_is_exported(spark, scratch):
+    tables(spark, scratch, [], [])
+    exported = store_reports.export_store_by_publication_month(spark, scratch)
+    assert exported.count() == 0 and exported.columns[-2:] == ["pub_year", "pub_month"]
+
+
+def test_attempts_of_a_recorded_session_are_landed(spark, scratch):
+    scans = [("a", WHEN, None, None, None, None, None, None, 2)]
+    spark.createDataFrame(scans, SCAN).write.parquet(f"{scratch}/recorded_scans.parquet")
+    answers = [("a", 1, 1, 500, "u", "down", None, WHEN), ("a", 1, 2, 200, "u", page([{"id": "x"}], 1), None, WHEN), ("a", 2, 1, 200, "u", "", None, WHEN)]
+    spark.createDataFrame(answers, RESPONSE).write.parquet(f"{scratch}/recorded_exchanges.parquet")
+    found = sorted((r.page, r.attempt, r.status) for r in paging.scan_paginated_live(spark, scratch, f"{scratch}/landed").collect())
+    assert found == [(1, 1, 500), (1, 2, 200)] and spark.read.parquet(f"{scratch}/landed").count() == 2
+
+
+def test_page_counts_add_up(spark, scratch):
+    tables(spark, scratch, [], [("a", 1, 200, page([{"id": "1"}, {"id": "2"}], 2)), ("a", 2, 200, page([{}])), ("a", 3, 200, page([{}])),
+                                ("b", 1, 200, page([{"id": "1"}], 1)), ("bad", 1, 200, page([{}], 2)), ("bad", 2, 500, "down")])
+    found = {tuple(r) for r in paging.extraction_summary(spark, scratch).collect()}
+    assert found == {("a", 1, 2), ("a", 2, 1), ("a", None, 3), ("b", 1, 1), ("b", None, 1), (None, None, 4)}
+
+
+def test_text_after_a_value_and_letters_with_any_accent(spark):
+    texts = ['{"id":"a"}', '{"id":"a"} x', '{"id":"a"},"end of value"', '"end of value"', "{}, {}"]
+    found = spark.createDataFrame([(t,) for t in texts], "t string").select(parse(F.col("t")).isNotNull()).collect()
+    assert [r[0] for r in found] == [True, False, False, True, False]
+    assert spark.createDataFrame([("Pregẽo-ELETRÔNICO  Ũm ",)], "t string").select(fold_name(F.col("t"))).first()[0] == "pregeo eletronico um"

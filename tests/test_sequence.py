@@ -20,3 +20,10 @@ def test_next_in_order(spark):
     df = spark.createDataFrame([("a", 1, 10), ("a", 2, 20), ("b", 3, 30)], "k string, o long, id long")
     got = {r.id: r.nxt for r in sequence.next_in_order(df, "k", ["o"], "id", F.col("o"), "nxt").collect()}
     assert got == {10: 2, 20: None, 30: None}
+
+
+def test_next_known_value_passes_over_slices(spark):
+    rows = [(i, "hot" if i % 3 else f"k{i % 5}", i if i % 7 == 0 else None) for i in range(300)]
+    df = spark.createDataFrame(rows, "id int, k string, v int")
+    found = {r.id: r.nxt for r in sequence.next_known_in_order(df, "k", ["id"], F.col("v"), "nxt", slices=16).collect()}
+    assert found == {i: next((v for j, other, v in rows if j > i and other == k and v is not None), None) for i, k, _ in rows}

@@ -34,9 +34,10 @@ def test_feed_stream_matches_batch_load_however_cut(spark, scratch):
     results = []
     for per_trigger in (1, 4):
         root = f"{scratch}/out{per_trigger}"
-        sink = feed_stream.run_feed_stream(spark, f"{scratch}/in", schema, root, f"{root}/ckpt",
+        sink = feed_stream.run_feed_stream(spark, f"{scratch}/in", schema, root, f"{root}/ckpt", base,
                                            file_glob="*.parquet", max_files_per_trigger=per_trigger)
-        results.append(rows(sink.current(base)))
+        results.append(rows(sink.current()))
+        assert len(sink.table.snapshots()) == min(2, 4 // per_trigger)
     expected = rows(loads.load_feed_window(spark, DATA, "1900-01-01", "2999-12-31",
                                            location=f"{scratch}/batch").table)
     assert results[0] == results[1] == expected
@@ -47,14 +48,16 @@ def test_feed_stream_restart_neither_loses_nor_repeats(spark, scratch):
     schema = split_into_files(spark, feed_rows, f"{scratch}/all", 2, ["landed_at", "record_seq"])
     os.makedirs(f"{scratch}/in")
     os.rename(f"{scratch}/all/part-001", f"{scratch}/in/part-001")
-    root = f"{scratch}/out"
-    feed_stream.run_feed_stream(spark, f"{scratch}/in", schema, root, f"{root}/ckpt", file_glob="*.parquet")
+    root, base = f"{scratch}/out", read_store(spark, DATA)
+    feed_stream.run_feed_stream(spark, f"{scratch}/in", schema, root, f"{root}/ckpt", base, file_glob="*.parquet")
     os.rename(f"{scratch}/all/part-002", f"{scratch}/in/part-002")
-    sink = feed_stream.run_feed_stream(spark, f"{scratch}/in", schema, root, f"{root}/ckpt", file_glob="*.parquet")
-    base = read_store(spark, DATA)
+    sink = feed_stream.run_feed_stream(spark, f"{scratch}/in", schema, root, f"{root}/ckpt", base, file_glob="*.parquet")
     expected = rows(loads.load_feed_window(spark, DATA, "1900-01-01", "2999-12-31",
                                            location=f"{scratch}/batch").table)
-    assert rows(sink.current(base)) == expected
+    assert rows(sink.current()) == expected
+    before = sink.table.snapshots()
+    sink.apply(spark.read.parquet(f"{scratch}/in/part-002"), 1)
+    assert sink.table.snapshots() == before and rows(sink.current()) == expected
     rejected = sink.rejected(spark)
     assert rejected.count() == rejected.select("record_seq").distinct().count()
 
