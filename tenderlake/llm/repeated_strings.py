@@ -26,7 +26,7 @@ from tenderlake.llm.text_blocks import TextBlock, mix, text_blocks, window_hashe
 from tenderlake.sources.tables import read_table
 
 SEED = 20
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 1_000_000
 
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64))
 _SPREAD = np.uint64(0xD6E8FEB86659FD93)
