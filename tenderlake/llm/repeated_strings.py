@@ -196,7 +196,9 @@ def cut_repeated_strings(docs: DataFrame, width: int = 50, id_col: str = "doc_id
     document = [F.coalesce(doc_id.cast("long"), F.lit(_LAST_ID)), F.coalesce(F.crc32(text.cast("binary")), F.lit(0))]
     of_document = (document[0] == F.col("id")) & (document[1] == F.col("tag"))
 
-    found = rows.select(document[0].alias("id"), document[1].alias("tag"), F.explode(_seed_udf(width)(document[0], text)).alias("r")).select("id", "tag", "r.*")
+    # The checksum has a step of its own, since it would else be made for every seed.
+    seeded = rows.select(document[0].alias("id"), document[1].alias("tag"), _seed_udf(width)(document[0], text).alias("runs"))
+    found = seeded.select("id", "tag", F.explode("runs").alias("r")).select("id", "tag", "r.*")
     seed, surroundings = Window.partitionBy("seed"), Window.partitionBy("seed", "rest")
     ranked = (found.repartition("seed").withColumn("earliest", F.min("id").over(surroundings))
               .withColumn("shared", (F.min("id").over(seed) < F.max("id").over(seed)) & (F.min("rest").over(seed) < F.max("rest").over(seed))))
