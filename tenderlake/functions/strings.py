@@ -35,19 +35,25 @@ def blank_to_null(col: Column) -> Column:
     return F.nullif(strip(col), F.lit(""))
 
 
-# Accented Latin letters and their base letters, position by position, for folding
-# free-text names: every letter that Unicode composes of an ASCII letter and marks.
-_DECOMPOSED = {letter: unicodedata.normalize("NFD", letter) for letter in map(chr, range(0xC0, 0x1F00))}
-_ACCENTED = "".join(letter for letter, parts in _DECOMPOSED.items() if len(parts) > 1 and parts[0].isascii())
+# Accented letters and their base letters, position by position: every letter that
+# Unicode composes of one letter and combining marks.
+_DECOMPOSED = {letter: unicodedata.normalize("NFD", letter) for letter in map(chr, range(0xC0, 0xAC00))}
+_ACCENTED = "".join(letter for letter, parts in _DECOMPOSED.items()
+                    if unicodedata.category(letter)[0] == "L" and len(parts) > 1 and all(unicodedata.category(mark) == "Mn" for mark in parts[1:]))
 _UNACCENTED = "".join(_DECOMPOSED[letter][0] for letter in _ACCENTED)
 
 
+def remove_accents(col: Column) -> Column:
+    """Letters without their accents, whether written as one character or as a letter
+    with combining marks."""
+    return F.regexp_replace(F.translate(col, _ACCENTED, _UNACCENTED), r"\p{Mn}+", "")
+
+
 def fold_name(col: Column) -> Column:
     """Fold a free-text name for matching: accents removed (as single letters or
     as combining marks), lower case,
     hyphens as spaces, white space runs collapsed to one space, trimmed."""
-    unaccented = F.regexp_replace(F.translate(col, _ACCENTED, _UNACCENTED), r"\p{Mn}+", "")
-    lowered = F.lower(unaccented)
+    lowered = F.lower(remove_accents(col))
     spaced = F.regexp_replace(lowered, "-", " ")
     collapsed = F.regexp_replace(spaced, r"(?U)\s+", " ")
     return strip(collapsed)

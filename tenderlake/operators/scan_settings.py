@@ -31,9 +31,10 @@ def _date_setting(text: Column, run_date: Column) -> tuple[Column, Column]:
     return value, empty | parsed.isNotNull()
 
 
-def normalize_scan_settings(requests: DataFrame) -> DataFrame:
+def normalize_scan_settings(requests: DataFrame, name_invalid: bool = False) -> DataFrame:
     """One row per request: normalized settings (an invalid one is null) and
-    ``valid``. Date order is not checked."""
+    ``valid``. Date order is not checked. With ``name_invalid``, also
+    ``invalid_settings``, the names of the columns whose values are invalid."""
     run_date = F.to_date("requested_at")
     d0, d0_ok = _date_setting(F.col("date_initial"), run_date)
     d1, d1_ok = _date_setting(F.col("date_final"), run_date)
@@ -49,6 +50,9 @@ def normalize_scan_settings(requests: DataFrame) -> DataFrame:
     max_pages_ok = F.col("max_pages").isNull() | (F.col("max_pages") >= 1)
     retries = F.coalesce(F.col("max_retries"), F.lit(DEFAULT_MAX_RETRIES))
     retries_ok = retries.between(*MAX_RETRIES_RANGE)
+    accepted = {"date_initial": d0_ok, "date_final": d1_ok, "uf_filter": uf_ok, "modality_code": code_ok, "page_size": size_ok,
+                "max_pages": max_pages_ok, "max_retries": retries_ok}
+    invalid = F.array_compact(F.array(*[F.when(~F.coalesce(ok, F.lit(False)), F.lit(name)) for name, ok in accepted.items()]))
     return requests.select(
         "scan_id",
         F.when(d0_ok, d0).alias("date_initial"),
@@ -59,4 +63,5 @@ def normalize_scan_settings(requests: DataFrame) -> DataFrame:
         F.when(max_pages_ok, F.col("max_pages")).cast("int").alias("max_pages"),
         F.when(retries_ok, retries).cast("int").alias("max_retries"),
         (d0_ok & d1_ok & uf_ok & code_ok & size_ok & max_pages_ok & retries_ok).alias("valid"),
+        *([invalid.alias("invalid_settings")] if name_invalid else []),
     )

@@ -213,7 +213,8 @@ def normalize_response_records(spark: SparkSession, data_dir: str, quarantine: s
     aside with their reasons in a quarantine table."""
     judged = materialize(N.dedupe_by_keys(
         normalized_response_records(spark, data_dir).select(
-            *S.FIELD_NAMES, *RECORD_KEY, "record_json", N.ERRORS, N.VALID), RECORD_KEY), "response_records")
+            *S.FIELD_NAMES, *RECORD_KEY, F.when(~F.col(N.VALID), F.col("record_json")).alias("record_json"), N.ERRORS, N.VALID), RECORD_KEY),
+        "response_records")
     rejected = judged.filter(~F.col(N.VALID)).select(*RECORD_KEY, "record_json", N.ERRORS)
     write_quarantine(rejected, quarantine or new_output_dir(spark, "response_quarantine"))
     return N.valid_only(judged.drop("record_json", N.ERRORS))
