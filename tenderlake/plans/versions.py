@@ -11,10 +11,14 @@ from pyspark.sql import functions as F
 
 from tenderlake import schema as S
 from tenderlake.operators.sequence import next_in_order, previous_in_order
+from tenderlake.operators.shared_keys import groups_by_shared_keys
 from tenderlake.operators.upsert import collapse_last
 from tenderlake.plans.feed import canonical_feed
+from tenderlake.session import materialize
 
 ORDER = ("landed_at", "record_seq")
+#: Contracts that agree in all of these are the same purchase.
+_SAME_PURCHASE = ("cnpj_contratada", "numero_aviso", "ano_compra", "objeto")
 
 
 def versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,3 +53,15 @@ def republication_field_changes(spark: SparkSession, data_dir: str) -> DataFrame
     out = linked.select("id", "record_seq", "landed_at", F.col("_prev.record_seq").alias("prev_record_seq"),
                         changed.alias("changed_fields"))
     return out.filter(F.size("changed_fields") > 0)
+
+
+def link_same_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contracts that are one purchase under several ids: they share a control number,
+    or supplier, notice number, year and description. Each is named with its purchase,
+    the smallest of the ids, and the number of contracts that the purchase has."""
+    latest = materialize(latest_version_per_contract(spark, data_dir).select("id", "numero_controle_pncp", *_SAME_PURCHASE), "latest_contracts")
+    by_number = latest.select("id", F.sha2("numero_controle_pncp", 256).alias("key"))
+    complete = latest.dropna(subset=list(_SAME_PURCHASE))
+    by_content = complete.select("id", F.sha2(F.to_json(F.struct(*_SAME_PURCHASE)), 256).alias("key"))
+    linked = materialize(groups_by_shared_keys(by_number.unionByName(by_content)).withColumnRenamed("group", "purchase_id"), "purchases")
+    return linked.join(linked.groupBy("purchase_id").agg(F.count("*").alias("contracts")), "purchase_id").select("id", "purchase_id", "contracts")
