@@ -1,16 +1,18 @@
 """Near-duplicate embeddings by iterative quantisation and multi-index Hamming tables.
 
-A rotation is learned that turns vectors into balanced binary codes with little
-loss. Each code is cut into chunks, and a table per chunk lists the vectors by its
-bits. Two vectors are candidates if some chunk of their codes differs in at most
-one bit and the whole codes differ in few; candidates are then compared by the
-cosine of the original vectors. A second rotation from another start gives further
-tables, which catch most pairs that the first ones miss. Vectors of each dimension
-have rotations and tables of their own.
+Rotations are learned, each from another start, that turn vectors into balanced
+binary codes with little loss. Each code is cut into chunks, and a table per chunk
+lists the vectors by its bits. Two vectors are candidates if they share a chunk and
+their codes differ in few bits; candidates are then compared by the cosine of the
+original vectors. Chunks get longer with the logarithm of the number of vectors, so
+that a table's buckets stay small, and there are as many tables as it takes to find
+links at the limit. Vectors of each dimension have rotations and tables of their own.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,21 +25,23 @@ from tenderlake.sources.tables import read_table
 #: A dimension's rotations are learned on this many vectors at most; all are indexed.
 MAX_SAMPLE = 10_000
 CODE_BITS = 64
-CHUNKS = 4
-ROTATIONS = 2
+#: Largest expected share of links at the limit that no table shows.
+MAX_MISSED = 0.02
+#: Codes that go with each table entry, to drop candidates before their vectors are read.
+SKETCHES = 2
 #: Largest share of differing bits; near-duplicates at a cosine of 0.93 differ in 12 %.
 MAX_DIFFERING = 0.25
 
 
-def learn_rotation(vectors: np.ndarray, bits: int, seed: int, rounds: int = 40) -> np.ndarray:
+def learn_rotation(vectors: np.ndarray, bits: int, seed: int, rounds: int = 20) -> np.ndarray:
     """A projection of centred unit vectors to ``bits`` values whose signs keep as
     much of them as possible, by turns fixing the codes and the rotation."""
     _, _, axes = np.linalg.svd(vectors, full_matrices=False)
     axes = axes[:bits].T
-    flat = vectors @ axes
-    rotation = np.linalg.qr(np.random.default_rng(seed).normal(size=(axes.shape[1],) * 2))[0]
+    flat = (vectors @ axes).astype(np.float32)
+    rotation = np.linalg.qr(np.random.default_rng(seed).normal(size=(axes.shape[1],) * 2))[0].astype(np.float32)
     for _ in range(rounds):
-        left, _, right = np.linalg.svd(np.where(flat @ rotation >= 0, 1.0, -1.0).T @ flat)
+        left, _, right = np.linalg.svd(np.copysign(np.float32(1), flat @ rotation).T @ flat)
         rotation = (left @ right).T
     return axes @ rotation
 
@@ -53,56 +57,72 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return flat.reshape(len(vectors), -1) if len(vectors) else flat.reshape(0, 1)
 
 
-def _rotations(vectors: DataFrame) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The middle of vectors of one dimension, and their rotations. So few vectors
-    that a code has a bit for each need none: all are compared."""
+def _table_layout(vectors: int, size: int, least: float) -> tuple[int, int, int]:
+    """Bits of a chunk, chunks of a code, and tables needed for vectors of dimension
+    ``size``. Each bit of two vectors' codes differs with a chance of their angle
+    over pi."""
+    width = min(size, CODE_BITS, max(vectors, 2).bit_length() + 1)
+    shared = (1 - math.acos(least) / math.pi) ** width
+    return width, min(size, CODE_BITS) // width, math.ceil(math.log(MAX_MISSED) / math.log(1 - shared))
+
+
+def _rotations(vectors: DataFrame, codes: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The middle of vectors of one dimension, and as many rotations as ``codes``. So
+    few vectors that a code has a bit for each need none: all are compared."""
     sample = vectors.orderBy(F.xxhash64("key"), "key").limit(MAX_SAMPLE).select("vector").toArrow()["vector"].combine_chunks()
     sample = _unit(_matrix(sample.chunk(0) if isinstance(sample, pa.ChunkedArray) else sample))
     middle = sample.mean(axis=0)
-    return middle, [learn_rotation(sample - middle, min(CODE_BITS, sample.shape[1]), seed) for seed in range(ROTATIONS)] if len(sample) > CODE_BITS else []
+    return middle, [learn_rotation(sample - middle, min(CODE_BITS, sample.shape[1]), seed) for seed in range(codes)] if len(sample) > CODE_BITS else []
 
 
-def _pairs(nodes: DataFrame, least: float) -> DataFrame:
-    """Pairs ``a`` < ``b`` of node keys with a cosine of ``least`` or more."""
-    sizes = [r["size"] for r in nodes.select("size").distinct().collect()]
-    learned = nodes.sparkSession.sparkContext.broadcast({size: _rotations(nodes.where(F.col("size") == size)) for size in sizes})
+def _candidates(nodes: DataFrame, least: float) -> DataFrame:
+    """Pairs ``a`` < ``b`` of node keys that share a bucket and have similar codes."""
+    counts = {r["size"]: r["count"] for r in nodes.groupBy("size").count().collect()}
+    layouts = {size: _table_layout(sum(counts.values()), size, least) for size in counts}
+    learned = nodes.sparkSession.sparkContext.broadcast(
+        {size: _rotations(nodes.where(F.col("size") == size), max(SKETCHES, -(-tables // chunks))) for size, (_, chunks, tables) in layouts.items()})
 
-    @F.arrow_udf("struct<codes: array<bigint>, chunks: array<int>>")
+    @F.arrow_udf("struct<codes: array<bigint>, buckets: array<bigint>>")
     def encode(vectors: pa.Array) -> pa.Array:
-        codes = np.zeros((len(vectors), ROTATIONS), dtype=np.int64)
-        chunks = np.zeros((len(vectors), ROTATIONS * CHUNKS), dtype=np.int32)
+        codes = np.zeros((len(vectors), SKETCHES), dtype=np.int64)
+        buckets: list = [[0]] * len(vectors)
         sizes = vectors.value_lengths().to_numpy(zero_copy_only=False)
         for size in np.unique(sizes):
             rows = np.flatnonzero(sizes == size)
             middle, turns = learned.value[int(size)]
+            width, chunks, tables = layouts[int(size)]
             units = _unit(_matrix(vectors.take(pa.array(rows)))) - middle
+            found = []
             for i, turn in enumerate(turns):
-                signs = units @ turn >= 0
-                padded = np.zeros((len(signs), 64), dtype=bool)
-                padded[:, : signs.shape[1]] = signs
-                codes[rows, i] = np.packbits(padded, axis=1, bitorder="little").view(np.int64)[:, 0]
-                for k, part in enumerate(np.array_split(np.arange(signs.shape[1]), CHUNKS)):
-                    chunks[rows, i * CHUNKS + k] = signs[:, part] @ (1 << np.arange(len(part)))
+                signs = np.zeros((len(rows), 64), dtype=bool)
+                signs[:, : turn.shape[1]] = units @ turn >= 0
+                code = np.packbits(signs, axis=1, bitorder="little").view(np.uint64)[:, 0]
+                if i < SKETCHES:
+                    codes[rows, i] = code.view(np.int64)
+                found += [(code >> np.uint64(k * width)) & np.uint64(2**width - 1) for k in range(chunks)]
+            if found:
+                for row, values in zip(rows.tolist(), np.stack(found[:tables], axis=1).view(np.int64)):
+                    buckets[row] = values
         return pa.StructArray.from_arrays(
-            [pa.array(list(codes), pa.list_(pa.int64())), pa.array(list(chunks), pa.list_(pa.int32()))], names=["codes", "chunks"])
-
-    coded = staged(nodes.select("key", "label", "size", encode("vector").alias("c")).select("key", "label", "size", "c.*"), "vector_codes")
-    entries = coded.select("key", "label", "size", "codes", F.posexplode("chunks").alias("table", "chunk"))
-    bits = F.least("size", F.lit(CODE_BITS))
-    flips = F.slice(F.array(F.lit(0), *[F.lit(1 << i) for i in range(-(-CODE_BITS // CHUNKS))]), F.lit(1), F.ceil(bits / CHUNKS).cast("int") + 1)
-    probes = entries.select(F.col("key").alias("a"), "label", "size", F.col("codes").alias("codes_a"), "table",
-                            F.explode(F.transform(flips, lambda bit: F.col("chunk").bitwiseXOR(bit))).alias("chunk"))
-    differing = " + ".join(f"bit_count(codes[{i}] ^ codes_a[{i}])" for i in range(ROTATIONS))
-    near = (probes.join(entries.withColumnRenamed("key", "b"), ["label", "size", "table", "chunk"])
-            .where("a < b").where(F.expr(differing) <= MAX_DIFFERING * bits * ROTATIONS).select("a", "b").distinct())
+            [pa.array(list(codes), pa.list_(pa.int64())), pa.array(buckets, pa.list_(pa.int64()))], names=["codes", "buckets"])
 
+    coded = nodes.select("key", "label", "size", encode("vector").alias("c"))
+    entries = coded.select("key", "label", "size", "c.codes", F.posexplode("c.buckets").alias("table", "bucket"))
+    others = entries.select(F.col("key").alias("b"), "label", "size", F.col("codes").alias("codes_b"), "table", "bucket")
+    differing = " + ".join(f"bit_count(codes[{i}] ^ codes_b[{i}])" for i in range(SKETCHES))
+    return (entries.withColumnRenamed("key", "a").join(others, ["label", "size", "table", "bucket"]).where("a < b")
+            .where(F.expr(differing) <= MAX_DIFFERING * SKETCHES * F.least("size", F.lit(CODE_BITS))).select("a", "b").distinct())
+
+
+def _pairs(nodes: DataFrame, least: float) -> DataFrame:
+    """Pairs ``a`` < ``b`` of node keys with a cosine of ``least`` or more."""
     def dot(x: str, y: str):
         return F.aggregate(F.zip_with(x, y, lambda p, q: p * q), F.lit(0.0), lambda total, p: total + p)
 
     vectors = nodes.select("key", F.col("vector").cast("array<double>").alias("vector")).withColumn("norm", F.sqrt(dot("vector", "vector")))
     ends = [vectors.select(F.col("key").alias(e), F.col("vector").alias(f"v{e}"), F.col("norm").alias(f"n{e}")) for e in ("a", "b")]
     cosine = dot("va", "vb") / F.col("na") / F.col("nb")
-    return near.join(ends[0], "a").join(ends[1], "b").where(cosine >= least).select("a", "b")
+    return _candidates(nodes, least).join(ends[0], "a").join(ends[1], "b").where(cosine >= least).select("a", "b")
 
 
 def link_vectors(rows: DataFrame, least: float = 0.93) -> DataFrame:

@@ -1,6 +1,6 @@
 import numpy as np
 
-from tenderlake.llm.vector_links import embedding_links, link_vectors
+from tenderlake.llm.vector_links import _candidates, _table_layout, embedding_links, link_vectors
 from tests.conftest import data_root
 
 
@@ -70,3 +70,17 @@ def test_vectors_of_every_dimension_are_linked(spark):
         assert 0.9 * total <= got <= total and all(found[i].n_links <= n for i, (n, _) in expected.items())
         if size in (20, 3):
             assert got == total > 0
+
+
+def test_buckets_stay_small_however_many_vectors(spark):
+    for vectors in (10**3, 10**5, 10**7, 10**9):
+        width, chunks, tables = _table_layout(vectors, 64, 0.93)
+        assert 2**width >= vectors and chunks * width <= 64
+        assert (1 - (1 - np.arccos(0.93) / np.pi) ** width) ** tables <= 0.02
+    rng = np.random.default_rng(8)
+    compared = []
+    for n in (1000, 8000):
+        base = rng.normal(size=(n // 2, 64))
+        rows = [(i, 1, v.tolist(), 64) for i, v in enumerate(np.concatenate([base, base + rng.normal(size=base.shape) * 0.3]))]
+        compared.append(_candidates(spark.createDataFrame(rows, "key long, label int, vector array<double>, size int"), 0.93).count() / n)
+    assert all(0.45 <= per_vector <= 0.6 for per_vector in compared)
