@@ -2,15 +2,18 @@
 
 Every distinct shingle set is entered, under its rarest shingles only, into an
 index with one list per shingle. Two sets can reach the threshold only if they
-meet in such a list, at positions that leave enough shingles to come; pairs whose
-sizes and positions rule that out are dropped before their texts are read. The sets that
-remain are not all compared with each other: a set that proves highly similar to
-another takes over what that one's comparisons have shown, so only pairs that
-are not yet connected are computed.
+meet in such a list, at positions that leave enough shingles to come. Lists are cut
+into blocks of sets of similar size. A set's size and its position in the list tell
+which blocks can hold partners; it skips all others. The sets that remain are not
+all compared with each other: a set that proves highly similar to another takes over
+what that one's comparisons have shown, so only pairs that are not yet connected are
+computed.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -27,6 +30,10 @@ _SHIFT = np.uint64(64 - COUNTER_BITS)
 _COUNTER_TOP = 2**32 - 1
 #: Bits, in 64-bit parts, of the parity sketch that bounds how much sets differ.
 PARITY_PARTS = 16
+#: The sizes of sets in one block of a list differ by less than this factor.
+BLOCK_STEP = 1.25
+#: Lists longer than this are shared out among several tasks.
+LIST_PART = 50_000
 #: Rows without an id get keys from here on, made from their text.
 NAMELESS = 2**62
 
@@ -77,26 +84,31 @@ def _shingle_counts(docs: DataFrame, width: int) -> np.ndarray:
 
 def _sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Per document: size and id of its shingle set, and the shingles under which
-    the index lists it, rarest first. Rarity only orders shingles, so counters
-    that several shingles share cost time, never a result."""
+    the index lists it, rarest first, each with the number of parts that its list is
+    cut into. Rarity only orders shingles and cuts lists, so counters that several
+    shingles share cost time, never a result."""
     counts = docs.sparkSession.sparkContext.broadcast(_shingle_counts(docs, width))
 
-    @F.arrow_udf("struct<n_shingles: bigint, set_id: bigint, listed: array<bigint>, parity: array<bigint>>")
+    @F.arrow_udf("struct<n_shingles: bigint, set_id: bigint, listed: array<struct<shingle: bigint, parts: int>>, parity: array<bigint>>")
     def describe(texts: pa.Array) -> pa.Array:
-        rarity, sizes, ids, listed, parity = counts.value, [], [], [], []
+        rarity, sizes, ids, listed, parts, parity = counts.value, [], [], [], [], []
         for hashes in _shingles(texts, width):
             hashes = np.unique(hashes)
-            order = np.argsort(rarity[(hashes >> _SHIFT).astype(np.int64)], kind="stable")
+            uses = rarity[(hashes >> _SHIFT).astype(np.int64)]
             needed = -(-percent * len(hashes) // 100)
+            order = np.argsort(uses, kind="stable")[: len(hashes) - needed + 1]
             sizes.append(len(hashes))
             odd = np.bincount((hashes % np.uint64(64 * PARITY_PARTS)).astype(np.int64), minlength=64 * PARITY_PARTS) & 1
             parity.append(np.packbits(odd.astype(bool)).view(np.int64))
             ids.append(int(mix(mix(hashes).sum(keepdims=True) + np.uint64(len(hashes)))[0].astype(np.int64)))
-            listed.append(hashes[order[: len(hashes) - needed + 1]] if len(hashes) else hashes)
+            listed.append(hashes[order])
+            parts.append((uses[order] // LIST_PART + 1).astype(np.int32))
         ends = np.concatenate([[0], np.cumsum([len(x) for x in listed])]).astype(np.int32)
-        values = np.concatenate(listed).view(np.int64) if listed else np.zeros(0, np.int64)
+        values = pa.StructArray.from_arrays(
+            [pa.array(np.concatenate([np.zeros(0, np.uint64), *listed]).view(np.int64)), pa.array(np.concatenate([np.zeros(0, np.int32), *parts]))],
+            names=["shingle", "parts"])
         return pa.StructArray.from_arrays(
-            [pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.ListArray.from_arrays(pa.array(ends), pa.array(values)),
+            [pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.ListArray.from_arrays(pa.array(ends), values),
              pa.array(parity, pa.list_(pa.int64()))], names=["n_shingles", "set_id", "listed", "parity"])
 
     return docs.select("doc_id", "key", describe("text").alias("s")).select("doc_id", "key", "s.*")
@@ -109,6 +121,19 @@ def _can_reach(percent: int, n: str, at: str, other_n: str, other_at: str) -> Co
                   f" >= {percent} * ({n} + {other_n})")
 
 
+def _block(n: Column) -> Column:
+    """The block that lists sets of size ``n``; it never falls as ``n`` grows."""
+    return F.floor(F.log(n) / math.log(BLOCK_STEP)).cast("int")
+
+
+def _blocks_in_reach(percent: int, n: str, at: str) -> Column:
+    """The blocks that can hold partners of a set of size ``n`` which has a list's
+    shingle at position ``at``. The later the position, the smaller a partner must be."""
+    smallest = F.expr(f"{percent} * {n} / 100")
+    largest = F.expr(f"(100 + {percent}) * ({n} - {at}) / {percent} - {n}")
+    return F.sequence(_block(F.greatest(smallest - 0.5, F.lit(0.5))), _block(F.greatest(smallest, largest) + 0.5))
+
+
 def _may_reach(percent: int, left: str, right: str) -> Column:
     """Whether two sets' parity sketches differ in few enough bits. A bit tells if
     an odd number of shingles fall on it, so sets that differ in k shingles differ
@@ -150,13 +175,14 @@ def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     # Index lists of two or more sets; each entry also knows the one after it in
     # an order that differs from list to list, so that sets which share many
-    # lists meet many partners.
-    entries = sets.select(F.posexplode("listed").alias("at", "shingle"), "key", "n")
-    ring = Window.partitionBy("shingle").orderBy(F.xxhash64("shingle", "key"))
+    # lists meet many partners. Long lists are ordered in parts.
+    entries = sets.select(F.posexplode("listed").alias("at", "x"), "key", "n").select(
+        "x.shingle", "at", "key", "n", F.pmod(F.xxhash64("key"), "x.parts").cast("int").alias("part"), (F.col("x.parts") > 1).alias("long"))
+    ring = Window.partitionBy("shingle", "part").orderBy(F.xxhash64("shingle", "key"))
     follows = F.struct("key", "n", "at")
     lists = staged(
         entries.withColumn("next", F.lead(follows).over(ring)).withColumn("first", F.lag("key").over(ring).isNull())
-        .where("next is not null or not first").drop("first"), "shingle_lists")
+        .where("next is not null or not first or long").drop("first", "part", "long"), "shingle_lists")
     tried = staged(
         lists.where("next is not null").where(_can_reach(percent, "n", "at", "next.n", "next.at"))
         .select(F.least("key", "next.key").alias("a"), F.greatest("key", "next.key").alias("b")).distinct(), "shingle_pairs")
@@ -168,15 +194,19 @@ def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
     placed = lists.drop("next").join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn(
         "group", F.coalesce("component", "key"))
     largest = (placed.groupBy("shingle", "group").count().groupBy("shingle")
-               .agg(F.max_by("group", F.struct("count", "group")).alias("largest"), F.count("*").alias("n_groups"))
+               .agg(F.max_by("group", F.struct("count", "group")).alias("largest"), F.count("*").alias("n_groups"),
+                    F.ceil(F.sum("count") / LIST_PART).cast("int").alias("parts"))
                .where("n_groups > 1"))
     sketches = members.where("n_shingles > 0").select("set_id", "key", "parity").groupBy("set_id").agg(
         F.min("key").alias("key"), F.first("parity").alias("parity")).drop("set_id")
     open_lists = staged(placed.join(largest, "shingle").join(sketches, "key").select(
-        "shingle", "largest", F.struct("key", "n", "at", "group", "parity").alias("x")), "shingle_open")
-    outside = open_lists.where("x.group <> largest").select("shingle", F.col("x").alias("y"))
+        "shingle", "largest", "parts", F.struct("key", "n", "at", "group", "parity").alias("x")), "shingle_open")
+    blocks = open_lists.withColumns({"block": _block(F.col("x.n")), "part": F.pmod(F.xxhash64("x.key"), "parts").cast("int")})
+    outside = (open_lists.where("x.group <> largest")
+               .select("shingle", F.col("x").alias("y"), "parts", F.explode(_blocks_in_reach(percent, "x.n", "x.at")).alias("block"))
+               .select("shingle", "y", "block", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")))
     rest = staged(
-        open_lists.join(outside, "shingle").where("x.group <> y.group").where("x.group = largest or x.key < y.key")
+        blocks.join(outside, ["shingle", "block", "part"]).where("x.group <> y.group").where("x.group = largest or x.key < y.key")
         .where(_can_reach(percent, "x.n", "x.at", "y.n", "y.at")).where(_may_reach(percent, "x", "y"))
         .select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct()
         .join(tried, ["a", "b"], "left_anti"), "shingle_rest")

@@ -2,7 +2,9 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from tenderlake.llm import shingle_join
 from tenderlake.llm.components import connected_components
 from tenderlake.llm.shingle_join import jaccard_groups, one_of_each_group
 
@@ -61,6 +63,26 @@ def test_groups_equal_comparing_every_pair(spark, width, percent):
     assert sorted(found, key=str) == expected(rows, width, percent)
 
 
+def test_long_lists_are_shared_out_and_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "LIST_PART", 7)
+    rng = random.Random(2)
+    few = [f"w{i}" for i in range(12)]
+    rows = [(i, " ".join(rng.choice(few) for _ in range(rng.randrange(3, 9)))) for i in range(150)]
+    base = [f"v{i}" for i in range(90)]
+    rows += [(200 + i, edited(rng, base[: rng.randrange(60, 90)], rng.randrange(3))) for i in range(80)]
+    for width, percent in ((1, 60), (2, 80), (1, 100)):
+        found = [tuple(r) for r in jaccard_groups(spark.createDataFrame(rows, "doc_id long, text string"), width, percent).collect()]
+        assert sorted(found, key=str) == expected(rows, width, percent)
+
+
+def test_skipped_blocks_hold_no_set_in_reach(spark):
+    sizes = spark.range(1, 120).selectExpr("id n", "explode(sequence(1, 119)) m").selectExpr("*", "explode(sequence(0, int(n * 0.2))) at")
+    wrong = sizes.where(shingle_join._can_reach(80, "n", "at", "m", "0")).where(
+        ~F.array_contains(shingle_join._blocks_in_reach(80, "n", "at"), shingle_join._block(F.col("m"))))
+    assert wrong.count() == 0
+    assert sizes.where(F.array_contains(shingle_join._blocks_in_reach(80, "n", "at"), shingle_join._block(F.col("m")))).count() < sizes.count() / 3
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = " ".join(f"w{i}" for i in range(100))
     rows = [(3, text, "c"), (2, text + " more", "b"), (9, "other words entirely", "i"), (9, "other words entirely", "i"),
