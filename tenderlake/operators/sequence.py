Find the previous row of a key with one shuffle of the rows

Symptom: republication_field_changes shuffled 408 MB for 50 MB of landed records, five times what its records take once normalized.
Evidence: every row was dealt out by range, again by key and slice, and again to patch the slices' first rows, each time with a second copy of its fields; 1030 CPU seconds a GB, 0.62 GB of disk.
Fix: a sample finds the few keys that are too large for one task, and only those are split; rows are dealt out once, without the copy, and each slice gets the last row of the one before it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 822 -> 684 s, shuffle 3.98 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 42 -> 42 s, peak JVM execution memory of a task 277 -> 344 MB; at 6 GB of input CPU 3383 -> 3059 s, shuffle 24.02 -> 9.92 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 3.02 GB, longest task 72 -> 75 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 724 -> 743 s, shuffle 3.98 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 36 -> 45 s, peak JVM execution memory of a task 277 -> 344 MB.

@@ -1,10 +1,8 @@
 """The previous row of each row among rows sharing a key, in a given order.
 
-A window partitioned by the key would put every row of one key into one task.
-Here rows are range-partitioned by ``(key, order)`` instead, so a hot key is
-split into consecutive slices on several tasks; each slice computes its own lags,
-and the first row of a slice takes the last row of the slice before it. That
-patch needs one row per (key, slice), so no task ever holds a whole key.
+A window partitioned by the key alone would put every row of one key into one task.
+So a hot key is split into consecutive slices, which are worked on apart; one row per
+slice is carried over to the slice after it, so no task ever holds a whole hot key.
 """
 
 from __future__ import annotations
@@ -18,10 +16,25 @@ from tenderlake.session import materialize
 
 _PAYLOAD = "_payload"
 _SLICE = "_slice"
-_FIRST = "_first_in_slice"
+_STARTS = "_slice_starts"
+_CARRIED = "_carried"
 _LOCAL_PREV = "_local_prev"
 _TAIL = "_tail"
 _PREV_TAIL = "_prev_tail"
+#: Sampled rows that make up one slice of a hot key.
+_SAMPLED_PER_SLICE = 100
+
+
+def slice_starts(rows: DataFrame, key: str, order: Sequence[str], slices: int) -> DataFrame:
+    """Where to split hot keys: ``key`` and the order of the rows with which its slices
+    after the first begin. Only keys that hold about one in ``slices`` of all rows or more
+    are split, so there are no more starts than about ``slices``. They come from a
+    sample, which decides how even the slices are, but not what is found in them."""
+    share = min(1.0, _SAMPLED_PER_SLICE * slices / max(rows.count(), 1))
+    place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    sampled = rows.select(key, *order).sample(share, seed=0).withColumn(_SLICE, place)
+    starts = sampled.filter(F.col(_SLICE) % _SAMPLED_PER_SLICE == 0)
+    return starts.groupBy(key).agg(F.collect_list(F.struct(*order)).alias(_STARTS))
 
 
 def previous_in_order(
@@ -37,28 +50,19 @@ def previous_in_order(
     key), null on a key's first row."""
     spark = df.sparkSession
     n = slices or max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    # Choosing the ranges reads the rows once before they are dealt out.
-    with_payload = materialize(df.withColumn(_PAYLOAD, payload), "sequence_rows")
-    ranged = with_payload.repartitionByRange(n, key, *order).withColumn(_SLICE, F.spark_partition_id())
-    w_slice = Window.partitionBy(key, _SLICE).orderBy(*order)
-    # Range bounds come from a sample; computing the slices once keeps every
-    # branch below (and any retried task) on the same slices.
-    local = materialize(
-        ranged.withColumn(_LOCAL_PREV, F.lag(_PAYLOAD).over(w_slice))
-        .withColumn(_FIRST, F.row_number().over(w_slice) == 1),
-        "sequence",
-    )
-    tails = local.groupBy(key, _SLICE).agg(F.max_by(_PAYLOAD, F.struct(*order)).alias(_TAIL))
-    prev_tails = tails.withColumn(_PREV_TAIL, F.lag(_TAIL).over(Window.partitionBy(key).orderBy(_SLICE)))
-    firsts = (
-        local.filter(F.col(_FIRST))
-        .join(prev_tails.select(key, _SLICE, _PREV_TAIL), [key, _SLICE], "left")
-        .withColumn(out, F.col(_PREV_TAIL))
-        .drop(_PREV_TAIL)
-    )
-    rest = local.filter(~F.col(_FIRST)).withColumn(out, F.col(_LOCAL_PREV))
-    helpers = [_PAYLOAD, _SLICE, _FIRST, _LOCAL_PREV]
-    return firsts.unionByName(rest).drop(*helpers)
+    rows = materialize(df, "sequence_rows")
+    # Computed once, so that both branches below (and any retried task) split alike.
+    starts = materialize(slice_starts(rows, key, order, n), "slice_starts")
+    place = F.struct(*order)
+    begun = F.size(F.filter(_STARTS, lambda start: start <= place))
+    placed = rows.join(F.broadcast(starts), key, "left").withColumn(_SLICE, F.when(F.col(_STARTS).isNull(), 0).otherwise(begun))
+    last = F.max_by(F.struct(*df.columns), place).alias(_TAIL)
+    tails = placed.filter(F.col(_STARTS).isNotNull()).groupBy(key, _SLICE).agg(last)
+    carried = tails.select(f"{_TAIL}.*", (F.col(_SLICE) + 1).alias(_SLICE), F.lit(True).alias(_CARRIED))
+    # Dealt out before the payload is made, so that the rows travel without it.
+    dealt = placed.select(*df.columns, _SLICE, F.lit(False).alias(_CARRIED)).unionByName(carried).repartition(key, _SLICE)
+    before = F.lag(payload).over(Window.partitionBy(key, _SLICE).orderBy(*order))
+    return dealt.withColumn(out, before).filter(~F.col(_CARRIED)).drop(_SLICE, _CARRIED)
 
 
 def next_in_order(
