Shuffle a stream's records once on their way into the contract table

Symptom: stream_feed_into_store shuffled 268 MB for 60 MB of landed records and stored contracts.
Evidence: all fields of a record went through one shuffle to drop copies, one to find each contract's last operation, one to compare it with the table and one to join the table; 915 CPU seconds a GB, 0.32 GB of disk.
Fix: only rejected records are searched for copies, since a contract's last operation leaves none; ids and landing times alone decide whether anything changes, and the last operations stay dealt out by id for the join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 754 -> 819 s, shuffle 2.42 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.77 GB, longest task 38 -> 49 s, peak JVM execution memory of a task 411 -> 273 MB; at 6 GB of input CPU 3626 -> 3388 s, shuffle 16.81 -> 5.09 GB, spill 0.00 -> 0.00 GB, read 4.56 -> 4.64 GB, longest task 85 -> 76 s, peak JVM execution memory of a task 436 -> 352 MB; with hot keys, at 1 GB of input CPU 1067 -> 800 s, shuffle 2.41 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.77 GB, longest task 54 -> 45 s, peak JVM execution memory of a task 411 -> 273 MB.

@@ -49,11 +49,12 @@ def collapse_last(ops: DataFrame, order: Sequence[str], key: str = S.KEY) -> Dat
 
     ``max_by`` is a partial aggregate: every map task keeps one candidate per
     key before the shuffle, so a key holding a large share of the operations
-    costs no more than any other.
+    costs no more than any other. The result stays dealt out by ``key``: joining or
+    grouping it by that needs no other shuffle.
     """
     cols = ops.columns
-    last = ops.groupBy(key).agg(F.max_by(F.struct(*[F.col(c) for c in cols]), order_key(order)).alias(_LAST))
-    return last.select(*[F.col(f"{_LAST}.{c}").alias(c) for c in cols])
+    last = ops.groupBy(key).agg(F.max_by(F.struct(*[F.col(c) for c in cols if c != key]), order_key(order)).alias(_LAST))
+    return last.select(*[F.col(key) if c == key else F.col(f"{_LAST}.{c}").alias(c) for c in cols])
 
 
 def upsert(
@@ -75,14 +76,26 @@ def upsert(
     return apply_last(target, last, key, fields)
 
 
-def apply_last(target: DataFrame, last: DataFrame, key: str = S.KEY, fields: Sequence[str] = S.VALUE_FIELDS) -> DataFrame:
+def is_later(new: Column, stored: Column, order: Sequence[str]) -> Column:
+    """Whether an operation comes after the one that wrote the stored row, given the
+    ``order`` of both as structs. Any operation comes after a row that has no order."""
+    return stored.isNull() | stored[order[0]].isNull() | (new > stored)
+
+
+def apply_last(target: DataFrame, last: DataFrame, key: str = S.KEY, fields: Sequence[str] = S.VALUE_FIELDS,
+               order: Sequence[str] = ()) -> DataFrame:
     """The upsert of operations that are already one per key. Table and
-    operations meet in one full outer join on the key."""
+    operations meet in one full outer join on the key. If the table keeps the
+    ``order`` of the operations that wrote it (some of ``fields``), only later
+    ones overwrite its rows."""
     columns = target.columns
     t = target.alias("t")
     n = last.select(F.col(key), fields_struct(fields).alias(_LAST)).alias("n")
     joined = t.join(n, F.col(f"t.{key}") == F.col(f"n.{key}"), "full_outer")
     touched = F.col(f"n.{_LAST}").isNotNull()
+    if order:
+        new, stored = (F.struct(*[F.col(f"{side}.{c}").alias(c) for c in order]) for side in (f"n.{_LAST}", "t"))
+        touched &= is_later(new, stored, order)
     return joined.select(
         *[
             F.coalesce(F.col(f"n.{key}"), F.col(f"t.{key}")).alias(key) if c == key

@@ -51,19 +51,22 @@ class FeedStreamSink:
 
     def apply(self, batch: DataFrame, epoch: int) -> None:
         """Process one micro-batch (idempotent for a given epoch)."""
-        judged = materialize(N.dedupe_by(
+        judged = materialize(
             N.normalize(batch).select(*S.FIELD_NAMES, "scan_id", "landed_at", "record_seq",
                                       F.when(~F.col(N.VALID), F.col("raw_json")).alias("raw_json"), N.ERRORS, N.VALID),
-            "record_seq",
-        ), "feed_stream")
-        write_epoch(judged.filter(~F.col(N.VALID)).select(*QUARANTINE_COLUMNS), self.quarantine, epoch)
+            "feed_stream",
+        )
+        rejected = N.dedupe_by(judged.filter(~F.col(N.VALID)).select(*QUARANTINE_COLUMNS), "record_seq")
+        write_epoch(rejected, self.quarantine, epoch)
+        # Copies of a valid record fall away with its contract's other operations.
         operations = U.keyed_operations(N.valid_only(judged)).select(*S.FIELD_NAMES, *ORDER)
         current = self.table.current()
         written = current.select(S.KEY, F.struct(*ORDER).alias("written"))
-        later = F.col("written").isNull() | F.col("written.landed_at").isNull() | (F.struct(*ORDER) > F.col("written"))
-        newer = materialize(U.collapse_last(operations, ORDER).join(written, S.KEY, "left").filter(later).drop("written"), "feed_stream_changes")
-        if not newer.isEmpty():
-            self.table.write(U.apply_last(current, newer, fields=(*S.VALUE_FIELDS, *ORDER)))
+        last_orders = U.collapse_last(operations.select(S.KEY, *ORDER), ORDER)
+        changes = last_orders.join(written, S.KEY, "left").filter(U.is_later(F.struct(*ORDER), F.col("written"), ORDER))
+        if not changes.isEmpty():
+            last = U.collapse_last(operations, ORDER)
+            self.table.write(U.apply_last(current, last, fields=(*S.VALUE_FIELDS, *ORDER), order=ORDER))
             self.table.drop_superseded()
 
     def current(self) -> DataFrame:

@@ -1,15 +1,19 @@
 """Streaming jobs give the batch result however the stream is cut, and
 resume from their checkpoint without losing or repeating records."""
 
+import datetime as dt
+import json
 import os
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tenderlake import schema as S
 from tenderlake.plans import feed, loads, paging
 from tenderlake.plans.batches import read_store
 from tenderlake.streaming import feed_stream, hourly_counts, response_stream
 from tests.conftest import data_root
+from tests.plans import shuffles_of
 
 DATA = f"{data_root()}/sf0.001"
 
@@ -82,3 +86,24 @@ def test_hourly_counts_match_validation_summary(spark, scratch):
     total = streamed.agg(F.sum("valid"), F.sum("invalid")).first()
     summary = feed.validation_summary(spark, DATA).first()
     assert (total[0], total[1]) == (summary["valid"], summary["invalid"])
+
+
+def test_copies_rejected_and_late_records_of_a_stream(spark, scratch, monkeypatch):
+    judged = []
+    monkeypatch.setattr(feed_stream, "materialize", lambda df, job, real=feed_stream.materialize: judged.append(df) or real(df, job))
+
+    def landed(*records):
+        rows = [(seq, "s", dt.datetime(2024, 5, day), json.dumps(record)) for seq, day, record in records]
+        return spark.createDataFrame(rows, "record_seq long, scan_id string, landed_at timestamp_ntz, raw_json string")
+
+    base = spark.createDataFrame([("a", "kept")], "id string, notes string")
+    sink = feed_stream.FeedStreamSink(scratch, base.select(*[F.col(f.name) if f.name in base.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                                                             for f in S.STORE_SCHEMA.fields]))
+    first = [(1, 2, {"id": "a", "objeto": "one"}), (2, 3, {"id": "a", "objeto": "two"}), (3, 3, {"id": None}), (4, 3, {"id": "  ", "objeto": "none"})]
+    sink.apply(landed(*first, *first), 0)
+    sink.apply(landed((5, 1, {"id": "a", "objeto": "late"}), first[0]), 1)
+    assert len(sink.table.snapshots()) == 1
+    sink.apply(landed((6, 1, {"id": "b", "objeto": "new"}), (7, 1, {"id": "a", "objeto": "late"})), 2)
+    assert sorted((r.id, r.objeto, r.notes) for r in sink.current().collect()) == [("a", "two", "kept"), ("b", "new", None)]
+    assert 3 in (found := [r.record_seq for r in sink.rejected(spark).collect()]) and len(found) == len(set(found))
+    assert [shuffles_of(df) for df in judged] == [0, 0, 0]

@@ -4,6 +4,7 @@ import pytest
 
 from tenderlake.operators import upsert as U
 from tenderlake.operators.filters import key_present
+from tests.plans import shuffles_of
 
 ORDER = ("seq",)
 FIELDS = ("objeto",)
@@ -55,3 +56,18 @@ def test_change_preview(spark):
                                 "seq long, id string, objeto string")
     got = {r.id: r.action for r in U.change_preview(target, ops, ORDER, fields=FIELDS).collect()}
     assert got == {"1": "unchanged", "2": "update", "3": "insert"}
+
+
+def test_operations_are_shuffled_once(spark):
+    target = spark.createDataFrame(START, "id string, objeto string, extra string")
+    ops = spark.createDataFrame([(1, "1", "a"), (2, "2", "c")], "seq long, id string, objeto string")
+    assert shuffles_of(U.upsert(target, ops, ORDER, fields=FIELDS)) == 2  # the table is the other
+
+
+def test_only_later_operations_overwrite_rows_with_an_order(spark):
+    columns = "id string, objeto string, seq long"
+    target = spark.createDataFrame([("old", "a", 5), ("same", "a", 5), ("new", "a", 5), ("base", "a", None), ("left", "a", 1)], columns)
+    last = spark.createDataFrame([("old", "b", 4), ("same", "b", 5), ("new", None, 6), ("base", "b", 1), ("added", "b", 1)], columns)
+    table = U.apply_last(target, last, fields=("objeto", "seq"), order=("seq",))
+    assert {r.id: (r.objeto, r.seq) for r in table.collect()} == {
+        "old": ("a", 5), "same": ("a", 5), "new": (None, 6), "base": ("b", 1), "left": ("a", 1), "added": ("b", 1)}
