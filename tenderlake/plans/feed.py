@@ -21,6 +21,7 @@ from tenderlake.operators import normalize as N
 from tenderlake.operators.modalities import with_modality_code
 from tenderlake.operators.partitioning import spread
 from tenderlake.operators.sequence import next_known_in_order
+from tenderlake.operators.upsert import collapse_last
 from tenderlake.session import materialize, new_output_dir, prepare
 from tenderlake.sources.tables import FEED_RECORDS, MODALITIES, read_table
 
@@ -42,9 +43,19 @@ def normalized_feed(spark: SparkSession, data_dir: str, keep: tuple[str, ...] =
     return N.dedupe_by(norm.select(*cols), SEQ)
 
 
-def canonical_feed(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Valid distinct records as the 25 fields, then ``record_seq`` and ``keep``."""
-    return N.canonical(N.normalize(read_feed(spark, data_dir)), SEQ, keep)
+def canonical_feed(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = (), last_in: tuple[str, ...] = ()) -> DataFrame:
+    """Valid distinct records as the 25 fields, then ``record_seq`` and ``keep``. With
+    ``last_in``, only the last of each id in the order of these columns (some of ``keep``
+    or ``record_seq``), and none for an empty id."""
+    normalized = N.normalize(read_feed(spark, data_dir))
+    if not last_in:
+        return N.canonical(normalized, SEQ, keep)
+    # Reduced to one record per id first, a valid one if there is any, so that the
+    # others are hardly shuffled. Empty ids count as invalid: a filter on the id would
+    # be pushed below the cleaning and parse every record again.
+    valid = (F.col(N.VALID) & (F.col(S.KEY) != "")).alias(N.VALID)
+    judged = normalized.select(*dict.fromkeys([*S.FIELD_NAMES, SEQ, *keep]), valid)
+    return N.canonical(collapse_last(judged, (N.VALID, *last_in)), S.KEY, (SEQ, *keep))
 
 
 # --- contracts of one state and method --------------------------------------------------------------

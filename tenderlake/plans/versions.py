@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tenderlake import schema as S
 from tenderlake.operators.sequence import next_in_order, previous_in_order
 from tenderlake.operators.shared_keys import groups_by_shared_keys
-from tenderlake.operators.upsert import collapse_last
 from tenderlake.plans.feed import canonical_feed
 from tenderlake.session import materialize
 
@@ -21,14 +20,16 @@ ORDER = ("landed_at", "record_seq")
 _SAME_PURCHASE = ("cnpj_contratada", "numero_aviso", "ano_compra", "objeto")
 
 
-def versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def versions(spark: SparkSession, data_dir: str, newest_only: bool = False) -> DataFrame:
+    if newest_only:
+        return canonical_feed(spark, data_dir, keep=("landed_at",), last_in=ORDER)
     return canonical_feed(spark, data_dir, keep=("landed_at",)).filter(F.col("id") != "")
 
 
 def latest_version_per_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest landed version of each contract (greatest ``landed_at``,
     then ``record_seq``), by a partial ``max_by`` aggregation."""
-    latest = collapse_last(versions(spark, data_dir), ORDER)
+    latest = versions(spark, data_dir, newest_only=True)
     return latest.select(*S.FIELD_NAMES, "record_seq", "landed_at")
 
 
